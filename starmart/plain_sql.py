@@ -1,0 +1,35 @@
+"""What the queries return, stated a second time in plain DuckDB SQL.
+
+Each package keeps these statements in its `sql` folder, one file per result. They are written for
+clarity, share no code with the Spark jobs, and let the tests compare the two. A file may begin with
+`-- uses: a, b` to read the results of other files as tables.
+"""
+
+import re
+from graphlib import TopologicalSorter
+from pathlib import Path
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+class PlainSql:
+    """The statements of this package and of any further folders that are laid out like it."""
+
+    def __init__(self, *more_roots: Path):
+        roots = (Path(__file__).parent, *more_roots)
+        files = (path for root in roots for path in sorted(root.glob("*/sql/*.sql")))
+        self._texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
+
+    def __contains__(self, name: str) -> bool:
+        return name in self._texts
+
+    def statement(self, name: str) -> str:
+        """One self-contained query over the source tables."""
+        uses, pending = {}, [name]
+        while pending:
+            step = pending.pop()
+            uses[step] = re.findall(r"\w+", " ".join(_USES.findall(self._texts[step])))
+            pending += [used for used in uses[step] if used not in uses]
+        steps = TopologicalSorter(uses).static_order()
+        definitions = ",\n".join(f"{step} AS (\n{self._texts[step]})" for step in steps)
+        return f"WITH {definitions}\nSELECT * FROM {name}"
