@@ -74,9 +74,10 @@ def link_similar_customers(customers: DataFrame) -> DataFrame:
     """
     sited = materialize(_with_sites(customers), "customer-sites")
     components = connected_components(_site_links(sited)).toDF("site", "component")
+    first_customer = F.expr("min(struct(source, customer_code, company)) AS first")
     sites = (
         sited.groupBy("site")
-        .agg(F.expr("min(struct(source, customer_code, company)) AS first"), F.expr("count(*) AS n"))
+        .agg(first_customer, F.expr("count(*) AS n"))
         .join(components, "site", "left")
         .withColumn("firm", F.coalesce("component", "site"))
     )

@@ -73,7 +73,9 @@ def top_firms(spark: SparkSession, source_dir: str) -> DataFrame:
     return firms.top_firms(star.orders, firms.link_similar_customers(star.customers))
 
 
-def undelivered_risk(spark: SparkSession, source_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def undelivered_risk(
+    spark: SparkSession, source_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """The predicted risk of staying undelivered for each database order from `cutoff` on."""
     return risk.undelivered_risk(LandedTables(spark, source_dir)["db_orders"], cutoff)
 

@@ -41,7 +41,9 @@ def train_risk_model(db_orders: DataFrame) -> PipelineModel:
     blanks = small_table(db_orders.sparkSession, blank_schema, [(0, 1), (1, 1)])
     cases = materialize(union_all([labeled, blanks]), "risk-cases")
     n_orders = cases.selectExpr("sum(count)").first()[0]
-    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LogisticRegression(
         labelCol="not_delivered",
         weightCol="count",

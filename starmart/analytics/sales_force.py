@@ -15,7 +15,7 @@ from starmart.reports.counts import as_view_rows, tally
 
 
 def team_deliveries(db_employees: DataFrame, orders: DataFrame) -> DataFrame:
-    """For each employee, the size and the orders of the team: they and all who report up to them."""
+    """The size and orders of each employee's team, which is they and all who report up to them."""
     coded = db_employees.withColumn("employee_code", prefixed_code(EMPLOYEE_PREFIX, "employee_id"))
     nodes = coded.join(_workload(orders), "employee_code", "left").selectExpr(
         "employee_code",
@@ -49,7 +49,7 @@ def territory_coverage(star: StarSchema) -> DataFrame:
             F.expr("count(*) AS n_employees"),
             F.expr("sum(total_orders) AS covered_orders"),
             F.expr("sum(delivered) AS covered_delivered"),
-            F.expr("sum(total_orders) FILTER (WHERE territory_code = home_code) AS credited_orders"),
+            F.expr("sum(IF(territory_code = home_code, total_orders, 0)) AS credited_orders"),
         )
     )
     territories = star.territories.select("territory_code", "territory_name")

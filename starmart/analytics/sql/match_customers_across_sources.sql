@@ -1,7 +1,8 @@
 -- uses: dim_customer
 WITH plain AS (
     SELECT customer_code, customer_code IN (SELECT customer_id FROM db_customers) AS in_db,
-           nullif(regexp_replace(lower(nfc_normalize(company)), '[^\pL\p{Nd}]', '', 'g'), '') AS firm,
+           nullif(regexp_replace(lower(nfc_normalize(company)), '[^\pL\p{Nd}]', '', 'g'), '')
+               AS firm,
            nullif(regexp_replace(lower(nfc_normalize(city)), '[^\pL\p{Nd}]', '', 'g'), '') AS place
     FROM dim_customer
 )

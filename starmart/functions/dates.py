@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from starmart.functions import ColumnOrName
 
 # English month and weekday names, in calendar order.
-SHORT_MONTH_NAMES = tuple("Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split())
+MONTH_NAMES = tuple(
+    "January February March April May June July August September October November December".split()
+)
+SHORT_MONTH_NAMES = tuple(name[:3] for name in MONTH_NAMES)
 WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -27,7 +30,7 @@ def is_weekend(day: ColumnOrName) -> Column:
 
 def month_name(day: ColumnOrName) -> Column:
     """The full English name of the day's month."""
-    return F.date_format(day, "MMMM")
+    return F.get(F.split(F.lit(" ".join(MONTH_NAMES)), " "), F.month(day) - 1)
 
 
 def date_parts(day: ColumnOrName) -> dict[str, Column]:

@@ -5,11 +5,9 @@ from pyspark.sql import DataFrame
 from starmart.functions.dates import date_key
 from starmart.functions.measures import delivery_flags
 from starmart.model.territories import with_home_territory, with_territory_number
-from starmart.operators.lookup import HotKeys, find_hot_keys, lookup
+from starmart.operators.lookup import lookup_all
 from starmart.sources.landed import Tables
-
-# The dimensions in which a fact has to look up its keys.
-KEYED_DIMENSIONS = ("dim_customer", "dim_employee", "dim_territory")
+from starmart.storage.scratch import materialize
 
 STAGED_FACT_COLUMNS = (
     "order_id",
@@ -23,17 +21,12 @@ STAGED_FACT_COLUMNS = (
 )
 
 
-def find_hot_codes(orders: DataFrame) -> HotKeys:
-    """The customers and employees that hold a large share of the orders."""
-    return find_hot_keys(orders, "customer_code", "employee_code")
-
-
 def lookup_parties(
-    orders: DataFrame, customers: DataFrame, employees: DataFrame, hot_codes: HotKeys
+    orders: DataFrame, customers: DataFrame, employees: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:
     """Add the columns of each order's employee and customer. Unknown codes give nulls."""
-    with_employee = lookup(orders, employees, "employee_code", hot_codes, ["order_id"])
-    return lookup(with_employee, customers, "customer_code", hot_codes, ["order_id"])
+    parties = {"employee_code": employees, "customer_code": customers}
+    return lookup_all(orders, parties, ["order_id"], probe)
 
 
 def with_measures(orders: DataFrame) -> DataFrame:
@@ -49,11 +42,10 @@ def with_measures(orders: DataFrame) -> DataFrame:
 
 
 def build_staged_facts(
-    orders: DataFrame,
     dimensions: Tables,
     assignments: DataFrame,
     territories: DataFrame,
-    hot_codes: HotKeys,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order and assignment of its employee, or one row if there is none.
 
@@ -71,18 +63,28 @@ def build_staged_facts(
             "region_id AS source_region_id",
         )
     )
-    customers = dimensions["dim_customer"].selectExpr("customer_code", "customer_key")
-    facts = lookup(with_measures(orders), customers, "customer_code", hot_codes, ["order_id"])
-    facts = lookup(facts, employees, "employee_code", hot_codes, ["order_id"])
+    parties = {
+        "customer_code": _customer_keys(dimensions["dim_customer"]),
+        "employee_code": materialize(employees, "employee-assignments"),
+    }
+    facts = lookup_all(with_measures(dimensions["dim_order"]), parties, ["order_id"], probe)
     return facts.selectExpr(*STAGED_FACT_COLUMNS)
 
 
+def employee_keys(
+    dim_employee: DataFrame, assignments: DataFrame, dim_territory: DataFrame
+) -> DataFrame:
+    """Each employee's code with the three keys that the facts of their orders get."""
+    placed = with_home_territory(dim_employee, assignments, dim_territory)
+    return placed.selectExpr("employee_code", "employee_key", "territory_key", "region_key")
+
+
 def with_fact_columns(
-    orders: DataFrame, dimensions: Tables, assignments: DataFrame, hot_codes: HotKeys
+    orders: DataFrame, dim_customer: DataFrame, employees: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:
-    """Add the measures and the warehouse keys of the stored fact, which has one row per order."""
-    customers = dimensions["dim_customer"].selectExpr("customer_code", "customer_key")
-    employees = with_home_territory(
-        dimensions["dim_employee"], assignments, dimensions["dim_territory"]
-    ).selectExpr("employee_code", "employee_key", "territory_key", "region_key")
-    return lookup_parties(with_measures(orders), customers, employees, hot_codes)
+    """Add the measures and keys of the stored fact. `employees` has the `employee_keys`."""
+    return lookup_parties(with_measures(orders), _customer_keys(dim_customer), employees, probe)
+
+
+def _customer_keys(dim_customer: DataFrame) -> DataFrame:
+    return dim_customer.selectExpr("customer_code", "customer_key")

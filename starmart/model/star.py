@@ -33,10 +33,10 @@ from starmart.model.territories import (
     with_home_territory,
     with_region,
 )
-from starmart.operators.lookup import HotKeys
 from starmart.operators.numbering import number_rows
 from starmart.session import run_for_each
 from starmart.sources.landed import LandedTables, Tables
+from starmart.storage.scratch import materialize
 
 
 class StarSchema:
@@ -107,11 +107,6 @@ class StarSchema:
     def assignments(self) -> DataFrame:
         return shape_assignments(self.sources["db_employee_territories"])
 
-    @cached_property
-    def hot_codes(self) -> HotKeys:
-        """Measured before unification, where it takes a scan of two columns and no shuffle."""
-        return facts.find_hot_codes(self.union_orders)
-
     @cached_property
     def dim_date(self) -> DataFrame:
         first_day, last_day = date_span(self.union_orders)
@@ -144,38 +139,39 @@ class StarSchema:
 
     @cached_property
     def fact_orders_staged(self) -> DataFrame:
-        dimensions = self.prepare("dim_customer", "dim_employee", "hot_codes")
+        dimensions = self.prepare("dim_customer", "dim_employee", "dim_order")
         return facts.build_staged_facts(
-            self.orders, dimensions, self.assignments, self.territories, self.hot_codes
+            dimensions, self.assignments, self.territories, probe=self.union_orders
         )
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        dimensions = self._prepare_keys()
-        resolved = facts.with_fact_columns(
-            self._numbered_orders, dimensions, self.assignments, self.hot_codes
-        )
-        return resolved.selectExpr(*FACT_ORDERS.columns)
+        return self._described_facts.selectExpr(*FACT_ORDERS.columns)
 
     @cached_property
     def order_view(self) -> DataFrame:
-        """The view that the stored tables would give.
-
-        Keys and labels are fetched by the same two joins, and the day is described from its date,
-        so the orders are joined twice where building the fact and joining it would take six.
-        """
-        self._prepare_keys()
-        employees = with_home_territory(
-            view.employee_labels(self.dim_employee), self.assignments, self._located_territories
-        )
-        joined = facts.lookup_parties(
+        """The view that the stored tables would give, with the day described from its date."""
+        joined = self._described_facts
+        day = joined.order_date
+        return view.clean_view(joined.withColumns({"date_value": day, **date_parts(day)}))
+
+    @cached_property
+    def _described_facts(self) -> DataFrame:
+        """Keys and labels come by the same two joins; joining the finished fact would take six."""
+        self.prepare("_numbered_orders", "_placed_employees", "dim_customer")
+        return facts.lookup_parties(
             facts.with_measures(self._numbered_orders),
             view.customer_labels(self.dim_customer),
-            employees,
-            self.hot_codes,
+            self._placed_employees,
+            probe=self.union_orders,
         )
-        day = joined.order_date
-        return view.clean_view(joined.withColumns({"date_value": day, **date_parts(day)}))
+
+    @cached_property
+    def _placed_employees(self) -> DataFrame:
+        self.prepare("dim_employee", "_located_territories")
+        labels = view.employee_labels(self.dim_employee)
+        placed = with_home_territory(labels, self.assignments, self._located_territories)
+        return materialize(placed, "employees")
 
     @cached_property
     def _numbered_orders(self) -> DataFrame:
@@ -191,9 +187,6 @@ class StarSchema:
         self.prepare("_numbered_territories", "dim_region")
         return with_region(self._numbered_territories, self.dim_region)
 
-    def _prepare_keys(self) -> Tables:
-        return self.prepare("_numbered_orders", "hot_codes", *facts.KEYED_DIMENSIONS)
-
 
 def _with_keys(rows: DataFrame, table: Table, order_by: Sequence[str]) -> DataFrame:
     return number_rows(rows, table.surrogate_key, order_by).selectExpr(*table.columns)

@@ -33,6 +33,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def parents(self) -> list[str]:
+        return [field.parent for field in self.fields if field.parent]
+
     @property
     def surrogate_key(self) -> str | None:
         """The primary key, if the warehouse makes it up by numbering the rows."""

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import find_hot_keys, lookup
+from starmart.operators.lookup import lookup
 from starmart.storage.scratch import iterate
 
 
@@ -33,14 +33,13 @@ def _ordered(links: DataFrame) -> DataFrame:
 
 
 def _step(links: DataFrame) -> DataFrame:
-    hot = find_hot_keys(links, "high", "low")
     # Large star: every link moves on to the smallest neighbour of its low end.
     onward = _smallest_neighbours(links).withColumnRenamed("high", "low")
-    moved = lookup(links, onward, "low", hot, ["high"]).selectExpr(
+    moved = lookup(links, onward, "low", ["high"]).selectExpr(
         "high", "coalesce(smallest, low) AS low"
     )
     # Small star: a node keeps the link to its smallest neighbour and hands it the other ones.
-    handed = lookup(moved, _smallest_neighbours(moved), "high", hot, ["low"]).selectExpr(
+    handed = lookup(moved, _smallest_neighbours(moved), "high", ["low"], probe=links).selectExpr(
         "IF(low = smallest, high, low)", "smallest"
     )
     return _contract(_ordered(handed))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
+from starmart.functions.bitmaps import block_mask, block_of
 from starmart.operators.columns import drop_null_keys
 
 
@@ -22,3 +23,13 @@ def keep_first(rows: DataFrame, key: str, *order_by: ColumnOrName) -> DataFrame:
 def new_rows_only(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is complete and not among the stored rows."""
     return drop_null_keys(incoming, *keys).join(stored.select(*keys), list(keys), "left_anti")
+
+
+def count_keys(rows: DataFrame, key: str) -> DataFrame:
+    """One row with `n_rows` and `n_keys`, the exact number of distinct non-null keys."""
+    if dict(rows.dtypes)[key] not in ("int", "bigint"):
+        return rows.selectExpr("count(*) AS n_rows", f"count(DISTINCT {key}) AS n_keys")
+    blocks = rows.groupBy(block_of(key)).agg(F.expr("count(*) AS n"), block_mask(key).alias("mask"))
+    return blocks.selectExpr(
+        "coalesce(sum(n), 0) AS n_rows", "coalesce(sum(bit_count(mask)), 0) AS n_keys"
+    )

@@ -1,47 +1,48 @@
 """Joining a large table to a dimension when a few keys hold a large share of its rows."""
 
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import task_count
+from starmart.session import task_count, will_be_broadcast
 
-HOT_SHARE = 0.005
 PROBE_FRACTION = 0.02
 
-HotKeys = Mapping[str, Collection[int]]
-"""For each key column, the hashes of its hot values."""
+# A key is hot from this share of the rows on, if the probe saw it often enough to be sure. Milder
+# skew is left to Spark's adaptive execution.
+HOT_SHARE = 0.002
+MIN_SIGHTINGS = 20
 
-
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """Find the values, null among them, that hold more than about `HOT_SHARE` of the rows.
-
-    One pass serves all columns and returns at most 1 / `HOT_SHARE` values for each. The answer
-    only steers how `lookup` spreads its work; no result depends on it.
-    """
-    probe = rows.sample(PROBE_FRACTION, seed=0)
-    hashes = probe.selectExpr(*(f"hash(`{column}`) AS `{column}`" for column in columns))
-    (frequent,) = hashes.stat.freqItems(list(columns), HOT_SHARE).collect()
-    return {column: sorted(values) for column, values in zip(columns, frequent)}
+# Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
+SALTS_PER_TASK = 32
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, hot_keys: HotKeys, spread_by: Sequence[str]
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """Left-join `dimension` on `key`, spreading the rows of each hot key over all tasks.
+    """Left-join `dimension` on `key` without sending all rows of a hot key to one task.
 
-    Rows with a hot key are salted by `spread_by`, which should identify them, and only the few
-    dimension rows of those keys are repeated for every salt. The salt is a hash and not a random
-    number, so a task that is run again sends each row to the same place. Whether the dimension is
-    small enough to broadcast is left to Spark's own size check.
+    A dimension that passes Spark's own size check is simply broadcast. Otherwise hot keys, null
+    among them, are looked for in `rows`, or in `probe` if that is a cheaper table with much the
+    same keys. Their rows are salted by `spread_by`, which should identify a row, and only their
+    dimension rows are repeated for each salt. The salt is a hash and not a random number, so a
+    task that is run again sends each row to the same place.
     """
-    if not hot_keys.get(key):
+    if will_be_broadcast(dimension):
+        return rows.join(dimension, key, "left")
+    salts = hot_key_salts(rows if probe is None else probe, key)
+    if not salts:
         return rows.join(dimension, key, "left")
-    salts = task_count(rows.sparkSession)
-    is_hot = f"hash(`{key}`) IN ({', '.join(map(str, hot_keys[key]))})"
-    row_salt = F.expr(f"IF({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0)")
-    every_salt = F.expr(f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))")
+    entries = ", ".join(f"{key_hash}, {n_salts}" for key_hash, n_salts in salts.items())
+    n_salts = f"coalesce(try_element_at(map({entries}), hash(`{key}`)), 1)"
+    row_salt = F.expr(f"CAST(pmod(xxhash64({', '.join(spread_by)}), {n_salts}) AS int)")
+    every_salt = F.expr(f"explode(sequence(0, {n_salts} - 1))")
     return (
         rows.withColumn("_salt", row_salt)
         .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
@@ -50,10 +51,30 @@ def lookup(
 
 
 def lookup_all(
-    rows: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: Sequence[str]
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    spread_by: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
-    """`lookup` for several dimensions by their key column, after one search for all hot keys."""
-    hot_keys = find_hot_keys(rows, *dimensions)
+    """`lookup` for several dimensions by their key column, in the given order."""
+    probe = rows if probe is None else probe
     for key, dimension in dimensions.items():
-        rows = lookup(rows, dimension, key, hot_keys, spread_by)
+        rows = lookup(rows, dimension, key, spread_by, probe)
     return rows
+
+
+def hot_key_salts(rows: DataFrame, key: str) -> dict[int, int]:
+    """The hash of each hot key with a number of salts in proportion to its share of the rows.
+
+    There are at most 1 / `HOT_SHARE` of them. They only steer how the work is spread, so no result
+    depends on which rows the probe happens to draw.
+    """
+    hashes = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"hash(`{key}`) AS key_hash")
+    counts = hashes.rollup("key_hash").count()
+    sightings = dict(counts.orderBy(F.desc("count")).limit(round(1 / HOT_SHARE) + 1).collect())
+    total = sightings.pop(None, 0)
+    return {
+        key_hash: math.ceil(SALTS_PER_TASK * task_count(rows.sparkSession) * seen / total)
+        for key_hash, seen in sightings.items()
+        if seen >= max(MIN_SIGHTINGS, HOT_SHARE * total)
+    }

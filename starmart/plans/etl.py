@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from starmart.model.facts import build_staged_facts
 from starmart.model.star import StarSchema
 from starmart.operators.lookup import lookup_all
 from starmart.plans.extract import extract_workbooks
@@ -15,7 +16,8 @@ from starmart.sources import workbooks
 from starmart.sources.landed import Tables
 from starmart.storage.scratch import scratch_folder
 from starmart.storage.versions import VersionedFolder
-from starmart.warehouse.load import LoadReport, load_warehouse
+from starmart.warehouse.batch import Batch
+from starmart.warehouse.load import LoadReport, audit_load, finish_load, stage_load
 from starmart.warehouse.store import Warehouse
 
 
@@ -33,26 +35,28 @@ def run_etl(
     A failed check raises `ChecksFailed` and a broken constraint `LoadRejected`; either way the
     warehouse stays as it was. Running the job again with the same sources changes nothing.
     """
-    warehouse.create()
+    spark = warehouse.spark
     if workbook_files is not None:
         sources = ChainMap(_take_in(workbook_files), sources)
-    star = StarSchema(warehouse.spark, sources, first_day, last_day)
-    inspections = [lambda: report_differences(sources)]
-    if run_checks:
-        inspections.append(lambda: _check(star))
-    run_together(warehouse.spark, *inspections)
-    return load_warehouse(warehouse, star)
+    star = StarSchema(spark, sources, first_day, last_day)
+    batch, _ = run_together(
+        spark, lambda: stage_load(warehouse, star), lambda: report_differences(sources)
+    )
+    inspections = [lambda: _check(batch, star)] if run_checks else []
+    run_together(spark, *inspections, lambda: audit_load(batch))
+    return finish_load(batch, audit=False)
 
 
 def facts_with_codes(warehouse: Warehouse) -> DataFrame:
     """The stored facts with the natural codes that their keys point to, for checking by eye."""
     tables = warehouse.snapshot()
-    dimensions = {
-        "region_key": tables["dim_region"].selectExpr("region_key", "region_code"),
-        "territory_key": tables["dim_territory"].selectExpr("territory_key", "territory_code"),
-        "employee_key": tables["dim_employee"].selectExpr("employee_key", "employee_code"),
-        "customer_key": tables["dim_customer"].selectExpr("customer_key", "customer_code", "company"),
+    shown = {
+        "dim_region": ("region_key", "region_code"),
+        "dim_territory": ("territory_key", "territory_code"),
+        "dim_employee": ("employee_key", "employee_code"),
+        "dim_customer": ("customer_key", "customer_code", "company"),
     }
+    dimensions = {columns[0]: tables[name].selectExpr(*columns) for name, columns in shown.items()}
     return lookup_all(tables["fact_orders"], dimensions, ["order_id"]).selectExpr(
         "order_id",
         "fact_key",
@@ -73,7 +77,8 @@ def _take_in(workbook_files: DataFrame) -> dict[str, DataFrame]:
     return landed
 
 
-def _check(star: StarSchema) -> None:
-    star.prepare("fact_orders_staged", "dim_date")
-    staged = star.prepare("dim_date", *checks.CHECKED_TABLES)
-    checks.enforce(checks.check_model(staged, star.union_orders))
+def _check(batch: Batch, star: StarSchema) -> None:
+    """The checks read the dimensions that the load has staged, so nothing is built twice."""
+    tables = batch.grown_tables()
+    tables["fact_orders_staged"] = build_staged_facts(tables, star.assignments, star.territories)
+    checks.enforce(checks.check_model(tables, star.union_orders))

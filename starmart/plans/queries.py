@@ -48,7 +48,10 @@ def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_star_schema(
-    spark: SparkSession, source_dir: str, first_day: date | None = None, last_day: date | None = None
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
     """Write the staged star schema and measure each of its seven tables."""
     star = StarSchema(spark, LandedTables(spark, source_dir), first_day, last_day)

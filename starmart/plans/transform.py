@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from starmart.model.facts import build_staged_facts, find_hot_codes
+from starmart.model.facts import build_staged_facts
 from starmart.model.star import StarSchema
 from starmart.model.tables import DIMENSIONS
 from starmart.operators.columns import union_all
+from starmart.operators.dedupe import count_keys
+from starmart.reports.counts import as_view_rows
+from starmart.reports.rankings import top_by
+from starmart.reports.trends import month_year_summary
 from starmart.session import run_for_each
 from starmart.sources.landed import Tables
 from starmart.storage.versions import VersionedFolder, table_in
@@ -13,7 +17,7 @@ from starmart.storage.versions import VersionedFolder, table_in
 STAGED_FACT = "fact_orders_staged"
 
 # Each staged table with its natural key.
-STAGED_KEYS = {**{table.name: table.natural_key[0] for table in DIMENSIONS}, STAGED_FACT: "order_id"}
+STAGED_KEYS = {table.name: table.natural_key[0] for table in DIMENSIONS} | {STAGED_FACT: "order_id"}
 
 
 def stage_star_schema(star: StarSchema, staging: VersionedFolder) -> dict[str, DataFrame]:
@@ -27,21 +31,24 @@ def stage_star_schema(star: StarSchema, staging: VersionedFolder) -> dict[str, D
             return table_in(folder, name).write(getattr(star, name))
 
         staged = run_for_each(star.spark, write_dimension, (table.name for table in DIMENSIONS))
-        orders = staged["dim_order"]
-        facts = build_staged_facts(
-            orders, staged, star.assignments, star.territories, find_hot_codes(orders)
-        )
+        facts = build_staged_facts(staged, star.assignments, star.territories)
         return {**staged, STAGED_FACT: table_in(folder, STAGED_FACT).write(facts)}
 
 
 def describe_staged(staged: Tables) -> DataFrame:
     """The rows, columns and distinct natural keys of each staged table."""
     return union_all(
-        staged[name].selectExpr(
+        count_keys(staged[name], key).selectExpr(
             f"'{name}' AS table_name",
-            "count(*) AS n_rows",
+            "n_rows",
             f"{len(staged[name].columns)} AS n_columns",
-            f"count(DISTINCT {key}) AS n_keys",
+            "n_keys",
         )
         for name, key in STAGED_KEYS.items()
     )
+
+
+def spot_checks(dim_order: DataFrame) -> list[DataFrame]:
+    """Three short reports by which someone who knows the business can judge the staged orders."""
+    rows = as_view_rows(dim_order)
+    return [top_by(rows, "customer_code"), top_by(rows, "employee_code"), month_year_summary(rows)]

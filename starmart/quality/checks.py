@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.bitmaps import block_mask, block_of
 from starmart.operators.columns import drop_null_keys, union_all
 from starmart.sources.landed import Tables
 
@@ -48,28 +49,22 @@ def check_unique_key(dimension: DataFrame, key: str) -> DataFrame:
 
 
 def check_facts(staged_facts: DataFrame, dim_order: DataFrame) -> DataFrame:
-    """Everything that is checked per order, in one pass over both tables.
+    """Orders without a fact, facts whose flags do not add up to 1, and the `WARNINGS`.
 
-    That is: repeated order ids, orders without a fact, facts whose two flags do not add up to 1,
-    and the `WARNINGS`.
+    The facts are read once, and their distinct order ids are counted as bits.
     """
     faults = {
         "flag_sum": "NOT (orders_delivered + orders_not_delivered <=> 1)",
         **{name: f"{column} IS NULL" for name, column in WARNINGS.items()},
     }
-    marks = (f"{fault} AS {name}" for name, fault in faults.items())
-    rows = union_all(
-        [
-            staged_facts.selectExpr("order_id", "true AS facts", *marks),
-            dim_order.selectExpr("order_id", "true AS orders"),
-        ]
+    blocks = staged_facts.groupBy(block_of("order_id")).agg(
+        F.bit_count(block_mask("order_id")).alias("orders_in_fact"),
+        *(F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items()),
     )
-    counted = ("orders", "facts", *faults)
-    per_order = rows.groupBy("order_id").agg(*(F.expr(f"count_if({c}) AS {c}") for c in counted))
+    counts = union_all([blocks, dim_order.selectExpr("count(*) AS orders")])
     return _as_results(
-        per_order.selectExpr(
-            "count_if(orders > 1) AS unique_order_id",
-            "coalesce(sum(orders), 0) - count_if(facts > 0) AS fact_completeness",
+        counts.selectExpr(
+            "sum(orders) - coalesce(sum(orders_in_fact), 0) AS fact_completeness",
             *(f"coalesce(sum({name}), 0) AS {name}" for name in faults),
         )
     )
@@ -81,6 +76,7 @@ def check_tables(staged: Tables) -> DataFrame:
         [
             check_unique_key(staged["dim_customer"], "customer_code"),
             check_unique_key(staged["dim_employee"], "employee_code"),
+            check_unique_key(staged["dim_order"], "order_id"),
             check_facts(staged["fact_orders_staged"], staged["dim_order"]),
         ]
     )

@@ -61,7 +61,8 @@ def reconcile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_samples(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five unmatched rows for each table and source, lowest keys first."""
-    return reconcile.unmatched_samples(LandedTables(spark, source_dir))
+    _, samples = reconcile.reconcile(LandedTables(spark, source_dir))
+    return samples
 
 
 def reconcile_missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,9 +93,8 @@ def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def missing_customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to 200 orders whose customer, company or city is missing."""
     star = StarSchema.from_folder(spark, source_dir)
-    star.prepare("dim_customer", "hot_codes")
     orders, customers = as_view_rows(star.orders), customer_labels(star.dim_customer)
-    joined = lookup(orders, customers, "customer_code", star.hot_codes, ["order_id"])
+    joined = lookup(orders, customers, "customer_code", ["order_id"], probe=star.union_orders)
     return unmatched.missing_customer_rows(joined)
 
 

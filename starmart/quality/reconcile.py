@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import drop_null_keys, small_table, union_all
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 SHARED_TABLES = ("orders", "customers", "employees")
 SAMPLE_SIZE = 5
 
+_OTHER = {DB: SHEETS, SHEETS: DB}
 _SUMMARY = {"table_name": "string", "source": "string", "n_rows": "bigint", "n_only_here": "bigint"}
 
 
@@ -40,31 +41,33 @@ def missing_keys(sources: Tables) -> DataFrame:
     )
 
 
-def unmatched_samples(sources: Tables, limit: int = SAMPLE_SIZE) -> DataFrame:
-    """For each shared table and source, the unmatched rows with the lowest keys, as JSON."""
-    return union_all(
-        _samples(sources, _key_counts(sources, table), table, limit) for table in SHARED_TABLES
-    )
+def reconcile(sources: Tables, limit: int = SAMPLE_SIZE) -> tuple[DataFrame, DataFrame]:
+    """The result of `count_differences`, and the unmatched rows with the lowest keys as JSON."""
+    spark = sources["db_orders"].sparkSession
 
+    def measure(table: str) -> list:
+        # As one query, the counts and the lowest keys share the shuffle of all keys.
+        counts = _key_counts(sources, table)
+        lowest = union_all(_lowest_unmatched(counts, source, limit) for source in _OTHER)
+        return union_all([_summary(counts, table), lowest]).collect()
 
-def report_differences(sources: Tables, limit: int = SAMPLE_SIZE) -> DataFrame:
-    """Log the counts and the samples, and return the counts as `count_differences` gives them."""
+    summary, samples = [], []
+    for table, rows in run_for_each(spark, measure, SHARED_TABLES).items():
+        summary += [row for row in rows if row.n_rows is not None]
+        for source in _OTHER:
+            keys = [row.lowest for row in rows if row.n_rows is None and row.source == source]
+            samples.append(_sample_rows(sources, table, source, keys, limit))
+    return small_table(spark, _SUMMARY, summary), union_all(samples)
 
-    def measure(table: str) -> list[Row]:
-        # As one query, counts and samples share the shuffle of the keys.
-        counts = _key_counts(sources, table)
-        both = [_summary(counts, table), _samples(sources, counts, table, limit)]
-        return sorted(union_all(both).collect(), key=lambda row: (row.source, row.position or 0))
 
-    spark = sources["db_orders"].sparkSession
-    findings = [row for rows in run_for_each(spark, measure, SHARED_TABLES).values() for row in rows]
-    for row in findings:
-        if row.position is None:
-            name = f"{row.source}_{row.table_name}"
-            log.info("%s: %d of %d rows are only there", name, row.n_only_here, row.n_rows)
-        else:
-            log.info("  %s", row.row_json)
-    return small_table(spark, _SUMMARY, (row for row in findings if row.position is None))
+def report_differences(sources: Tables) -> DataFrame:
+    """Log the counts and the sample rows of `reconcile`, and return the counts."""
+    summary, samples = reconcile(sources)
+    for table, source, n_rows, n_only_here in summary.collect():
+        log.info("%d of %d %s are only in source %s", n_only_here, n_rows, table, source)
+    for sample in samples.collect():
+        log.info("only in %s_%s: %s", sample.source, sample.table_name, sample.row_json)
+    return summary
 
 
 def _keyed(sources: Tables, table: str, source: str) -> DataFrame:
@@ -81,7 +84,7 @@ def _key_counts(sources: Tables, table: str) -> DataFrame:
     """
     keys = union_all(
         _keyed(sources, table, source).selectExpr("_key", f"{source == DB} AS in_db")
-        for source in (DB, SHEETS)
+        for source in _OTHER
     )
     return keys.groupBy("_key").agg(
         F.expr(f"count_if(in_db) AS {DB}"), F.expr(f"count_if(NOT in_db) AS {SHEETS}")
@@ -95,29 +98,31 @@ def _summary(counts: DataFrame, table: str) -> DataFrame:
                 'source', '{here}',
                 'n_rows', coalesce(sum({here}), 0),
                 'n_only_here', coalesce(sum({here}) FILTER (WHERE {there} = 0), 0)) AS {here}"""
-            for here, there in ((DB, SHEETS), (SHEETS, DB))
+            for here, there in _OTHER.items()
         )
     )
     return totals.selectExpr(f"'{table}' AS table_name", f"inline(array({DB}, {SHEETS}))")
 
 
-def _samples(sources: Tables, counts: DataFrame, table: str, limit: int) -> DataFrame:
-    lowest_first = F.asc_nulls_last("_key")
-    samples = []
-    for here, there in ((DB, SHEETS), (SHEETS, DB)):
-        keys = counts.where(f"{there} = 0").orderBy(lowest_first).limit(limit)
-        rows = _keyed(sources, table, here)
-        values = ", ".join(f"`{name}`" for name in rows.columns if name != "_key")
-        unmatched = rows.join(
-            keys.selectExpr("_key AS _wanted"), F.expr("_key <=> _wanted"), "left_semi"
-        ).selectExpr("_key", f"to_json(struct({values})) AS row_json")
-        samples.append(
-            top(unmatched, limit, lowest_first, "row_json").selectExpr(
-                f"'{table}' AS table_name",
-                f"'{here}' AS source",
-                "position",
-                "CAST(_key AS string) AS key_text",
-                "row_json",
-            )
-        )
-    return union_all(samples)
+def _lowest_unmatched(counts: DataFrame, source: str, limit: int) -> DataFrame:
+    # Naming both counts keeps the shuffle the same as the summary's, so Spark reuses it.
+    unmatched = counts.where(f"{source} > 0 AND {_OTHER[source]} = 0")
+    lowest = unmatched.orderBy(F.asc_nulls_last("_key")).limit(limit)
+    return lowest.selectExpr(f"'{source}' AS source", "_key AS lowest")
+
+
+def _sample_rows(sources: Tables, table: str, source: str, keys: list, limit: int) -> DataFrame:
+    rows = _keyed(sources, table, source)
+    wanted = rows["_key"].isin([key for key in keys if key is not None])
+    if None in keys:
+        wanted |= rows["_key"].isNull()
+    described = rows.where(wanted).selectExpr(
+        "_key", "to_json(struct(* EXCEPT (_key))) AS row_json"
+    )
+    return top(described, limit, F.asc_nulls_last("_key"), "row_json").selectExpr(
+        f"'{table}' AS table_name",
+        f"'{source}' AS source",
+        "position",
+        "CAST(_key AS string) AS key_text",
+        "row_json",
+    )

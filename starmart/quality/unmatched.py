@@ -11,8 +11,9 @@ from starmart.model.star import StarSchema
 from starmart.model.tables import DIM_ORDER
 from starmart.model.territories import with_home_territory
 from starmart.operators.columns import differing_columns, drop_null_keys, select_available
-from starmart.operators.lookup import find_hot_keys, lookup
+from starmart.operators.lookup import lookup
 from starmart.sources.schemas import DB
+from starmart.storage.scratch import materialize
 from starmart.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -43,11 +44,12 @@ def missing_customer_rows(view: DataFrame, limit: int = EXAMPLE_SIZE) -> DataFra
 def unresolved_orders(star: StarSchema) -> DataFrame:
     """One row per order and reason for which its fact has a null key."""
     regions = star.regions.selectExpr("region_code", "true AS known_region")
-    employees = with_home_territory(
+    placed = with_home_territory(
         star.employees.selectExpr("employee_code", "true AS known_employee"),
         star.assignments,
         star.territories.join(regions, "region_code", "left"),
     )
+    employees = materialize(placed, "employees")
     customers = star.customers.selectExpr("customer_code", "true AS known_customer")
     findings = ", ".join(
         f"named_struct('reason', '{reason}', 'code', CAST({code} AS string), 'applies', {applies})"
@@ -55,7 +57,7 @@ def unresolved_orders(star: StarSchema) -> DataFrame:
     )
     any_applies = " OR ".join(f"({applies})" for applies, _ in _REASONS.values())
     return (
-        lookup_parties(star.orders, customers, employees, star.hot_codes)
+        lookup_parties(star.orders, customers, employees, probe=star.union_orders)
         .where(any_applies)
         .selectExpr("order_id", f"inline(array({findings}))", "source")
         .where("applies")
@@ -103,13 +105,12 @@ def suggest_customer_codes(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def dropped_order_rows(sheet_orders: DataFrame, orders: DataFrame) -> DataFrame:
-    """The sheet rows that lose in `orders`, why, and in which columns they differ from the winner."""
+    """The sheet rows that lose in `orders`, why, and where they differ from the winner."""
     winners = orders.selectExpr(
         "order_id", f"struct(source, file_name, row_no, {', '.join(_COMPARED)}) AS winner"
     )
     rows = sheet_orders.selectExpr("file_name", "row_no", "order_id", *_COMPARED).distinct()
-    hot_ids = find_hot_keys(sheet_orders, "order_id")
-    paired = lookup(rows, winners, "order_id", hot_ids, ["file_name", "row_no"]).alias("sheet")
+    paired = lookup(rows, winners, "order_id", ["file_name", "row_no"], sheet_orders).alias("sheet")
     reason = f"""
         CASE WHEN order_id IS NULL THEN 'no_id'
              WHEN winner.source = '{DB}' THEN 'in_database'

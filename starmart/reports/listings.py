@@ -68,8 +68,9 @@ def number_options(values: DataFrame) -> DataFrame:
     """
     stored = materialize(values, "filter-options")
     year = F.expr("IF(field = 'year', try_cast(value AS int), NULL)")
-    position = F.row_number().over(Window.partitionBy("field").orderBy(year, "value"))
-    short_lists = stored.where("field != 'employee'").withColumn("position", position.cast("bigint"))
+    in_field = Window.partitionBy("field").orderBy(year, "value")
+    position = F.row_number().over(in_field).cast("bigint")
+    short_lists = stored.where("field != 'employee'").withColumn("position", position)
     employees = number_rows(stored.where("field = 'employee'"), "position", ["value"])
     return short_lists.unionByName(employees)
 

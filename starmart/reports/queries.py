@@ -13,7 +13,7 @@ from starmart.model.star import StarSchema
 from starmart.model.territories import with_home_territory
 from starmart.model.view import employee_labels
 from starmart.operators.columns import union_all
-from starmart.operators.lookup import HotKeys, lookup
+from starmart.operators.lookup import lookup
 from starmart.reports import kpis, listings, rankings, trends
 from starmart.reports.counts import (
     as_view_rows,
@@ -25,7 +25,7 @@ from starmart.reports.counts import (
 from starmart.reports.saved_selections import COMPARED_SELECTIONS, CORE_TEAM
 from starmart.reports.selection import Selection
 from starmart.sources.csv_files import read_csv, write_csv
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import materialize, scratch_folder
 
 
 def delivery_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,8 +128,8 @@ def top_employee_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 def top_customers_by_year_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten best company names of every year and region."""
     star = StarSchema.from_folder(spark, source_dir)
-    orders = as_view_rows(star.orders)
-    located = lookup(orders, labeled_employees(star), "employee_code", star.hot_codes, ["order_id"])
+    orders, employees = as_view_rows(star.orders), materialize(labeled_employees(star), "employees")
+    located = lookup(orders, employees, "employee_code", ["order_id"], probe=star.union_orders)
     counts = tally(located, "year", "region_name", "customer_code")
     named = counts.join(labeled_customers(star), "customer_code")
     return rankings.top_customers_by_year_region(named)
@@ -140,8 +140,7 @@ def filter_orders(
 ) -> DataFrame:
     """The orders that pass the year, employee, region and territory filters."""
     star = StarSchema.from_folder(spark, source_dir)
-    view = _with_labels(star, as_view_rows(star.orders), star.hot_codes)
-    return listings.filter_orders(view, selection)
+    return listings.filter_orders(_with_labels(star, as_view_rows(star.orders)), selection)
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -154,14 +153,15 @@ def latest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 200 most recently placed orders."""
     star = StarSchema.from_folder(spark, source_dir)
     newest = listings.newest(as_view_rows(star.orders))
-    return listings.latest_orders(_with_labels(star, newest, hot_codes={}))
+    named = newest.join(labeled_customers(star), "customer_code", "left")
+    return listings.latest_orders(named.join(labeled_employees(star), "employee_code", "left"))
 
 
 def order_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """The complete order listing, newest first."""
     star = StarSchema.from_folder(spark, source_dir)
     orders = as_view_rows(star.orders)
-    return listings.order_details(_with_labels(star, orders, star.hot_codes), unjoined=orders)
+    return listings.order_details(_with_labels(star, orders), unjoined=orders)
 
 
 def export_csv(
@@ -188,5 +188,6 @@ def _per_employee(spark: SparkSession, source_dir: str, *by: str) -> DataFrame:
     return tally_with_labels(star.orders, labeled_employees(star), "employee_code", *by)
 
 
-def _with_labels(star: StarSchema, orders: DataFrame, hot_codes: HotKeys) -> DataFrame:
-    return lookup_parties(orders, labeled_customers(star), labeled_employees(star), hot_codes)
+def _with_labels(star: StarSchema, orders: DataFrame) -> DataFrame:
+    employees = materialize(labeled_employees(star), "employees")
+    return lookup_parties(orders, labeled_customers(star), employees, probe=star.union_orders)

@@ -41,6 +41,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that `explain("cost")` shows is within the session's broadcast limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs side by side and return their results in the given order.
 

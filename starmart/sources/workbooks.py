@@ -57,11 +57,13 @@ LAYOUTS = {
     },
 }
 
-# A data row has `row_no` and `cells`. The one summary row of a file has its counts or its error.
+# A data row has its `row_no` and one cell per column of its layout. The one summary row of a file
+# has its counts or its error instead.
 DECODED = {
     "file_name": "string",
+    "table_name": "string",
     "row_no": "int",
-    "cells": "map<string, struct<text: string, day_serial: double>>",
+    "cells": "array<struct<text: string, day_serial: double>>",
     "n_rows": "bigint",
     "n_columns": "int",
     "error": "string",
@@ -82,20 +84,23 @@ def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_workbooks(files: DataFrame, tables: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
-    """The cells of the workbooks of `tables`, as `DECODED` rows with their `table_name`.
+    """The cells of the workbooks of `tables`, as `DECODED` rows.
 
     Other files are ignored. Unpacking costs far more than moving the compressed bytes, so the
     files are first spread over all tasks.
     """
     schema = StructType.fromDDL(ddl(DECODED))
-    headers = {name for table in tables for _, *names in LAYOUTS[table].values() for name in names}
-    decode = partial(xlsx.decode_batches, headers=headers, schema=to_arrow_schema(schema))
+    layouts = {
+        table: xlsx.Layout([headers for _, *headers in layout.values()], table != "orders")
+        for table, layout in LAYOUTS.items()
+    }
+    decode = partial(xlsx.decode_batches, layouts=layouts, schema=to_arrow_schema(schema))
+    table_name = f"substring_index({_BASE_NAME}, '.', 1) AS table_name"
     return (
         files.where(F.expr(_BASE_NAME).isin([f"{table}.xlsx" for table in tables]))
-        .select("file_name", "file_bytes")
+        .selectExpr("file_name", table_name, "file_bytes")
         .repartition(task_count(files.sparkSession), "file_name")
         .mapInArrow(decode, schema)
-        .withColumn("table_name", F.expr(f"substring_index({_BASE_NAME}, '.', 1)"))
     )
 
 
@@ -105,16 +110,12 @@ def workbook_rows(decoded: DataFrame, table: str) -> DataFrame:
     In an orders workbook the preferred header, if present, decides for the whole column. In the
     other workbooks an empty cell falls back on the one under the next header.
     """
-    choose = _under_first_header if table == "orders" else _first_filled
-    layout = LAYOUTS[table]
-    cells = decoded.where(f"table_name = '{table}' AND row_no IS NOT NULL").selectExpr(
-        "file_name",
-        "row_no",
-        *(f"{choose(headers)} AS {column}" for column, (_, *headers) in layout.items()),
-    )
-    return cells.withColumns(
-        {column: _typed(cells, column, data_type) for column, (data_type, *_) in layout.items()}
-    )
+    rows = decoded.where(f"table_name = '{table}' AND row_no IS NOT NULL")
+    typed = {
+        column: _typed(f"cells[{index}]", data_type)
+        for index, (column, (data_type, *_)) in enumerate(LAYOUTS[table].items())
+    }
+    return rows.withColumns(typed).selectExpr("file_name", "row_no", *typed)
 
 
 def sheet_tables(decoded: DataFrame) -> dict[str, DataFrame]:
@@ -162,20 +163,10 @@ def skipped_workbooks(status: DataFrame) -> DataFrame:
     )
 
 
-def _under_first_header(headers: Sequence[str]) -> str:
-    cases = (f"WHEN map_contains_key(cells, '{name}') THEN cells['{name}']" for name in headers)
-    return f"CASE {' '.join(cases)} END"
-
-
-def _first_filled(headers: Sequence[str]) -> str:
-    cases = (f"WHEN cells['{name}'].text IS NOT NULL THEN cells['{name}']" for name in headers)
-    return f"CASE {' '.join(cases)} END"
-
-
-def _typed(cells: DataFrame, column: str, data_type: str) -> Column:
-    text = cells[f"{column}.text"]
+def _typed(cell: str, data_type: str) -> Column:
+    text = F.expr(f"{cell}.text")
     if data_type == "string":
         return text
     if data_type == "date":
-        return F.coalesce(date_from_serial(cells[f"{column}.day_serial"]), parse_date(text))
+        return F.coalesce(date_from_serial(F.expr(f"{cell}.day_serial")), parse_date(text))
     return parse_id(text, data_type)

@@ -9,9 +9,10 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from decimal import Decimal
 from itertools import islice
+from typing import NamedTuple
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,32 +27,41 @@ Cell = tuple[str | None, float | None]
 """A cell's text and, for a number, the day serial it stands for. An error cell has neither."""
 
 
+class Layout(NamedTuple):
+    """The columns to read from a workbook, each as the headers it answers to, preferred one first.
+
+    With `falls_back`, an empty cell gives way to the one under the next header. Otherwise the
+    first header that is present decides for the whole column.
+    """
+
+    columns: Sequence[Sequence[str]]
+    falls_back: bool
+
+
 def decode_batches(
-    batches: Iterable[pa.RecordBatch], headers: Collection[str], schema: pa.Schema
+    batches: Iterable[pa.RecordBatch], layouts: Mapping[str, Layout], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Turn files into one summary record each and one record per data row."""
+    """Turn each file, given as name, table name and bytes, into a summary and its data rows."""
     records = (
-        {"file_name": name, **record}
+        {"file_name": file["file_name"], "table_name": file["table_name"], **record}
         for batch in batches
-        for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"])
-        for record in _decode(content.as_py(), headers)
+        for file in batch.to_pylist()
+        for record in _decode(file["file_bytes"] or b"", layouts[file["table_name"]])
     )
     while chunk := list(islice(records, ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
-def _decode(content: bytes | None, headers: Collection[str]) -> list[dict]:
+def _decode(content: bytes, layout: Layout) -> list[dict]:
     """All records of one file, held back until its end so that a cut-off sheet gives no rows."""
     try:
-        columns, n_columns, records = {}, 0, []
-        for row_no, cells in _first_sheet(content or b""):
+        places, n_columns, records = _locate(layout, {}), 0, []
+        for row_no, cells in _first_sheet(content):
             if row_no == 1:
-                n_columns = len(cells)
-                right_to_left = sorted(cells.items(), reverse=True)
-                columns = {text: index for index, (text, _) in right_to_left if text in headers}
+                places, n_columns = _locate(layout, cells), len(cells)
             elif cells:
-                named = [(header, cells.get(index)) for header, index in columns.items()]
-                records.append({"row_no": row_no, "cells": named})
+                chosen = [_first_filled(cells, columns) for columns in places]
+                records.append({"row_no": row_no, "cells": chosen})
         return [{"n_rows": len(records), "n_columns": n_columns}, *records]
     except MemoryError:
         raise
@@ -60,6 +70,20 @@ def _decode(content: bytes | None, headers: Collection[str]) -> list[dict]:
         return [{"error": f"{type(error).__name__}: {error}"}]
 
 
+def _locate(layout: Layout, header: Mapping[int, Cell]) -> list[list[int]]:
+    """For each column of the layout, the sheet columns to read. Of equal headers the left wins."""
+    leftmost = {header[column][0]: column for column in sorted(header, reverse=True)}
+    found = [[leftmost[name] for name in names if name in leftmost] for names in layout.columns]
+    return found if layout.falls_back else [columns[:1] for columns in found]
+
+
+def _first_filled(cells: Mapping[int, Cell], columns: Iterable[int]) -> Cell | None:
+    for column in columns:
+        if column in cells and cells[column][0] is not None:
+            return cells[column]
+    return None
+
+
 def _first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, Cell]]]:
     """The number of each row with its non-empty cells by column number."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +16,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a scratch table, which cuts their lineage."""
+    """Compute `rows` once into a scratch table.
+
+    This cuts their lineage. It also tells Spark their true size, which it grossly overestimates for
+    the result of a join.
+    """
     return scratch_folder(rows.sparkSession, purpose).write(rows)
 
 
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for rows that are needed only during the block, and deleted after it."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield folder.write(rows)
+    finally:
+        folder.discard()
+
+
 def iterate(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],

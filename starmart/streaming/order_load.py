@@ -1,9 +1,15 @@
-"""New orders and their facts, loaded as extract rows arrive."""
+"""New orders and their facts, loaded as extract rows arrive.
+
+As in the batch load, stored orders never change and a new order keeps its earliest version. That
+version may be the last to arrive, so streamed orders lie in an area of the warehouse in which they
+can still be replaced, each in one row with its fact. They get their `fact_key` when a batch load
+stores them for good.
+"""
 
 from pyspark.sql import DataFrame
 
 from starmart.model.calendar import describe_days
-from starmart.model.facts import KEYED_DIMENSIONS, find_hot_codes, with_fact_columns
+from starmart.model.facts import employee_keys, with_fact_columns
 from starmart.model.orders import shape_db_orders
 from starmart.model.tables import DIM_DATE, DIM_ORDER, FACT_ORDERS
 from starmart.model.updates import earliest_versions
@@ -13,48 +19,52 @@ from starmart.streaming.job import StreamingJob
 from starmart.streaming.state import StreamedTable
 from starmart.warehouse.store import Warehouse
 
+_AREA = "_streamed"
 _FACT = {name: kind for name, kind in FACT_ORDERS.schema.items() if name != "fact_key"}
 _ORDER_WITH_FACT = {**DIM_ORDER.schema, **_FACT, "extracted_at": "timestamp_ntz"}
 
 
 class OrderLoadStream(StreamingJob):
-    """Loads the orders that a warehouse lacks from a stream of `db_order_updates` rows.
-
-    As in the batch load, stored orders never change and a new order keeps its earliest version.
-    That version may be the last to arrive, so streamed orders lie in an area of the warehouse in
-    which they can still be replaced, each in one row with its fact. `tables` shows them as part of
-    the star schema. They have no `fact_key` until a batch load stores them for good.
-    """
+    """Loads the orders that a warehouse lacks from a stream of `db_order_updates` rows."""
 
     def __init__(self, warehouse: Warehouse, assignments: DataFrame):
-        super().__init__(warehouse.root / "_streamed")
+        super().__init__(warehouse.root / _AREA)
         self._warehouse = warehouse
         self._assignments = assignments
-        self._orders = StreamedTable(self.folder / "orders", _ORDER_WITH_FACT, "order_id")
+        self._orders = _streamed_orders(warehouse)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        read = self._warehouse.read
         versions = shape_db_orders(batch, "extracted_at")
-        stored_ids = self._warehouse.read(DIM_ORDER.name).join(batch, "order_id", "left_semi")
+        # Asked this way round, a small batch is broadcast and the stored orders are not shuffled.
+        stored = read(DIM_ORDER.name).join(batch, "order_id", "left_semi")
         known = self._orders.read(before=batch_id, keys=batch)
         earlier = (
-            new_rows_only(earliest_versions(versions, "order_id"), stored_ids, ["order_id"])
+            new_rows_only(earliest_versions(versions, "order_id"), stored, ["order_id"])
             .join(known.selectExpr("order_id", "extracted_at AS known_at"), "order_id", "left")
             .where("known_at IS NULL OR extracted_at < known_at")
         )
-        dimensions = {name: self._warehouse.read(name) for name in KEYED_DIMENSIONS}
-        resolved = with_fact_columns(earlier, dimensions, self._assignments, find_hot_codes(versions))
+        employees = employee_keys(read("dim_employee"), self._assignments, read("dim_territory"))
+        resolved = with_fact_columns(earlier, read("dim_customer"), employees, probe=versions)
         self._orders.write(batch_id, resolved)
 
     def result(self) -> DataFrame:
         """The fact of each streamed order, with the `extracted_at` of the version that stands."""
         return self._orders.read().selectExpr(*_FACT, "extracted_at")
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The warehouse's tables together with the streamed orders, their facts and their days."""
-        streamed = self._orders.read()
-        tables = self._warehouse.snapshot()
-        days = describe_days(streamed.selectExpr("order_date AS date_value").distinct())
-        for table, rows in ((DIM_DATE, days), (DIM_ORDER, streamed), (FACT_ORDERS, streamed)):
-            new_rows = new_rows_only(rows, tables[table.name], table.natural_key)
-            tables[table.name] = tables[table.name].union(conform_to_target(new_rows, table.schema))
+
+def tables_with_streamed_orders(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """A snapshot of the warehouse that includes the streamed orders, their facts and their days."""
+    tables = warehouse.snapshot()
+    if not (warehouse.root / _AREA).exists():
         return tables
+    streamed = _streamed_orders(warehouse).read()
+    days = describe_days(streamed.selectExpr("order_date AS date_value").distinct())
+    for table, rows in ((DIM_DATE, days), (DIM_ORDER, streamed), (FACT_ORDERS, streamed)):
+        new_rows = new_rows_only(rows, tables[table.name], table.natural_key)
+        tables[table.name] = tables[table.name].union(conform_to_target(new_rows, table.schema))
+    return tables
+
+
+def _streamed_orders(warehouse: Warehouse) -> StreamedTable:
+    return StreamedTable(warehouse.root / _AREA / "orders", _ORDER_WITH_FACT, "order_id")

@@ -19,7 +19,9 @@ class StreamedTable:
     of a batch and not that of the table, which may be far too large for a state store.
     """
 
-    def __init__(self, root: Location, schema: Schema, key: str, rewrite_every: int = REWRITE_EVERY):
+    def __init__(
+        self, root: Location, schema: Schema, key: str, rewrite_every: int = REWRITE_EVERY
+    ):
         self.schema = schema
         self.key = key
         self.rewrite_every = rewrite_every
@@ -37,7 +39,8 @@ class StreamedTable:
         """Store the rows that a batch adds or replaces, unless the batch is stored already."""
         if batch_id in self._folder.versions():
             return
-        rows = conform_to_target(changed.withColumn("_batch_id", F.lit(batch_id)), self._stored_schema)
+        stamped = changed.withColumn("_batch_id", F.lit(batch_id))
+        rows = conform_to_target(stamped, self._stored_schema)
         is_rewrite = batch_id % self.rewrite_every == 0
         if is_rewrite and batch_id:
             rows = self._newest(self._history(batch_id).unionByName(rows))

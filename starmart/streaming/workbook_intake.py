@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from starmart.session import cached, run_together
 from starmart.sources.schemas import SHEET_POSITION
-from starmart.sources.workbooks import LAYOUTS, decode_workbooks, unreadable_workbooks, workbook_rows
+from starmart.sources.workbooks import (
+    LAYOUTS,
+    decode_workbooks,
+    unreadable_workbooks,
+    workbook_rows,
+)
 from starmart.storage.location import Location
 from starmart.streaming.job import StreamingJob
 from starmart.streaming.state import StreamedTable
 
 _ORDER_ROW = {**{name: kind for name, (kind, *_) in LAYOUTS["orders"].items()}, **SHEET_POSITION}
+_ORDERS = {**_ORDER_ROW, "n_rows": "bigint"}
 _UNREADABLE = {"file_name": "string", "error": "string"}
 
 
@@ -23,7 +29,7 @@ class WorkbookIntakeStream(StreamingJob):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self._orders = StreamedTable(folder / "orders", {**_ORDER_ROW, "n_rows": "bigint"}, "order_id")
+        self._orders = StreamedTable(folder / "orders", _ORDERS, "order_id")
         self._unreadable = StreamedTable(folder / "unreadable", _UNREADABLE, "file_name")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

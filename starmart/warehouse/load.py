@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from starmart.model.customers import CUSTOMER_ORDER
 from starmart.model.employees import EMPLOYEE_ORDER
-from starmart.model.facts import KEYED_DIMENSIONS, find_hot_codes, with_fact_columns
+from starmart.model.facts import employee_keys, with_fact_columns
 from starmart.model.star import StarSchema
 from starmart.model.tables import (
     BRIDGE,
@@ -24,12 +24,12 @@ from starmart.model.tables import (
     DIM_REGION,
     DIM_TERRITORY,
     FACT_ORDERS,
-    TABLES,
     Table,
 )
 from starmart.model.territories import REGION_ORDER, TERRITORY_ORDER, build_bridge, with_region
 from starmart.operators.dedupe import keep_first, new_rows_only
 from starmart.session import run_for_each, run_together
+from starmart.storage.scratch import materialized
 from starmart.warehouse.audit import CONSTRAINTS, broken_rows, find_violations
 from starmart.warehouse.batch import Batch
 from starmart.warehouse.store import Warehouse
@@ -66,7 +66,16 @@ class LoadRejected(Exception):
 
 def load_warehouse(warehouse: Warehouse, star: StarSchema, audit: bool = True) -> LoadReport:
     """Insert the new rows of all eight tables, or raise `LoadRejected` and insert none."""
-    return _conclude(stage_load(warehouse, star), audit)
+    return finish_load(stage_load(warehouse, star), audit)
+
+
+def try_load(warehouse: Warehouse, star: StarSchema) -> LoadReport:
+    """`load_warehouse`, but a rejection is logged as an error and returned as the report."""
+    try:
+        return load_warehouse(warehouse, star)
+    except LoadRejected as rejection:
+        log.error("%s", rejection)
+        return rejection.report
 
 
 def stage_load(warehouse: Warehouse, star: StarSchema) -> Batch:
@@ -88,14 +97,43 @@ def load_dimension(
     (key,) = table.natural_key
     batch = Batch(warehouse)
     batch.offer(table, keep_first(rows, key, *order_by), order_by)
-    return _conclude(batch, audit)
+    return finish_load(batch, audit)
 
 
 def load_fact(warehouse: Warehouse, assignments: DataFrame, audit: bool = True) -> LoadReport:
     """Insert a fact for each stored order that has none, against the stored dimensions."""
     batch = Batch(warehouse)
     _stage_facts(batch, assignments)
-    return _conclude(batch, audit)
+    return finish_load(batch, audit)
+
+
+def finish_load(batch: Batch, audit: bool = True) -> LoadReport:
+    """Store a staged batch, unless its audit raises `LoadRejected`."""
+    if audit:
+        audit_load(batch)
+    batch.commit()
+    for name, n_rows in batch.row_counts.items():
+        log.info("load %d inserted %d rows into %s", batch.run, n_rows, name)
+    return LoadReport(batch.run, batch.row_counts)
+
+
+def audit_load(batch: Batch) -> None:
+    """Raise `LoadRejected` if storing the staged rows would break a constraint."""
+    if not batch.staged:
+        return
+    grown = batch.grown_tables()
+    violations = dict(find_violations(grown, batch.staged).collect())
+    if not violations:
+        return
+    broken_rules = [CONSTRAINTS[name] for name in violations]
+
+    def count_broken(table: str) -> int:
+        rules = [rule for rule in broken_rules if rule.table == table]
+        return broken_rows(batch.staged[table], rules, grown).count()
+
+    affected = {rule.table for rule in broken_rules} & batch.staged.keys()
+    broken = run_for_each(batch.warehouse.spark, count_broken, affected)
+    raise LoadRejected(LoadReport(batch.run, batch.row_counts, violations, broken))
 
 
 def _stage_dimensions(batch: Batch, star: StarSchema) -> None:
@@ -122,9 +160,12 @@ def _stage_bridge(batch: Batch, assignments: DataFrame) -> None:
 def _stage_facts(batch: Batch, assignments: DataFrame) -> None:
     """Facts are derived from the orders as stored, and point at the dimensions as grown."""
     orders = _orders_without_facts(batch)
-    if orders is not None:
-        dimensions = {name: batch.grown(name) for name in KEYED_DIMENSIONS}
-        facts = with_fact_columns(orders, dimensions, assignments, find_hot_codes(orders))
+    if orders is None:
+        return
+    grown = batch.grown_tables()
+    keys = employee_keys(grown[DIM_EMPLOYEE.name], assignments, grown[DIM_TERRITORY.name])
+    with materialized(keys, "employee-keys") as employees:
+        facts = with_fact_columns(orders, grown[DIM_CUSTOMER.name], employees)
         batch.stage(FACT_ORDERS, facts, measure_on=orders)
 
 
@@ -134,28 +175,3 @@ def _orders_without_facts(batch: Batch) -> DataFrame | None:
     if batch.warehouse.is_empty(DIM_ORDER.name) or orders.count() == facts.count():
         return batch.staged.get(DIM_ORDER.name)
     return new_rows_only(batch.grown(DIM_ORDER.name), facts, FACT_ORDERS.natural_key)
-
-
-def _conclude(batch: Batch, audit: bool) -> LoadReport:
-    if audit and batch.staged:
-        _audit(batch)
-    batch.commit()
-    for name, n_rows in batch.row_counts.items():
-        log.info("load %d inserted %d rows into %s", batch.run, n_rows, name)
-    return LoadReport(batch.run, batch.row_counts)
-
-
-def _audit(batch: Batch) -> None:
-    grown = {name: batch.grown(name) for name in TABLES}
-    violations = dict(find_violations(grown, batch.staged).collect())
-    if not violations:
-        return
-    broken_rules = [CONSTRAINTS[name] for name in violations]
-
-    def count_broken(table: str) -> int:
-        rules = [rule for rule in broken_rules if rule.table == table]
-        return broken_rows(batch.staged[table], rules, grown).count()
-
-    affected = {rule.table for rule in broken_rules} & batch.staged.keys()
-    broken = run_for_each(batch.warehouse.spark, count_broken, affected)
-    raise LoadRejected(LoadReport(batch.run, batch.row_counts, violations, broken))

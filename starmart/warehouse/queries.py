@@ -3,7 +3,6 @@
 They show what a load or a merge of these sources would do without touching a real warehouse.
 """
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +22,6 @@ from starmart.storage.scratch import materialize, scratch_folder
 from starmart.warehouse import load, merge, publish
 from starmart.warehouse.store import Warehouse
 
-log = logging.getLogger(__name__)
-
 # A calendar that was closed at the end of this day has no room for the orders of later extracts.
 CLOSED_CALENDAR_END = date(2024, 12, 31)
 
@@ -40,8 +37,8 @@ _STAR_QUERY_TABLES = (
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load an empty warehouse twice and count, per table, what each run stored."""
-    warehouse, star = scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
-    first, again = try_load(warehouse, star), try_load(warehouse, star)
+    warehouse, star = _scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
+    first, again = load.try_load(warehouse, star), load.try_load(warehouse, star)
     return _per_table(
         spark,
         rows_offered=first.offered,
@@ -53,9 +50,9 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the sources, then their later state; return each fact with the run that stored it."""
-    warehouse, star = scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
-    try_load(warehouse, star)
-    try_load(warehouse, StarSchema(spark, with_latest_extracts(star.sources)))
+    warehouse, star = _scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
+    load.try_load(warehouse, star)
+    load.try_load(warehouse, StarSchema(spark, with_latest_extracts(star.sources)))
     return warehouse.read("fact_orders", with_load_run=True)
 
 
@@ -63,10 +60,10 @@ def load_rejected_batch(
     spark: SparkSession, source_dir: str, last_day: date = CLOSED_CALENDAR_END
 ) -> DataFrame:
     """Load the sources, then offer their later state with a calendar that ends on `last_day`."""
-    warehouse, star = scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
-    first = try_load(warehouse, star)
+    warehouse, star = _scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
+    first = load.try_load(warehouse, star)
     later = StarSchema(spark, with_latest_extracts(star.sources), last_day=last_day)
-    second = try_load(warehouse, later)
+    second = load.try_load(warehouse, later)
     return _per_table(
         spark,
         rows_before=first.inserted,
@@ -78,24 +75,23 @@ def load_rejected_batch(
 
 def load_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the customers, then insert those that only the later extracts know."""
-    warehouse, star = scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
+    warehouse, star = _scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
     load.load_dimension(warehouse, DIM_CUSTOMER, star.customers, CUSTOMER_ORDER, audit=False)
     extracts = shape_db_customers(star.sources["db_customer_updates"], "extracted_at")
     oldest_first = ("extracted_at", "customer_code")
     later = load.load_dimension(warehouse, DIM_CUSTOMER, extracts, oldest_first, audit=False)
     first_seen = extracts.groupBy("customer_code").agg(F.expr("min(extracted_at) AS seen_at"))
+    first_extracted_at = f"IF(load_run = {later.run}, seen_at, NULL) AS first_extracted_at"
     return (
         warehouse.read(DIM_CUSTOMER.name, with_load_run=True)
         .join(first_seen, "customer_code", "left")
-        .selectExpr(
-            *DIM_CUSTOMER.columns, f"IF(load_run = {later.run}, seen_at, NULL) AS first_extracted_at"
-        )
+        .selectExpr(*DIM_CUSTOMER.columns, first_extracted_at)
     )
 
 
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a warehouse and join its stored facts to their five dimensions."""
-    warehouse = scratch_warehouse(spark)
+    warehouse = _scratch_warehouse(spark)
     load.load_warehouse(warehouse, StarSchema.from_folder(spark, source_dir), audit=False)
     return view.star_join(warehouse.snapshot())
 
@@ -107,7 +103,7 @@ def scan_warehouse_query(
     star = StarSchema.from_folder(spark, source_dir)
     star.prepare("fact_orders", "dim_date")
     with embedded_database(spark) as database:
-        publish.publish(database, star.prepare(*_STAR_QUERY_TABLES))
+        publish.publish_tables(database, star.prepare(*_STAR_QUERY_TABLES))
         return materialize(publish.read_star(database, query), "star-query")
 
 
@@ -139,20 +135,10 @@ def refresh_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge.refresh_monthly_summary(summary, orders)
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A warehouse in a new scratch folder."""
+def _scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(scratch_folder(spark, "warehouse"))
 
 
-def try_load(warehouse: Warehouse, star: StarSchema) -> load.LoadReport:
-    """Load, and give a rejection as a logged error and a report instead of raising it."""
-    try:
-        return load.load_warehouse(warehouse, star)
-    except load.LoadRejected as rejection:
-        log.error("%s", rejection)
-        return rejection.report
-
-
 def _per_table(spark: SparkSession, **counts: dict[str, int]) -> DataFrame:
     schema = {"table_name": "string", **dict.fromkeys(counts, "bigint")}
     rows = ((name, *(column.get(name, 0) for column in counts.values())) for name in TABLES)
