@@ -189,3 +189,19 @@ AWKWARD_SOURCES = {
     * 2
     + extract("db_customer_updates", "2025-01-08", ("NEW", "First name")),
 }
+
+# A database that spells its columns its own way and lacks most optional ones.
+OPERATIONAL_DATABASE = (
+    "CREATE TABLE Orders (OrderID INT, CustomerID VARCHAR(5), EmployeeID INT, OrderDate TIMESTAMP)",
+    "INSERT INTO Orders VALUES (1, 'AAA', 4, '2024-03-31 02:30:00.000001')",
+    "CREATE TABLE Customers (CustomerID VARCHAR(5), Company VARCHAR(40), Region VARCHAR(9))",
+    "INSERT INTO Customers VALUES ('AAA', ' Alpha ', '')",
+    "CREATE TABLE Employees (EmployeeID INT, JobTitle VARCHAR(9))",
+    "INSERT INTO Employees VALUES (4, NULL)",
+    "CREATE TABLE Region (RegionID INT, RegionName VARCHAR(9))",
+    "INSERT INTO Region VALUES (7, 'East')",
+    "CREATE TABLE Territories (TerritoryID VARCHAR(9), RegionID INT)",
+    "INSERT INTO Territories VALUES ('01', 7)",
+    "CREATE TABLE EmployeeTerritories (EmployeeID INT, TerritoryID VARCHAR(9))",
+    "INSERT INTO EmployeeTerritories VALUES (4, '1')",
+)
