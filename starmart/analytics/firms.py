@@ -136,12 +136,19 @@ def _site_links(sited: DataFrame) -> DataFrame:
         f"{number}, IF(gap = 0 OR {allows_typo}, {place}, NULL)"
         for number, (allows_typo, place, _) in enumerate(_EVIDENCE.values())
     )
-    entries = (
+    spellings = (
         sites.selectExpr("*", f"{gaps} AS gap")
         .where("gap = 0 OR substr(name, gap, 1) NOT BETWEEN '0' AND '9'")
         .selectExpr("*", "xxhash64(left(name, gap - 1) || substr(name, gap + 1)) AS spelling")
+    )
+    # Most spellings belong to one site. Dropping those first spares most of the wider shuffle.
+    shared = spellings.groupBy("spelling").agg(F.expr("min(site) < max(site) AS shared"))
+    entries = materialize(
+        spellings.join(shared.where("shared"), "spelling", "left_semi")
         .selectExpr("*", f"stack({len(_EVIDENCE)}, {rules}) AS (rule, place)")
         .where("place IS NOT NULL")
+        .drop("name", "gap"),
+        "shared-spellings",
     )
     holds = ", ".join(condition for _, _, condition in _EVIDENCE.values())
     meeting = ["rule", "place", "spelling"]

@@ -49,6 +49,7 @@ def train_risk_model(db_orders: DataFrame) -> PipelineModel:
         weightCol="count",
         regParam=PENALTY / n_orders,
         standardization=False,
+        tol=1e-4,
     )
     return Pipeline(stages=[hasher, regression]).fit(cases)
 

@@ -33,7 +33,8 @@ def build_parser() -> ArgumentParser:
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(run, *option_groups) -> ArgumentParser:
-        command = subparsers.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__.splitlines()[0]
+        command = subparsers.add_parser(run.__name__, help=summary, description=run.__doc__)
         command.set_defaults(run=run)
         for add_options in option_groups:
             add_options(command)
@@ -46,6 +47,7 @@ def build_parser() -> ArgumentParser:
     etl.add_argument(
         "--landed-sheets", action="store_true", help="use the xl_ tables, not workbook_files"
     )
+    add_command(commands.merge, _source, _output)
     add_command(commands.audit, _warehouse)
     add_command(commands.dashboard, _stored_star, _filters, _output)
     add_command(commands.export, _stored_star, _filters, _output)

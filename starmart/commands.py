@@ -13,6 +13,7 @@ from starmart.operators.columns import small_table
 from starmart.plans.dashboard import refresh_dashboard
 from starmart.plans.etl import run_etl
 from starmart.plans.extract import extract_sources, land
+from starmart.plans.follow import follow_extracts
 from starmart.plans.transform import describe_staged, spot_checks, stage_star_schema
 from starmart.quality.checks import check_model, enforce
 from starmart.quality.profile import table_inventory
@@ -23,7 +24,7 @@ from starmart.sources.database import Database
 from starmart.sources.landed import LandedTables, Tables
 from starmart.sources.operational import read_operational_tables
 from starmart.sources.schemas import WORKBOOK_FILES
-from starmart.sources.workbooks import read_drop_folders
+from starmart.sources.workbooks import read_drop_folders, stream_drop_folders
 from starmart.storage.location import Location
 from starmart.storage.scratch import scratch_folder
 from starmart.storage.versions import VersionedFolder
@@ -81,6 +82,11 @@ def etl(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def merge(spark: SparkSession, options: Namespace) -> None:
+    """Keep copies of the orders, the customers and the monthly counts that follow later changes."""
+    follow_extracts(StarSchema.from_folder(spark, options.source), Location(spark, options.output))
+
+
 def audit(spark: SparkSession, options: Namespace) -> None:
     """List the stored tables and audit all their constraints."""
     tables = _warehouse(spark, options).snapshot()
@@ -113,11 +119,19 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Run or resume a streaming job. For order-load, the output is a loaded warehouse."""
+    """Run or resume a streaming job.
+
+    The output of order-load is a loaded warehouse. The source of workbook-intake may also be a
+    folder of drop folders.
+    """
     sources = LandedTables(spark, options.source)
     table, set_up = STREAMS[options.job]
     job = set_up(Location(spark, options.output), StarSchema(spark, sources))
-    job.start(sources.stream(table, options.files_per_batch), options.interval).awaitTermination()
+    if table == "workbook_files" and table not in sources:
+        rows = stream_drop_folders(spark, options.source, options.files_per_batch)
+    else:
+        rows = sources.stream(table, options.files_per_batch)
+    job.start(rows, options.interval).awaitTermination()
 
 
 def query(spark: SparkSession, options: Namespace) -> None:
@@ -127,7 +141,7 @@ def query(spark: SparkSession, options: Namespace) -> None:
 
 def _database(spark: SparkSession, options: Namespace) -> Database:
     settings = json.loads(Path(options.jdbc_options).read_text()) if options.jdbc_options else {}
-    return Database(spark, options.jdbc_url, settings, options.connections)
+    return Database(spark, options.jdbc_url, settings, options.connections, options.connections)
 
 
 def _db_tables(spark: SparkSession, options: Namespace) -> Tables:

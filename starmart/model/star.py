@@ -33,7 +33,7 @@ from starmart.model.territories import (
     with_home_territory,
     with_region,
 )
-from starmart.operators.numbering import number_rows
+from starmart.operators.numbering import number_by_id, number_rows
 from starmart.session import run_for_each
 from starmart.sources.landed import LandedTables, Tables
 from starmart.storage.scratch import materialize
@@ -175,7 +175,7 @@ class StarSchema:
 
     @cached_property
     def _numbered_orders(self) -> DataFrame:
-        return number_rows(self.dim_order, FACT_ORDERS.surrogate_key, FACT_ORDERS.natural_key)
+        return number_by_id(self.orders, FACT_ORDERS.surrogate_key, "order_id", self.union_orders)
 
     @cached_property
     def _numbered_territories(self) -> DataFrame:

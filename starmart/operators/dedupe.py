@@ -25,11 +25,13 @@ def new_rows_only(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     return drop_null_keys(incoming, *keys).join(stored.select(*keys), list(keys), "left_anti")
 
 
-def count_keys(rows: DataFrame, key: str) -> DataFrame:
-    """One row with `n_rows` and `n_keys`, the exact number of distinct non-null keys."""
+def count_keys(rows: DataFrame, key: str, *by: str) -> DataFrame:
+    """Per group, `n_rows` and `n_keys`, the exact number of distinct non-null keys."""
     if dict(rows.dtypes)[key] not in ("int", "bigint"):
-        return rows.selectExpr("count(*) AS n_rows", f"count(DISTINCT {key}) AS n_keys")
-    blocks = rows.groupBy(block_of(key)).agg(F.expr("count(*) AS n"), block_mask(key).alias("mask"))
-    return blocks.selectExpr(
-        "coalesce(sum(n), 0) AS n_rows", "coalesce(sum(bit_count(mask)), 0) AS n_keys"
+        counts = ("count(*) AS n_rows", f"count(DISTINCT {key}) AS n_keys")
+        return rows.groupBy(*by).agg(*map(F.expr, counts))
+    blocks = rows.groupBy(*by, block_of(key)).agg(
+        F.expr("count(*) AS n_rows"), F.bit_count(block_mask(key)).alias("n_keys")
     )
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("n_rows", "n_keys"))
+    return blocks.groupBy(*by).agg(*map(F.expr, sums))

@@ -1,6 +1,5 @@
 """Gapless numbering of tables that are too large to sort in one task."""
 
-import json
 import math
 from collections.abc import Sequence
 from itertools import accumulate
@@ -9,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from starmart.operators.columns import drop_null_keys
+from starmart.operators.dedupe import count_keys
 from starmart.session import task_count
 
 MIN_RANGE_ROWS = 25_000
@@ -40,15 +41,19 @@ def number_rows(
     """
     keys = rows if measure_on is None else measure_on
     bounds = _range_bounds(keys, order_by, min_range_rows)
-    shifts = list(accumulate(_sizes_below(keys, order_by, bounds), initial=start - 1))
-    shift = F.get(F.from_json(F.lit(json.dumps(shifts)), "array<bigint>"), "_range")
-    within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
-    return (
-        _with_range(rows, order_by, bounds)
-        .repartitionById(len(bounds) + 1, "_range")
-        .withColumn(name, shift + within_range)
-        .drop("_range")
-    )
+    sizes = _with_range(keys, order_by, bounds).groupBy("_range").count() if bounds else None
+    return _numbered(rows, name, order_by, bounds, sizes, start)
+
+
+def number_by_id(rows: DataFrame, name: str, id_column: str, raw_rows: DataFrame) -> DataFrame:
+    """`number_rows` for rows that were reduced from `raw_rows` to one per non-null integer id.
+
+    The ranges are measured on the raw rows, which spares two runs of the reduction's shuffle.
+    """
+    order_by, ids = [id_column], drop_null_keys(raw_rows, id_column)
+    bounds = _range_bounds(ids, order_by, MIN_RANGE_ROWS)
+    sizes = count_keys(_with_range(ids, order_by, bounds), id_column, "_range") if bounds else None
+    return _numbered(rows, name, order_by, bounds, sizes, start=1)
 
 
 def number_copies(rows: DataFrame, name: str, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
@@ -92,12 +97,25 @@ def _range_bounds(rows: DataFrame, order_by: Sequence[str], min_range_rows: int)
     return [sample[index * len(sample) // n_ranges].sort_key for index in range(1, n_ranges)]
 
 
-def _sizes_below(rows: DataFrame, order_by: Sequence[str], bounds: list[str]) -> list[int]:
-    """The number of rows in the range that ends at each bound."""
-    if not bounds:
-        return []
-    sizes = dict(_with_range(rows, order_by, bounds).groupBy("_range").count().collect())
-    return [sizes.get(index, 0) for index in range(len(bounds))]
+def _numbered(
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    bounds: list[str],
+    sizes: DataFrame | None,
+    start: int,
+) -> DataFrame:
+    """Number the rows of each range. The last column of `sizes` counts them per `_range`."""
+    size_of = {} if sizes is None else {row["_range"]: row[-1] for row in sizes.collect()}
+    shifts = accumulate((size_of.get(index, 0) for index in range(len(bounds))), initial=start - 1)
+    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
+    within_range = F.row_number().over(Window.partitionBy("_range").orderBy(*order_by))
+    return (
+        _with_range(rows, order_by, bounds)
+        .repartitionById(len(bounds) + 1, "_range")
+        .withColumn(name, shift + within_range)
+        .drop("_range")
+    )
 
 
 def _with_range(rows: DataFrame, order_by: Sequence[str], bounds: list[str]) -> DataFrame:

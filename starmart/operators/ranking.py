@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from starmart.functions import ColumnOrName
 
 
+def in_order(report: DataFrame, *order_by: ColumnOrName) -> DataFrame:
+    """Sort a short report, such as one row per month or country, and keep it in one file."""
+    return report.repartition(1).sortWithinPartitions(*order_by)
+
+
 def ranked(report: DataFrame, *order_by: ColumnOrName) -> DataFrame:
-    """Sort a short report, such as one row per month or country, and add its `position`."""
+    """Sort a short report and add each row's `position`."""
     position = F.row_number().over(Window.orderBy(*order_by))
-    return report.withColumn("position", position).sortWithinPartitions("position")
+    return report.withColumn("position", position).sortWithinPartitions(*order_by)
 
 
 def top(rows: DataFrame, limit: int, *order_by: ColumnOrName) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import safe_percent
 from starmart.operators.columns import drop_null_keys, small_table, union_all
+from starmart.operators.ranking import in_order
 from starmart.reports.counts import COUNTS, tally
 from starmart.reports.selection import FILTER_FIELDS, Selection
 
@@ -19,7 +20,7 @@ def delivery_kpis(rows: DataFrame) -> DataFrame:
 
 def yearly_stats(rows: DataFrame) -> DataFrame:
     """The headline figures for each year in which an order was placed."""
-    return _with_shares(tally(drop_null_keys(rows, "year"), "year")).orderBy("year")
+    return in_order(_with_shares(tally(drop_null_keys(rows, "year"), "year")), "year")
 
 
 def compare_selections(rows: DataFrame, selections: Mapping[str, Selection]) -> DataFrame:

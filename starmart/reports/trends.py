@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import SHORT_MONTH_NAMES, WEEKDAY_NAMES, is_weekend, month_start
-from starmart.operators.columns import drop_null_keys, small_table
-from starmart.operators.ranking import ranked, top
+from starmart.operators.columns import drop_null_keys, small_table, union_all
+from starmart.operators.ranking import in_order, ranked, top
 from starmart.reports.counts import tally
 
 HEATMAP_MONTHS = {name.lower(): name for name in SHORT_MONTH_NAMES}
@@ -14,8 +14,7 @@ SPOT_CHECK_MONTHS = 6
 
 def monthly_delivery_split(rows: DataFrame) -> DataFrame:
     """Delivered and undelivered orders for each month that has orders, oldest first."""
-    months = ranked(_per_month(rows), "month_start")
-    return months.selectExpr("month_start", "delivered", "not_delivered")
+    return in_order(_per_month(rows).drop("total_orders"), "month_start")
 
 
 def monthly_delivered(rows: DataFrame) -> DataFrame:
@@ -52,17 +51,23 @@ def weekend_split(rows: DataFrame) -> DataFrame:
 
 def weekday_month_heatmap(rows: DataFrame) -> DataFrame:
     """Delivered orders by weekday and month over all years: always seven rows of twelve cells."""
-    dated = drop_null_keys(rows, "date_value")
     cells = tally(
-        dated,
+        drop_null_keys(rows, "date_value"),
         F.expr("weekday(date_value) AS weekday_num"),
-        F.expr("lower(monthname(date_value)) AS month_column"),
+        F.expr("month(date_value) AS month_num"),
     )
-    grid = cells.groupBy("weekday_num").pivot("month_column", list(HEATMAP_MONTHS)).sum("delivered")
     weekday_schema = {"weekday_num": "int", "weekday_name": "string"}
     weekdays = small_table(rows.sparkSession, weekday_schema, enumerate(WEEKDAY_NAMES))
-    filled = weekdays.join(grid, "weekday_num", "left").fillna(0)
-    return ranked(filled, "weekday_num").drop("position")
+    month_sums = (
+        F.expr(f"sum(IF(month_num = {number}, delivered, 0)) AS `{column}`")
+        for number, column in enumerate(HEATMAP_MONTHS, 1)
+    )
+    grid = (
+        union_all([weekdays, cells])
+        .groupBy("weekday_num")
+        .agg(F.expr("max(weekday_name) AS weekday_name"), *month_sums)
+    )
+    return in_order(grid, "weekday_num")
 
 
 def _per_month(rows: DataFrame) -> DataFrame:

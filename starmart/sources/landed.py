@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from starmart.operators.columns import ddl
 from starmart.sources.schemas import SCHEMAS
@@ -45,8 +46,16 @@ class LandedTables(Mapping[str, DataFrame]):
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream, to which each new file adds its rows."""
-        reader = self.folder.spark.readStream.schema(ddl(SCHEMAS[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.folder.spark, ddl(SCHEMAS[name]), files_per_batch)
         # Spark streams only folders and patterns. As a pattern, the name may be a single file too.
         return reader.parquet(table_in(self.folder, f"{{{name}}}").path)
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files that takes every one of them.
+
+    Spark's default would silently skip a file whose time stamp is a week behind the newest, as
+    that of a file copied in late often is.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -6,19 +6,21 @@ needs several of them should store that result first.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starmart.functions.cells import date_from_serial, parse_date, parse_id
 from starmart.operators.columns import conform_to_target, ddl
 from starmart.session import task_count
 from starmart.sources import xlsx
+from starmart.sources.landed import file_stream
 from starmart.sources.schemas import SHEET_TABLES
 
 log = logging.getLogger(__name__)
@@ -69,30 +71,41 @@ DECODED = {
     "error": "string",
 }
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BASE_NAME = "substring_index(file_name, '/', -1)"
 _FOLDER = f"left(file_name, length(file_name) - length({_BASE_NAME})) AS folder"
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
     """All files below `root`, in the shape of the table `workbook_files`."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.selectExpr(
-        "path AS file_name",
-        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
-        "content AS file_bytes",
-    )
+    return _as_workbook_files(spark.read, root)
+
+
+def stream_drop_folders(
+    spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The files below `root` as a stream, to which each is added when it is dropped."""
+    return _as_workbook_files(file_stream(spark, _BINARY_FILE, files_per_batch), root)
 
 
-def decode_workbooks(files: DataFrame, tables: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
-    """The cells of the workbooks of `tables`, as `DECODED` rows.
+def decode_workbooks(
+    files: DataFrame,
+    tables: Sequence[str] = tuple(LAYOUTS),
+    more_headers: Mapping[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """The cells of the workbooks of `tables`, as `DECODED` rows. Other files are ignored.
 
-    Other files are ignored. Unpacking costs far more than moving the compressed bytes, so the
-    files are first spread over all tasks.
+    `more_headers` names further headers for a column, to be tried after those in `LAYOUTS`.
+    Unpacking costs far more than moving the compressed bytes, so the files are first spread over
+    all tasks.
     """
-    schema = StructType.fromDDL(ddl(DECODED))
+    schema, more = StructType.fromDDL(ddl(DECODED)), more_headers or {}
     layouts = {
-        table: xlsx.Layout([headers for _, *headers in layout.values()], table != "orders")
-        for table, layout in LAYOUTS.items()
+        table: xlsx.Layout(
+            [[*headers, *more.get(column, ())] for column, (_, *headers) in LAYOUTS[table].items()],
+            falls_back=table != "orders",
+        )
+        for table in tables
     }
     decode = partial(xlsx.decode_batches, layouts=layouts, schema=to_arrow_schema(schema))
     table_name = f"substring_index({_BASE_NAME}, '.', 1) AS table_name"
@@ -163,6 +176,15 @@ def skipped_workbooks(status: DataFrame) -> DataFrame:
     )
 
 
+def _as_workbook_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    files = reader.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    return files.selectExpr(
+        "path AS file_name",
+        "CAST(modificationTime AS timestamp_ntz) AS modified_at",
+        "content AS file_bytes",
+    )
+
+
 def _typed(cell: str, data_type: str) -> Column:
     text = F.expr(f"{cell}.text")
     if data_type == "string":

@@ -32,7 +32,7 @@ class StreamedTable:
         """The table, or its state `before` a batch. `keys` narrows it before any shuffle."""
         rows = self._history(before)
         if keys is not None:
-            rows = rows.join(keys.select(self.key), self.key, "left_semi")
+            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
         return self._newest(rows).selectExpr(*self.schema)
 
     def write(self, batch_id: int, changed: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starmart.model.customers import shape_db_customers
 from starmart.model.tables import DIM_CUSTOMER, DIM_ORDER
 from starmart.model.updates import current_orders, latest_versions
-from starmart.operators.columns import Schema, conform_to_target, union_all
+from starmart.operators.columns import Schema, conform_to_target, small_table, union_all
 from starmart.operators.dedupe import new_rows_only
 from starmart.operators.merge import INSERTED, upsert
 from starmart.operators.numbering import number_rows
@@ -28,8 +28,13 @@ class MergedTable:
         self.schema = schema
         self._folder = VersionedFolder(root)
 
+    def exists(self) -> bool:
+        return bool(self._folder.versions())
+
     def read(self) -> DataFrame:
-        """The table as it stands."""
+        """The table as it stands, which is empty until it is first stored."""
+        if not self.exists():
+            return small_table(self._folder.root.spark, self.schema)
         return self._folder.current().read(self.schema)
 
     def store(self, rows: DataFrame, **notes: str) -> DataFrame:

@@ -8,14 +8,16 @@ from starmart.sources.landed import LandedTables
 from starmart.storage.location import Location
 from tests.support.sources import AWKWARD_SOURCES, SMALL_SOURCES, write_sources
 
+# The tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # The tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

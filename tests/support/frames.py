@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from starmart.operators.columns import ddl
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
@@ -31,7 +33,7 @@ def arrow_table(schema, rows):
 
 
 def frame(spark, schema, rows):
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def rows_of(table, *columns):

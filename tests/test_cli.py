@@ -2,6 +2,7 @@
 
 import csv
 import logging
+import os
 import shutil
 
 import pytest
@@ -14,6 +15,8 @@ from starmart.sources.embedded import embedded_database
 from starmart.storage.location import Location
 from starmart.storage.versions import VersionedFolder
 from starmart.streaming.country_stats import CountryStatsStream
+from starmart.streaming.workbook_intake import WorkbookIntakeStream
+from starmart.warehouse.merge import MONTHLY_SUMMARY, MergedTable
 from starmart.warehouse.store import Warehouse
 from tests.support.frames import assert_equals_sql, rows_of
 from tests.support.sources import OPERATIONAL_DATABASE
@@ -124,3 +127,22 @@ def test_a_stream_resumes_in_its_folder(spark, small_dir, folder):
         assert run("stream", "country-stats", source=small_dir, output=folder) == 0
     job = CountryStatsStream(folder, StarSchema.from_folder(spark, small_dir).customers)
     assert dict(rows_of(job.result(), "country_region", "total_orders")) == {"France": 1, "USA": 1}
+
+
+def test_workbooks_are_streamed_from_drop_folders_however_old_they_are(spark, folder, tmp_path):
+    for name, order_id, modified_at in (("new", 1, None), ("copied late", 2, (0, 0))):
+        file = tmp_path / "drop" / name / "orders.xlsx"
+        file.parent.mkdir(parents=True)
+        file.write_bytes(workbook([("Order ID",), (order_id,)]))
+        os.utime(file, modified_at)
+        assert run("stream", "workbook-intake", source=folder / "drop", output=folder / "job") == 0
+    result = WorkbookIntakeStream(folder / "job").result()
+    assert dict(rows_of(result, "order_id", "n_rows")) == {1: 1, 2: 1}
+
+
+def test_merged_copies_follow_an_order_that_ships_later(small_dir, folder, caplog):
+    for changed_months in (3, 0):
+        assert run("merge", source=small_dir, output=folder) == 0
+        assert caplog.messages[-1] == f"{changed_months} months of the summary changed"
+    months = MergedTable(folder / "monthly_summary", MONTHLY_SUMMARY).read()
+    assert rows_of(months, "delivered", "not_delivered") == [(2, 0), (2, 1), (0, 1)]

@@ -13,7 +13,7 @@ from starmart.operators.dedupe import count_keys, keep_first, new_rows_only
 from starmart.operators.hierarchy import subtree_sums
 from starmart.operators.lookup import lookup
 from starmart.operators.merge import upsert
-from starmart.operators.numbering import number_copies, number_rows
+from starmart.operators.numbering import number_by_id, number_copies, number_rows
 from tests.support.frames import bag_of, frame, physical_plan, rows_of
 
 
@@ -77,6 +77,13 @@ def test_ranges_stay_even_when_keys_cluster(spark):
     assert max(rows_per_task(numbered)) < 240_000 / 8 * 1.5
 
 
+def test_ids_can_be_numbered_from_their_raw_rows(spark):
+    raw = spark.range(90_000).selectExpr("IF(id % 3 = 0, 5, nullif(id % 60000 - 30000, 9)) AS id")
+    numbered = number_by_id(keep_first(raw, "id", "id"), "n", "id", raw)
+    ids = sorted({row.id for row in raw.collect()} - {None})
+    assert rows_of(numbered) == [(value, n) for n, value in enumerate(ids, 1)]
+
+
 def test_an_empty_table_can_be_numbered(spark):
     assert rows_of(number_rows(spark.range(0), "n", ["id"])) == []
 

@@ -1,40 +1,56 @@
 """Every query that plain SQL can state gives the same columns, types and rows as that SQL."""
 
+from itertools import groupby
+
 import pytest
 
 from starmart.catalog import QUERIES
 from starmart.plain_sql import PlainSql
+from starmart.session import run_for_each
 from tests.support.frames import assert_equals_sql
 from tests.support.sources import SMALL_SOURCES, extract, write_sources
 
 SQL = PlainSql()
 STATED = [name for name in QUERIES if name in SQL]
+GROUPS = {
+    module: list(names) for module, names in groupby(STATED, lambda name: QUERIES[name].__module__)
+}
+
+
+def assert_queries_equal_sql(spark, names, source_dir):
+    """The queries run side by side, as one of this size leaves most cores idle."""
+
+    def compare(name):
+        try:
+            assert_equals_sql(QUERIES[name](spark, source_dir), SQL.statement(name), source_dir)
+        except Exception as error:
+            error.add_note(f"in the query {name}")
+            raise
+
+    run_for_each(spark, compare, names)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_generated_sources(spark, data_dir, name):
-    source_dir = str(data_dir / "sf0.001")
-    assert_equals_sql(QUERIES[name](spark, source_dir), SQL.statement(name), source_dir)
+@pytest.mark.parametrize("names", GROUPS.values(), ids=GROUPS)
+def test_on_generated_sources(spark, data_dir, names):
+    assert_queries_equal_sql(spark, names, str(data_dir / "sf0.001"))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_sources_in_another_time_zone(spark, settings, awkward_dir, name):
+@pytest.mark.parametrize("names", GROUPS.values(), ids=GROUPS)
+def test_on_awkward_sources_in_another_time_zone(spark, settings, awkward_dir, names):
     settings("spark.sql.session.timeZone", "Europe/Berlin")
-    assert_equals_sql(QUERIES[name](spark, awkward_dir), SQL.statement(name), awkward_dir)
+    assert_queries_equal_sql(spark, names, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["order_view", "fact_orders_staged", "star_join"])
-def test_with_salted_joins_and_several_key_ranges(spark, no_broadcast, data_dir, name):
-    source_dir = str(data_dir / "sf0.01")
-    assert_equals_sql(QUERIES[name](spark, source_dir), SQL.statement(name), source_dir)
+def test_with_salted_joins_and_several_key_ranges(spark, no_broadcast, data_dir):
+    names = ["order_view", "order_details", "fact_orders_staged", "star_join"]
+    assert_queries_equal_sql(spark, names, str(data_dir / "sf0.01"))
 
 
-@pytest.mark.parametrize("name", ["load_warehouse", "incremental_load", "load_rejected_batch"])
-def test_when_the_first_load_is_rejected_and_an_extract_repairs_it(spark, tmp_path, name):
+def test_when_the_first_load_is_rejected_and_an_extract_repairs_it(spark, tmp_path):
     sources = {
         **SMALL_SOURCES,
         "db_customers": [*SMALL_SOURCES["db_customers"], ("ABC", "x" * 256)],
         "db_customer_updates": extract("db_customer_updates", "2024-03-10", ("ABC", "Short")),
     }
-    source_dir = write_sources(tmp_path, sources)
-    assert_equals_sql(QUERIES[name](spark, source_dir), SQL.statement(name), source_dir)
+    names = ["load_warehouse", "incremental_load", "load_rejected_batch"]
+    assert_queries_equal_sql(spark, names, write_sources(tmp_path, sources))

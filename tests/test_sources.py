@@ -61,12 +61,25 @@ def test_a_divided_read_loses_and_doubles_no_row(spark, database, split_by, conn
         f"""INSERT INTO things VALUES (NULL, 'K'), ({-(2**63)}, NULL), ({2**63 - 1}, ''),
             (0, 'k'), (0, '7'), (-1, 'Z '), (5, 'É'), (5, 'É')"""
     )
-    divided = Database(spark, database.url, connections=connections).table("things", split_by)
+    divided = Database(spark, database.url, readers=connections).table("things", split_by)
     assert bag_of(divided) == bag_of(database.table("things"))
     assert divided.count() == 8
     assert (len(bag_of(divided.selectExpr("spark_partition_id()"))) > 1) == (connections > 1)
 
 
+def test_times_are_not_shifted_by_the_zone_of_the_jvm(spark):
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+    try:
+        with embedded_database(spark) as database:
+            database.append(frame(spark, {"T": "timestamp_ntz"}, [("2024-01-01",)]), "times")
+            database.execute("INSERT INTO times VALUES ('2024-01-01 00:00:00')")
+            assert rows_of(database.table("times")) == [(datetime(2024, 1, 1),)] * 2
+    finally:
+        zones.setDefault(original)
+
+
 def test_operational_tables_are_read_under_their_declared_names(database):
     for statement in OPERATIONAL_DATABASE:
         database.execute(statement)

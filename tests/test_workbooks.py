@@ -19,8 +19,8 @@ def as_files(spark, contents):
     return frame(spark, WORKBOOK_FILES, [(name, None, data) for name, data in contents.items()])
 
 
-def read_rows(spark, table, content):
-    decoded = workbooks.decode_workbooks(as_files(spark, {f"{table}.xlsx": content}))
+def read_rows(spark, table, content, **options):
+    decoded = workbooks.decode_workbooks(as_files(spark, {f"{table}.xlsx": content}), **options)
     return rows_of(workbooks.workbook_rows(decoded, table).drop("file_name").orderBy("row_no"))
 
 
@@ -50,6 +50,13 @@ def test_only_customers_and_employees_fall_back_on_a_second_header(spark):
     assert [row[1] for row in read_rows(spark, "employees", employees)] == [1, 2, 3, None, 6]
 
 
+def test_the_caller_can_name_more_headers(spark):
+    content = workbook([("Job Title",), ("Clerk",)])
+    assert "Clerk" not in read_rows(spark, "employees", content)[0]
+    more = {"job_title": ["Job Title"]}
+    assert read_rows(spark, "employees", content, more_headers=more)[0][4] == "Clerk"
+
+
 def test_text_arrives_unchanged_in_every_encoding(spark):
     rich = "<r><t>Ri</t></r><r><rPr><b/></rPr><t>ch</t></r><rPh><t>hint</t></rPh>"
     cells = {
