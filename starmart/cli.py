@@ -9,6 +9,7 @@ from starmart import commands
 from starmart.catalog import QUERIES
 from starmart.quality.checks import ChecksFailed
 from starmart.session import build_session
+from starmart.storage.scratch import scratch_cleanup
 from starmart.warehouse.load import LoadRejected
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options)
+        with scratch_cleanup():
+            options.run(build_session(options.master), options)
     except (ChecksFailed, LoadRejected) as failure:
         log.error("%s", failure)
         return 1

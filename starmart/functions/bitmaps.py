@@ -16,3 +16,8 @@ def block_of(number: str) -> Column:
 def block_mask(number: str, where: str = "true") -> Column:
     """Aggregate over one block: a bit for each integer that occurs in a row meeting `where`."""
     return F.expr(f"bit_or(IF({where}, shiftleft(1L, CAST({number} & 63 AS int)), 0))")
+
+
+def is_in_mask(number: str, mask: str) -> Column:
+    """Whether the mask of the integer's block holds it."""
+    return F.expr(f"bit_get({mask}, CAST({number} & 63 AS int)) = 1")

@@ -5,24 +5,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.cells import parse_date
 from starmart.functions.dates import date_key, date_parts
 from starmart.model.orders import DATE_COLUMNS
 from starmart.model.tables import DIM_DATE
+from starmart.operators.columns import add_missing_columns
+from starmart.sources.schemas import DB_ORDERS, XL_ORDERS
 
 DAYS_PER_TASK = 100_000
 
 
-def date_bounds(orders: DataFrame) -> DataFrame:
-    """One row with the earliest and latest day on which an order was placed, shipped or due."""
-    days = ", ".join(DATE_COLUMNS)
-    return orders.selectExpr(
-        f"min(least({days})) AS first_day", f"max(greatest({days})) AS last_day"
+def date_bounds(db_orders: DataFrame, xl_orders: DataFrame) -> DataFrame:
+    """One row with the earliest and latest day on which any source row was placed, shipped or due.
+
+    The sheets repeat their date texts endlessly, so only the distinct ones are parsed.
+    """
+    columns = ", ".join(DATE_COLUMNS)
+    db_span = add_missing_columns(db_orders, DB_ORDERS).selectExpr(
+        f"date(min(least({columns}))) AS first_day", f"date(max(greatest({columns}))) AS last_day"
+    )
+    sheets = add_missing_columns(xl_orders, XL_ORDERS)
+    cells = sheets.selectExpr(f"explode(array({columns})) AS day")
+    sheet_days = cells.distinct().withColumn("day", parse_date("day"))
+    return db_span.union(sheet_days.selectExpr("day", "day")).selectExpr(
+        "min(first_day) AS first_day", "max(last_day) AS last_day"
     )
 
 
-def date_span(orders: DataFrame) -> tuple[date, date]:
+def date_span(bounds: DataFrame) -> tuple[date, date]:
     """The two days of `date_bounds`. Orders without any valid date are an error."""
-    ((first_day, last_day),) = date_bounds(orders).collect()
+    ((first_day, last_day),) = bounds.collect()
     if first_day is None:
         raise ValueError("the orders hold no valid date from which to build a calendar")
     return first_day, last_day

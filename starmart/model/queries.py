@@ -23,7 +23,7 @@ def union_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def date_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
     """The earliest and the latest day that any order row mentions."""
-    return calendar.date_bounds(union_orders(spark, source_dir))
+    return StarSchema.from_folder(spark, source_dir).date_bounds
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_date_override(spark: SparkSession, source_dir: str) -> DataFrame:
     """The planning calendars, in which one or both bounds are set by hand."""
-    earliest, latest = calendar.date_span(union_orders(spark, source_dir))
+    earliest, latest = calendar.date_span(date_bounds(spark, source_dir))
     return union_all(
         calendar.build_calendar(spark, first_day or earliest, last_day or latest).selectExpr(
             f"'{variant}' AS variant", "*"

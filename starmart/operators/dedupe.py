@@ -1,4 +1,4 @@
-"""Choosing one row per key."""
+"""Choosing rows by their key: the first of each, or those that are new."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
-from starmart.functions.bitmaps import block_mask, block_of
-from starmart.operators.columns import drop_null_keys
+from starmart.functions.bitmaps import block_mask, block_of, is_in_mask
+from starmart.operators.columns import drop_null_keys, union_all
 
 
 def keep_first(rows: DataFrame, key: str, *order_by: ColumnOrName) -> DataFrame:
@@ -25,6 +25,27 @@ def new_rows_only(incoming: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     return drop_null_keys(incoming, *keys).join(stored.select(*keys), list(keys), "left_anti")
 
 
+def new_id_masks(incoming: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """The integer ids that `incoming` has and `stored` lacks, as a `_mask` per `_block`.
+
+    With `rows_in_masks` this does the work of `new_rows_only` for two huge tables that mostly
+    agree. They meet only as masks, and their difference is usually small enough to broadcast.
+    """
+    ids = union_all(
+        rows.selectExpr(id_column, f"{is_stored} AS is_stored")
+        for rows, is_stored in ((incoming, False), (stored, True))
+    )
+    new = block_mask(id_column).bitwiseXOR(block_mask(id_column, "is_stored"))
+    masks = ids.groupBy(block_of(id_column).alias("_block")).agg(new.alias("_mask"))
+    return masks.where("_mask != 0")
+
+
+def rows_in_masks(rows: DataFrame, masks: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id is among those of `new_id_masks`."""
+    wanted = (block_of(id_column) == masks["_block"]) & is_in_mask(id_column, "_mask")
+    return rows.join(masks, wanted, "left_semi")
+
+
 def count_keys(rows: DataFrame, key: str, *by: str) -> DataFrame:
     """Per group, `n_rows` and `n_keys`, the exact number of distinct non-null keys."""
     if dict(rows.dtypes)[key] not in ("int", "bigint"):

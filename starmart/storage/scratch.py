@@ -9,10 +9,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage.location import Location
 
+# For each open `scratch_cleanup` block, the folders that were handed out during it.
+_open_blocks: list[list[Location]] = []
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder below the one that the session names in `spark.checkpoint.dir`."""
-    return Location(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    folder = Location(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_cleanup() -> Iterator[None]:
+    """Delete, when the block ends, the scratch folders that this process made during it.
+
+    Results often read from scratch tables, so use or store them inside the block.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            folder.discard()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

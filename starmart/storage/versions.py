@@ -40,7 +40,11 @@ class VersionedFolder:
         if number is None:
             number = max(self.versions(), default=0) + 1
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        yield self.root / name
+        try:
+            yield self.root / name
+        except Exception:
+            (self.root / name).discard()
+            raise
         (self._markers / name).create_marker()
         self._written[number] = name
 

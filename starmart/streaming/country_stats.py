@@ -1,13 +1,16 @@
 """The delivery rate per customer country, kept current while orders stream in."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from starmart.model.orders import shape_db_orders
-from starmart.model.view import customer_labels, with_clean_country
+from starmart.model.view import with_clean_country
 from starmart.operators.columns import union_all
 from starmart.reports.counts import COUNTS, tally_with_labels
 from starmart.reports.rankings import country_rates
 from starmart.storage.location import Location
+from starmart.storage.scratch import materialize
 from starmart.streaming.job import StreamingJob
 from starmart.streaming.state import StreamedTable
 
@@ -19,7 +22,7 @@ class CountryStatsStream(StreamingJob):
 
     def __init__(self, folder: Location, customers: DataFrame):
         super().__init__(folder)
-        self._countries = with_clean_country(customer_labels(customers))
+        self._customers = customers
         self._stats = StreamedTable(folder / "country_stats", _STATS, "country_region")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -29,3 +32,9 @@ class CountryStatsStream(StreamingJob):
 
     def result(self) -> DataFrame:
         return self._stats.read()
+
+    @cached_property
+    def _countries(self) -> DataFrame:
+        """Worked out once, and not again for every batch."""
+        countries = with_clean_country(self._customers.select("customer_code", "country_region"))
+        return materialize(countries, "customer-countries")

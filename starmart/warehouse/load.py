@@ -27,7 +27,7 @@ from starmart.model.tables import (
     Table,
 )
 from starmart.model.territories import REGION_ORDER, TERRITORY_ORDER, build_bridge, with_region
-from starmart.operators.dedupe import keep_first, new_rows_only
+from starmart.operators.dedupe import keep_first, new_id_masks, new_rows_only, rows_in_masks
 from starmart.session import run_for_each, run_together
 from starmart.storage.scratch import materialized
 from starmart.warehouse.audit import CONSTRAINTS, broken_rows, find_violations
@@ -144,7 +144,7 @@ def _stage_dimensions(batch: Batch, star: StarSchema) -> None:
 
     run_together(
         star.spark,
-        lambda: batch.offer(DIM_ORDER, star.orders),
+        lambda: _stage_orders(batch, star),
         lambda: batch.offer(DIM_CUSTOMER, star.customers, CUSTOMER_ORDER),
         lambda: batch.offer(DIM_EMPLOYEE, star.employees, EMPLOYEE_ORDER),
         lambda: batch.offer(DIM_DATE, star.dim_date),
@@ -152,6 +152,17 @@ def _stage_dimensions(batch: Batch, star: StarSchema) -> None:
     )
 
 
+def _stage_orders(batch: Batch, star: StarSchema) -> None:
+    """A later load offers mostly stored orders, which are ruled out without being shuffled."""
+    if batch.warehouse.is_empty(DIM_ORDER.name):
+        batch.offer(DIM_ORDER, star.orders)
+        return
+    masks = new_id_masks(star.union_orders, batch.stored[DIM_ORDER.name], "order_id")
+    with materialized(masks, "new-order-ids") as new_ids:
+        if not new_ids.isEmpty():
+            batch.stage(DIM_ORDER, rows_in_masks(star.orders, new_ids, "order_id"))
+
+
 def _stage_bridge(batch: Batch, assignments: DataFrame) -> None:
     employees, territories = batch.grown(DIM_EMPLOYEE.name), batch.grown(DIM_TERRITORY.name)
     batch.offer(BRIDGE, build_bridge(assignments, employees, territories))

@@ -8,18 +8,25 @@ from starmart.sources.landed import LandedTables
 from starmart.storage.location import Location
 from tests.support.sources import AWKWARD_SOURCES, SMALL_SOURCES, write_sources
 
-# The tests run many tiny jobs, for which the optimizing compiler costs more than it gains.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+# The tests run thousands of tiny jobs. These settings cut the fixed cost of each.
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "20",
+    "spark.buffer.pageSize": "1m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.broadcast.compress": "false",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+        " -XX:+UseParallelGC -Xms2g"
+    ),
+}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

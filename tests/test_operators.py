@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import conform_to_target, harmonize_columns, select_available
 from starmart.operators.components import connected_components
-from starmart.operators.dedupe import count_keys, keep_first, new_rows_only
+from starmart.operators.dedupe import (
+    count_keys,
+    keep_first,
+    new_id_masks,
+    new_rows_only,
+    rows_in_masks,
+)
 from starmart.operators.hierarchy import subtree_sums
 from starmart.operators.lookup import lookup
 from starmart.operators.merge import upsert
@@ -50,6 +56,14 @@ def test_new_rows_need_a_whole_key_that_is_not_stored(spark):
     assert rows_of(new_rows_only(incoming, frame(spark, schema, [(1, 1)] * 2), "ab")) == [(1, 2)]
 
 
+def test_masks_find_the_same_new_rows_as_an_anti_join(spark):
+    schema = {"id": "bigint"}
+    incoming = frame(spark, schema, zip([*range(-200, 200), 63, 64, 2**63 - 1, -(2**63), None]))
+    stored = frame(spark, schema, zip([*range(-300, 300, 3), *range(64), None]))
+    found = rows_in_masks(incoming, new_id_masks(incoming, stored, "id"), "id")
+    assert bag_of(found) == bag_of(new_rows_only(incoming, stored, ["id"]))
+
+
 def test_distinct_integers_are_counted_exactly(spark):
     keys = [*range(-130, 130), *range(0, 300, 7), 2**63 - 1, -(2**63), None, None]
     counted = count_keys(frame(spark, {"key": "bigint"}, [(key,) for key in keys]), "key")

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from starmart.storage.location import Location
-from starmart.storage.scratch import materialized, scratch_folder
+from starmart.storage.scratch import materialized, scratch_cleanup, scratch_folder
 from starmart.storage.versions import VersionedFolder
 from tests.support.frames import rows_of
 
@@ -34,6 +34,15 @@ def test_rows_stored_for_a_block_are_gone_after_it(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_a_cleanup_deletes_only_the_folders_made_during_its_block(spark):
+    earlier = scratch_folder(spark, "earlier")
+    (earlier / "file").create_marker()
+    with scratch_cleanup():
+        own = scratch_folder(spark, "own")
+        (own / "file").create_marker()
+    assert earlier.exists() and not own.exists()
+
+
 def test_a_new_version_replaces_the_whole_content(spark, folder):
     output = VersionedFolder(folder)
     output.replace({"a": spark.range(1), "b": spark.range(1)})

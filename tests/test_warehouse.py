@@ -12,6 +12,7 @@ from starmart.model.star import StarSchema
 from starmart.model.tables import DIM_CUSTOMER, DIM_ORDER, TABLES
 from starmart.model.updates import with_latest_extracts
 from starmart.model.view import star_join
+from starmart.sources.database import Database
 from starmart.sources.embedded import embedded_database
 from starmart.sources.schemas import DB_REGIONS, DB_TERRITORIES
 from starmart.storage.location import Location
@@ -224,3 +225,16 @@ def test_publishing_completes_a_partial_copy_and_then_adds_nothing(spark, pristi
             publish_tables(database, offered)
         assert {name: bag_of(database.table(name)) for name in TABLES} == content(pristine)
         assert bag_of(read_star(database)) == bag_of(star_join(tables))
+
+
+def test_publishing_survives_a_task_that_is_run_again_after_its_commit(spark, pristine):
+    class RepeatingDatabase(Database):
+        def append(self, rows, table):
+            if not self.has_table(table) or self.table(table).isEmpty():
+                super().append(rows.limit(1), table)
+            super().append(rows, table)
+
+    regions = pristine.read("dim_region")
+    with embedded_database(spark) as database:
+        publish_tables(RepeatingDatabase(spark, database.url), {"dim_region": regions})
+        assert bag_of(database.table("dim_region")) == bag_of(regions)
