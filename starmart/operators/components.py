@@ -20,7 +20,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Nodes that are their own component are left out, like those that have no link at all.
     """
-    stars = iterate(_contract(_ordered(links)), _step, _are_stars, "components")
+    stars = iterate(_merge_within_batches(_ordered(links)), _step, _are_stars, "components")
     return stars.toDF("node", "component")
 
 
@@ -42,7 +42,7 @@ def _step(links: DataFrame) -> DataFrame:
     handed = lookup(moved, _smallest_neighbours(moved), "high", ["low"], probe=links).selectExpr(
         "IF(low = smallest, high, low)", "smallest"
     )
-    return _contract(_ordered(handed))
+    return _merge_within_batches(_ordered(handed))
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:
@@ -56,10 +56,10 @@ def _are_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _merge_within_batches(links: DataFrame) -> DataFrame:
     """Merge what is connected within each batch of rows, which saves steps at no shuffle."""
 
-    def contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parents = {}
             for high, low in zip(batch["high"].to_pylist(), batch["low"].to_pylist()):
@@ -75,4 +75,4 @@ def _contract(links: DataFrame) -> DataFrame:
             node = parents[node]
         return node
 
-    return links.mapInArrow(contract_batches, links.schema)
+    return links.mapInArrow(merge_batches, links.schema)

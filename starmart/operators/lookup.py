@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import task_count, will_be_broadcast
+from starmart.operators.sizing import task_count, will_be_broadcast
 
 PROBE_FRACTION = 0.02
 

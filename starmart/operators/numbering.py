@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from starmart.operators.columns import drop_null_keys
 from starmart.operators.dedupe import count_keys
-from starmart.session import task_count
+from starmart.operators.sizing import estimated_bytes, spread, task_count
 
 MIN_RANGE_ROWS = 25_000
 SAMPLES_PER_RANGE = 64
@@ -67,10 +67,10 @@ def number_copies(rows: DataFrame, name: str, copies_per_task: int = COPIES_PER_
         rows.groupBy(*columns)
         .agg(F.expr("count(*) AS _copies"))
         .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {copies_per_task}))"))
-        .repartition(task_count(rows.sparkSession), *columns, "_first")
     )
     last = f"least(_first + {copies_per_task - 1}, _copies)"
-    return portions.select(*columns, F.expr(f"explode(sequence(_first, {last})) AS `{name}`"))
+    copy_number = F.expr(f"explode(sequence(_first, {last})) AS `{name}`")
+    return spread(portions, *columns, "_first").select(*columns, copy_number)
 
 
 def _range_bounds(rows: DataFrame, order_by: Sequence[str], min_range_rows: int) -> list[str]:
@@ -79,6 +79,9 @@ def _range_bounds(rows: DataFrame, order_by: Sequence[str], min_range_rows: int)
     The rows are hashed into a fixed number of lots, and each lot gives the key with its lowest
     hash. That is an even sample of bounded size, drawn without knowing the row count.
     """
+    if estimated_bytes(rows) <= min_range_rows:
+        # A table with fewer bytes than a range has rows is not worth a job to measure.
+        return []
     tasks = task_count(rows.sparkSession)
     lots = min(tasks * SAMPLES_PER_RANGE, MAX_SAMPLES)
     key = ", ".join(f"`{column}`" for column in order_by)

@@ -38,7 +38,9 @@ class ChecksFailed(Exception):
 def check_date_coverage(dim_date: DataFrame, order_rows: DataFrame) -> DataFrame:
     """The order rows, winners or not, that were placed on a day the calendar lacks."""
     per_day = drop_null_keys(order_rows, "order_date").groupBy("order_date").count()
-    outside = per_day.join(dim_date, per_day.order_date == dim_date.date_value, "left_anti")
+    # Spark would move an anti join below the counting, and so run it for every order.
+    dated = per_day.join(dim_date, per_day.order_date == dim_date.date_value, "left")
+    outside = dated.where("date_value IS NULL")
     return _as_results(outside.selectExpr("coalesce(sum(count), 0) AS date_coverage"))
 
 

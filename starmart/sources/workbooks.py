@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.cells import date_from_serial, parse_date, parse_id
 from starmart.operators.columns import conform_to_target, ddl
-from starmart.session import task_count
+from starmart.operators.sizing import spread
 from starmart.sources import xlsx
 from starmart.sources.landed import file_stream
 from starmart.sources.schemas import SHEET_TABLES
@@ -96,8 +96,7 @@ def decode_workbooks(
     """The cells of the workbooks of `tables`, as `DECODED` rows. Other files are ignored.
 
     `more_headers` names further headers for a column, to be tried after those in `LAYOUTS`.
-    Unpacking costs far more than moving the compressed bytes, so the files are first spread over
-    all tasks.
+    Unpacking costs far more than moving the compressed bytes, so the files are spread first.
     """
     schema, more = StructType.fromDDL(ddl(DECODED)), more_headers or {}
     layouts = {
@@ -109,12 +108,9 @@ def decode_workbooks(
     }
     decode = partial(xlsx.decode_batches, layouts=layouts, schema=to_arrow_schema(schema))
     table_name = f"substring_index({_BASE_NAME}, '.', 1) AS table_name"
-    return (
-        files.where(F.expr(_BASE_NAME).isin([f"{table}.xlsx" for table in tables]))
-        .selectExpr("file_name", table_name, "file_bytes")
-        .repartition(task_count(files.sparkSession), "file_name")
-        .mapInArrow(decode, schema)
-    )
+    wanted = files.where(F.expr(_BASE_NAME).isin([f"{table}.xlsx" for table in tables]))
+    named = wanted.selectExpr("file_name", table_name, "file_bytes")
+    return spread(named, "file_name").mapInArrow(decode, schema)
 
 
 def workbook_rows(decoded: DataFrame, table: str) -> DataFrame:

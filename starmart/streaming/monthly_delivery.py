@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from starmart.functions.dates import month_start
 from starmart.model.updates import current_orders
 from starmart.reports.counts import as_view_rows, tally
-from starmart.session import cached, run_together
+from starmart.session import run_together
 from starmart.storage.location import Location
+from starmart.storage.scratch import materialized
 from starmart.streaming.job import StreamingJob
 from starmart.streaming.state import StreamedTable
 
@@ -45,7 +46,7 @@ class MonthlyDeliveryStream(StreamingJob):
             .where("replaced IS NULL OR extracted_at > replaced.extracted_at")
             .selectExpr(*_ORDER_STATE, "replaced")
         )
-        with cached(newer) as changes:
+        with materialized(newer, "newer-orders") as changes:
             run_together(
                 batch.sparkSession,
                 lambda: self._orders.write(batch_id, changes),

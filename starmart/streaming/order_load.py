@@ -37,7 +37,7 @@ class OrderLoadStream(StreamingJob):
         read = self._warehouse.read
         versions = shape_db_orders(batch, "extracted_at")
         arrived_ids = batch.select("order_id").distinct()
-        # Asked this way round, a small batch is broadcast and the stored orders are not shuffled.
+        # In this direction, a small batch is broadcast and the stored orders are not shuffled.
         stored = read(DIM_ORDER.name).join(arrived_ids, "order_id", "left_semi")
         known = self._orders.read(before=batch_id, keys=batch)
         earlier = (

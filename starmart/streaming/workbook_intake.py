@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import cached, run_together
+from starmart.session import run_together
 from starmart.sources.schemas import SHEET_POSITION
 from starmart.sources.workbooks import (
     LAYOUTS,
@@ -12,6 +12,7 @@ from starmart.sources.workbooks import (
     workbook_rows,
 )
 from starmart.storage.location import Location
+from starmart.storage.scratch import materialized
 from starmart.streaming.job import StreamingJob
 from starmart.streaming.state import StreamedTable
 
@@ -33,7 +34,7 @@ class WorkbookIntakeStream(StreamingJob):
         self._unreadable = StreamedTable(folder / "unreadable", _UNREADABLE, "file_name")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(decode_workbooks(batch, ["orders"])) as decoded:
+        with materialized(decode_workbooks(batch, ["orders"]), "workbook-cells") as decoded:
             run_together(
                 batch.sparkSession,
                 lambda: self._orders.write(batch_id, self._contest(decoded, batch_id)),

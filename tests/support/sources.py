@@ -142,10 +142,10 @@ AWKWARD_SOURCES = {
     "db_orders": [
         (-(2**63), "AAA", 1, "2023-12-31 23:59:59.999999", "2024-01-01", "2024-01-01 08:00", 3),
         (2**63 - 1, "aaa", 2, "2023-03-26 02:30", "2023-03-27", "2023-03-29", 0, 1, "12.50", ""),
-        (0, " Aaa​", 3, "2022-01-01", None, "2021-12-30"),
+        (0, " Aaa\u200b", 3, "2022-01-01", None, "2021-12-30"),
         (1, "bbb\t", 404, "2023-01-01"),
         (2, "", 10, "2023-01-01", None, "2023-01-01"),
-        (3, "​", -4, None, None, "2023-05-05"),
+        (3, "\u200b", -4, None, None, "2023-05-05"),
         (4, "BBB", 1, "2023-07-01", "2023-07-02", "2023-07-02"),
         (5, "EX_7", 7, "2023-07-01", None, "2023-07-09"),
         (6,),

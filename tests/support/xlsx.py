@@ -12,7 +12,7 @@ PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 class Raw(str):
-    """The XML of a cell after its reference, such as `t="b"><v>1</v>`."""
+    """The XML of a cell after its position, such as `t="b"><v>1</v>`."""
 
 
 ERROR = Raw('t="e"><v>#N/A</v>')

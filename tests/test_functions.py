@@ -87,8 +87,8 @@ def test_day_serials_lose_their_time(spark):
 
 def test_stripping_removes_any_outer_white_space(spark):
     inner = "a" + " " * 200_000 + "b"
-    expected = {"\t a  b 　\n": "a  b", " ": "", "  ": "", "a ": "a", inner: inner}
-    assert_maps(spark, strip_text, expected | {"​": "​", None: None})
+    expected = {"\t a  b \u3000\n": "a  b", " ": "", "  ": "", "a ": "a", inner: inner}
+    assert_maps(spark, strip_text, expected | {"\u200b": "\u200b", None: None})
 
 
 def test_contacts_split_after_the_first_word(spark):
@@ -113,7 +113,7 @@ def test_only_the_exact_placeholder_becomes_null(spark):
 
 def test_codes(spark):
     assert_maps(spark, lambda n: prefixed_code("EX_", n), {3: "EX_3", None: None}, "bigint")
-    assert_maps(spark, normalize_code, {"​ a\tb c ": "AB C", "﻿": ""})
+    assert_maps(spark, normalize_code, {"\u200b a\tb c ": "AB C", "\ufeff": ""})
 
 
 def test_a_sunday_and_a_missing_day(spark):

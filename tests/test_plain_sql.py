@@ -8,7 +8,7 @@ from starmart.catalog import QUERIES
 from starmart.plain_sql import PlainSql
 from starmart.session import run_for_each
 from tests.support.frames import assert_equals_sql
-from tests.support.sources import SMALL_SOURCES, extract, write_sources
+from tests.support.sources import SMALL_SOURCES, extract, sheet, write_sources
 
 SQL = PlainSql()
 STATED = [name for name in QUERIES if name in SQL]
@@ -54,3 +54,17 @@ def test_when_the_first_load_is_rejected_and_an_extract_repairs_it(spark, tmp_pa
     }
     names = ["load_warehouse", "incremental_load", "load_rejected_batch"]
     assert_queries_equal_sql(spark, names, write_sources(tmp_path, sources))
+
+
+def test_when_all_tables_but_one_are_empty(spark, tmp_path):
+    source_dir = write_sources(tmp_path, {"db_orders": [(1, None, None, "2024-05-05")]})
+    names = ["table_inventory", "check_source_keys", "reconcile_sources", "order_view"]
+    names += ["load_warehouse", "upsert_customers", "team_deliveries", "territory_groups"]
+    assert_queries_equal_sql(spark, [*names, "stream_monthly_delivery"], source_dir)
+
+
+def test_with_dates_from_before_the_gregorian_calendar(spark, tmp_path):
+    ancient = sheet("xl_orders", "old", (70, "1", 1, "0999-01-01"), (71, "1", 1, "10/10/1582"))
+    sources = {**SMALL_SOURCES, "xl_orders": SMALL_SOURCES["xl_orders"] + ancient}
+    names = ["monthly_delivered_labeled", "filter_options", "export_csv", "upsert_orders"]
+    assert_queries_equal_sql(spark, names, write_sources(tmp_path, sources))

@@ -36,7 +36,7 @@ def test_a_missing_column_reads_as_null_and_a_missing_table_is_an_error(spark, t
 
 
 def test_csv_values_survive_and_every_file_has_mark_and_header(spark, tmp_path):
-    texts = [" a ", "\t", 'say "é", 🍞', "\\", '\\"', "a\rb", "a\r\nb\n", "#a", "a\0b", "﻿a"]
+    texts = [" a ", "\t", 'say "é", 🍞', "\\", '\\"', "a\rb", "a\r\nb\n", "#a", "a\0b", "\ufeffa"]
     rows = [(text, date(2024, 2, 29), n) for n, text in enumerate([*texts, "", None])]
     table = frame(spark, {"text": "string", "day": "date", "n": "int"}, rows)
     write_csv(table.coalesce(1), str(tmp_path / "csv"), rows_per_file=5)
