@@ -1,5 +1,7 @@
 """Finding the customers that are one firm, which their prefixed codes keep apart."""
 
+from typing import NamedTuple
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql.types import StringType
 from starmart.functions.text import empty_to_null, null_sentinel
 from starmart.operators.columns import drop_null_keys
 from starmart.operators.components import connected_components
-from starmart.operators.lookup import lookup_all
+from starmart.operators.lookup import lookup
 from starmart.operators.ranking import top
 from starmart.reports.counts import tally, tally_with_labels
 from starmart.reports.rankings import TOP_SIZE
@@ -26,19 +28,27 @@ MIN_LETTERS_FOR_TYPOS = 8
 
 _LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 
-# The evidence that links two customers: whether their names may differ by a typing error, which
-# place they must share, and what must hold among all customers with that name and place.
-_EVIDENCE = {
-    "same_city": (True, "city", "true"),
-    "city_unknown": (True, "country", "min(city) <=> max(city)"),
-    # A source that lists one name in two cities knows two firms, so neither is taken as moved.
-    "moved": (
-        False,
-        "0L",
-        "min(db_city) <=> max(db_city) AND min(sheet_city) <=> max(sheet_city)"
+
+class _Evidence(NamedTuple):
+    """A reason to link the sites that share a spelling and a `place`, if `condition` holds."""
+
+    allows_typo: bool
+    place: str
+    condition: str
+
+
+_EVIDENCE = (
+    _Evidence(allows_typo=True, place="city", condition="true"),
+    # A missing city is taken to be the only one that the name has in the country.
+    _Evidence(allows_typo=True, place="country", condition="min(city) <=> max(city)"),
+    # A move. A source that lists one name in two cities knows two firms, so neither has moved.
+    _Evidence(
+        allows_typo=False,
+        place="0L",
+        condition="min(db_city) <=> max(db_city) AND min(sheet_city) <=> max(sheet_city)"
         " AND min(country) <=> max(country)",
     ),
-}
+)
 
 
 def match_across_sources(customers: DataFrame) -> DataFrame:
@@ -56,7 +66,7 @@ def match_across_sources(customers: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS n_matches"), F.expr("min(customer_code) AS matched_code"))
     )
     in_sheets = keyed.where(f"source = '{SHEETS}'")
-    return lookup_all(in_sheets, {"firm": in_database}, ["customer_code"]).selectExpr(
+    return lookup(in_sheets, in_database, "firm", ["customer_code"]).selectExpr(
         "customer_code", "coalesce(n_matches, 0) AS n_matches", "matched_code"
     )
 
@@ -64,16 +74,17 @@ def match_across_sources(customers: DataFrame) -> DataFrame:
 def link_similar_customers(customers: DataFrame) -> DataFrame:
     """Each customer with the code, name and size of its firm.
 
-    Names are compared without case, accents, punctuation and legal form. Two customers are linked
-    if their names differ by at most one typing error and they are in the same city, or in the same
+    Names are compared without case, accents, punctuation and legal form. They are alike if leaving
+    out at most one letter of each makes them equal, which covers a dropped, added, wrong or swapped
+    letter. Customers with like names are linked if they are in the same city, or in the same
     country with no second city known. With equal names they are also linked across a move within
     a country. Links carry on through chains, and a firm goes by its first database customer.
 
     Customers with the same name and place are first merged into one site. Sites then meet under
-    their name with one letter left out, so no two names are ever compared with each other.
+    each of their spellings, so no two names are ever compared with each other.
     """
     sited = materialize(_with_sites(customers), "customer-sites")
-    components = connected_components(_site_links(sited)).toDF("site", "component")
+    components = connected_components(_site_links(_spellings(sited))).toDF("site", "component")
     first_customer = F.expr("min(struct(source, customer_code, company)) AS first")
     sites = (
         sited.groupBy("site")
@@ -83,7 +94,7 @@ def link_similar_customers(customers: DataFrame) -> DataFrame:
     )
     firms = sites.groupBy("firm").agg(F.expr("min(first) AS head"), F.expr("sum(n) AS firm_size"))
     firm_of_site = sites.select("site", "firm").join(firms, "firm")
-    return lookup_all(sited, {"site": firm_of_site}, ["customer_code"]).selectExpr(
+    return lookup(sited, firm_of_site, "site", ["customer_code"]).selectExpr(
         "customer_code",
         "source",
         "company",
@@ -120,8 +131,8 @@ def _with_sites(customers: DataFrame) -> DataFrame:
     )
 
 
-def _site_links(sited: DataFrame) -> DataFrame:
-    """Link each site to the smallest one with which it shares a piece of `_EVIDENCE`."""
+def _spellings(sited: DataFrame) -> DataFrame:
+    """Each site under the hash of its whole name (`gap` 0) and of its name less one letter."""
     sites = (
         drop_null_keys(sited, "site")
         .groupBy("site", "name", "city", "country")
@@ -130,27 +141,31 @@ def _site_links(sited: DataFrame) -> DataFrame:
             F.expr(f"max(city) FILTER (WHERE source = '{SHEETS}') AS sheet_city"),
         )
     )
-    # Gap 0 leaves the name whole. Digits are never left out, as they tell branches apart.
     gaps = f"explode(sequence(0, IF(length(name) < {MIN_LETTERS_FOR_TYPOS}, 0, length(name))))"
-    rules = ", ".join(
-        f"{number}, IF(gap = 0 OR {allows_typo}, {place}, NULL)"
-        for number, (allows_typo, place, _) in enumerate(_EVIDENCE.values())
-    )
-    spellings = (
+    return (
         sites.selectExpr("*", f"{gaps} AS gap")
+        # Digits are never left out, as they tell branches apart.
         .where("gap = 0 OR substr(name, gap, 1) NOT BETWEEN '0' AND '9'")
         .selectExpr("*", "xxhash64(left(name, gap - 1) || substr(name, gap + 1)) AS spelling")
+        .drop("name")
+    )
+
+
+def _site_links(spellings: DataFrame) -> DataFrame:
+    """Link each site to the smallest one with which it shares a piece of `_EVIDENCE`."""
+    rules = ", ".join(
+        f"{number}, IF(gap = 0 OR {rule.allows_typo}, {rule.place}, NULL)"
+        for number, rule in enumerate(_EVIDENCE)
     )
     # Most spellings belong to one site. Dropping those first spares most of the wider shuffle.
     shared = spellings.groupBy("spelling").agg(F.expr("min(site) < max(site) AS shared"))
     entries = materialize(
         spellings.join(shared.where("shared"), "spelling", "left_semi")
         .selectExpr("*", f"stack({len(_EVIDENCE)}, {rules}) AS (rule, place)")
-        .where("place IS NOT NULL")
-        .drop("name", "gap"),
+        .where("place IS NOT NULL"),
         "shared-spellings",
     )
-    holds = ", ".join(condition for _, _, condition in _EVIDENCE.values())
+    holds = ", ".join(rule.condition for rule in _EVIDENCE)
     meeting = ["rule", "place", "spelling"]
     anchors = (
         entries.groupBy(*meeting)

@@ -20,9 +20,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
+    spark = build_session(options.master)
+    spark.sparkContext.setLogLevel(options.spark_log_level)
     try:
         with scratch_cleanup():
-            options.run(build_session(options.master), options)
+            options.run(spark, options)
     except (ChecksFailed, LoadRejected) as failure:
         log.error("%s", failure)
         return 1
@@ -32,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starmart", description="Order warehouse and delivery analytics.")
     parser.add_argument("--master", help="Spark master, unless spark-submit names one")
+    parser.add_argument("--spark-log-level", default="WARN", help="how much Spark itself logs")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(run, *option_groups) -> ArgumentParser:

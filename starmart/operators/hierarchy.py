@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.lookup import lookup_all
+from starmart.operators.lookup import lookup
 from starmart.storage.scratch import iterate
 
 
@@ -41,7 +41,7 @@ def _double(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     ancestors = state.selectExpr(
         "node AS ancestor", "ancestor AS next_ancestor", "smallest_passed AS next_smallest"
     )
-    joined = lookup_all(state, {"ancestor": ancestors}, ["node"]).join(handed_up, "node", "left")
+    joined = lookup(state, ancestors, "ancestor", ["node"]).join(handed_up, "node", "left")
     updates = {
         **{f"total_{name}": f"total_{name} + coalesce(handed_{name}, 0)" for name in measures},
         "ancestor": "next_ancestor",

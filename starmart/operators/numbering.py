@@ -123,12 +123,13 @@ def _numbered(
 
 def _with_range(rows: DataFrame, order_by: Sequence[str], bounds: list[str]) -> DataFrame:
     """Add `_range`, the number of bounds at or below the row's key, by binary search."""
-    ranged = rows.withColumn("_range", F.lit(0))
     if not bounds:
-        return ranged
+        # Always 0. A literal would make Spark warn of a large sort, though the table is small.
+        return rows.withColumn("_range", F.hash(*order_by).bitwiseAND(0))
     bounds_type = ArrayType(rows.select(*order_by).schema)
-    ranged = ranged.withColumns(
+    ranged = rows.withColumns(
         {
+            "_range": F.lit(0),
             "_key": F.struct(*order_by),
             "_bounds": F.from_json(F.lit(f"[{','.join(bounds)}]"), bounds_type),
         }
