@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.cells import parse_date
@@ -12,8 +12,6 @@ from starmart.model.tables import DIM_DATE
 from starmart.operators.columns import add_missing_columns
 from starmart.sources.schemas import DB_ORDERS, XL_ORDERS
 
-DAYS_PER_TASK = 100_000
-
 
 def date_bounds(db_orders: DataFrame, xl_orders: DataFrame) -> DataFrame:
     """One row with the earliest and latest day on which any source row was placed, shipped or due.
@@ -32,20 +30,20 @@ def date_bounds(db_orders: DataFrame, xl_orders: DataFrame) -> DataFrame:
     )
 
 
-def date_span(bounds: DataFrame) -> tuple[date, date]:
-    """The two days of `date_bounds`. Orders without any valid date are an error."""
-    ((first_day, last_day),) = bounds.collect()
-    if first_day is None:
-        raise ValueError("the orders hold no valid date from which to build a calendar")
-    return first_day, last_day
-
+def build_calendar(
+    bounds: DataFrame, first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """One row for each day within `date_bounds`, either of which the caller may replace.
 
-def build_calendar(spark: SparkSession, first_day: date, last_day: date) -> DataFrame:
-    """One row for each day between the two, both included; none if they are reversed."""
-    n_days = max((last_day - first_day).days + 1, 0)
-    offsets = spark.range(n_days, numPartitions=n_days // DAYS_PER_TASK + 1)
-    day = F.expr(f"date_add(DATE '{first_day}', CAST(id AS int)) AS date_value")
-    return describe_days(offsets.select(day)).selectExpr(*DIM_DATE.columns)
+    Reversed bounds give no rows. Orders without any valid date are an error, even if both bounds
+    are replaced.
+    """
+    failure = F.raise_error(F.lit("the orders hold no valid date from which to build a calendar"))
+    first = F.lit(first_day) if first_day else bounds.first_day
+    last = F.lit(last_day) if last_day else bounds.last_day
+    days = F.when(bounds.first_day.isNull(), failure).when(first <= last, F.sequence(first, last))
+    spine = bounds.select(F.explode(days).alias("date_value"))
+    return describe_days(spine).selectExpr(*DIM_DATE.columns)
 
 
 def describe_days(rows: DataFrame) -> DataFrame:

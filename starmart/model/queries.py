@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import calendar
+from starmart.model.calendar import build_calendar
 from starmart.model.star import StarSchema
 from starmart.operators.columns import union_all
 
@@ -33,11 +33,9 @@ def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dim_date_override(spark: SparkSession, source_dir: str) -> DataFrame:
     """The planning calendars, in which one or both bounds are set by hand."""
-    earliest, latest = calendar.date_span(date_bounds(spark, source_dir))
+    bounds = date_bounds(spark, source_dir)
     return union_all(
-        calendar.build_calendar(spark, first_day or earliest, last_day or latest).selectExpr(
-            f"'{variant}' AS variant", "*"
-        )
+        build_calendar(bounds, first_day, last_day).selectExpr(f"'{variant}' AS variant", "*")
         for variant, (first_day, last_day) in CALENDAR_VARIANTS.items()
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import date_parts
 from starmart.model import facts, view
-from starmart.model.calendar import build_calendar, date_bounds, date_span
+from starmart.model.calendar import build_calendar, date_bounds
 from starmart.model.customers import CUSTOMER_ORDER, unify_customers
 from starmart.model.employees import EMPLOYEE_ORDER, unify_employees
 from starmart.model.orders import shape_db_orders, shape_sheet_orders, unify_orders
@@ -113,8 +113,7 @@ class StarSchema:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        first_day, last_day = date_span(self.date_bounds)
-        return build_calendar(self.spark, self.first_day or first_day, self.last_day or last_day)
+        return build_calendar(self.date_bounds, self.first_day, self.last_day)
 
     @cached_property
     def dim_order(self) -> DataFrame:

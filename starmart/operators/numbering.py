@@ -32,6 +32,7 @@ def number_rows(
     shifted by the number of rows before it, and the result comes out in order. Bounds and shifts
     are measured here, in two passes over the key columns, and stand in the plan as constants. A
     task that is run again therefore gives the same numbers, however the input is partitioned.
+    `rows` must be the same each time they are read, as files are and a live database is not.
 
     If `rows` is costly to compute, `measure_on` can name a cheaper table with exactly the same
     sort keys, such as the same rows before their joins.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.bitmaps import block_mask, block_of
-from starmart.operators.columns import drop_null_keys, union_all
+from starmart.operators.columns import union_all
 from starmart.sources.landed import Tables
 
 log = logging.getLogger(__name__)
@@ -37,11 +37,11 @@ class ChecksFailed(Exception):
 
 def check_date_coverage(dim_date: DataFrame, order_rows: DataFrame) -> DataFrame:
     """The order rows, winners or not, that were placed on a day the calendar lacks."""
-    per_day = drop_null_keys(order_rows, "order_date").groupBy("order_date").count()
-    # Spark would move an anti join below the counting, and so run it for every order.
+    per_day = order_rows.groupBy("order_date").count()
     dated = per_day.join(dim_date, per_day.order_date == dim_date.date_value, "left")
-    outside = dated.where("date_value IS NULL")
-    return _as_results(outside.selectExpr("coalesce(sum(count), 0) AS date_coverage"))
+    # Spark would move a filter or an anti join below the counting, and run it for every order.
+    outside = "IF(order_date IS NOT NULL AND date_value IS NULL, count, 0)"
+    return _as_results(dated.selectExpr(f"coalesce(sum({outside}), 0) AS date_coverage"))
 
 
 def check_unique_key(dimension: DataFrame, key: str) -> DataFrame:

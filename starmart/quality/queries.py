@@ -73,14 +73,14 @@ def reconcile_missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten checks of the staged model, with its own calendar and with the narrowed one."""
     star = StarSchema.from_folder(spark, source_dir)
-    star.prepare("fact_orders_staged", "dim_date")
-    calendars = {"default": star.dim_date, "narrowed": build_calendar(spark, *NARROWED_CALENDAR)}
+    narrowed = build_calendar(star.date_bounds, *NARROWED_CALENDAR)
+    calendars = {"default": star.dim_date, "narrowed": narrowed}
     coverage = (
         checks.check_date_coverage(days, star.union_orders).withColumn("calendar", F.lit(name))
         for name, days in calendars.items()
     )
     # The calendar plays no part in the other checks, so they are measured once for both.
-    others = checks.check_tables(star.prepare(*checks.CHECKED_TABLES))
+    others = checks.check_tables({name: getattr(star, name) for name in checks.CHECKED_TABLES})
     others = others.select(F.explode(F.lit(list(calendars))).alias("calendar"), "*")
     return union_all([others, *coverage])
 

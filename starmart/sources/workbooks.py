@@ -77,7 +77,10 @@ _FOLDER = f"left(file_name, length(file_name) - length({_BASE_NAME})) AS folder"
 
 
 def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """All files below `root`, in the shape of the table `workbook_files`."""
+    """All files below `root`, in the shape of the table `workbook_files`.
+
+    Spark does not see files of zero bytes, so such a workbook is later reported as missing.
+    """
     return _as_workbook_files(spark.read, root)
 
 

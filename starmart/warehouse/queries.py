@@ -101,9 +101,9 @@ def scan_warehouse_query(
 ) -> DataFrame:
     """Publish the star schema to an embedded database and read the star query's result from it."""
     star = StarSchema.from_folder(spark, source_dir)
-    star.prepare("fact_orders", "dim_date")
+    tables = {name: getattr(star, name) for name in _STAR_QUERY_TABLES}
     with embedded_database(spark) as database:
-        publish.publish_tables(database, star.prepare(*_STAR_QUERY_TABLES))
+        publish.publish_tables(database, tables)
         return materialize(publish.read_star(database, query), "star-query")
 
 

@@ -4,6 +4,7 @@ from collections import ChainMap, Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from starmart.model.customers import unify_customers
 from starmart.model.star import StarSchema
@@ -56,9 +57,9 @@ def test_reversed_calendar_bounds_give_no_days(spark, small):
 
 
 def test_orders_without_any_date_are_an_error_even_with_both_bounds(spark, small):
-    star = with_orders(spark, small, [(1,)], first_day=date.min, last_day=date.max)
-    with pytest.raises(ValueError, match="no valid date"):
-        star.prepare("dim_date")
+    star = with_orders(spark, small, [(1,)], first_day=date(2024, 1, 1), last_day=date(2024, 2, 1))
+    with pytest.raises(SparkRuntimeException, match="no valid date"):
+        star.dim_date.count()
 
 
 def test_the_staged_fact_has_a_row_per_territory(star):

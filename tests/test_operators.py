@@ -119,6 +119,16 @@ def test_a_hot_key_is_spread_without_changing_the_result(spark, settings, no_bro
     assert max(rows_per_task(joined)) < joined.count() / 8 * 1.6
 
 
+def test_numbers_and_salts_are_the_same_after_shuffle_files_are_lost(spark, no_broadcast):
+    rows = spark.range(90_000).selectExpr("xxhash64(id) AS id", "IF(id % 3 = 0, 7, id) AS key")
+    joined = lookup(rows, spark.range(50).selectExpr("id AS key", "-id AS value"), "key", ["id"])
+    placed = number_rows(joined.withColumn("task", F.spark_partition_id()), "n", ["id"])
+    before = rows_of(placed)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(placed) == before
+
+
 def test_a_small_dimension_is_broadcast_without_salt(spark):
     rows = spark.range(90_000).selectExpr("id", "id % 2 AS key")
     plan = physical_plan(lookup(rows, spark.range(10).toDF("key"), "key", ["id"]))

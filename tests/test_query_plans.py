@@ -65,3 +65,10 @@ def test_the_year_filter_reaches_the_stored_facts(spark, settings, small, folder
     plan = physical_plan(Selection(year=2024).apply(order_view(Warehouse(folder).snapshot())))
     (scan,) = scans_of(plan, "fact_orders")
     assert "GreaterThanOrEqual(date_key,20240101)" in scan
+
+
+@pytest.mark.parametrize("name", ["approx_heavy_customers", "delivery_cube", "dim_date_override"])
+def test_a_result_that_is_used_twice_is_shuffled_once(spark, data_dir, name):
+    result = QUERIES[name](spark, str(data_dir / "sf0.001"))
+    result.collect()
+    assert "ReusedExchange" in physical_plan(result)

@@ -113,12 +113,16 @@ def test_bad_files_are_reported_and_give_no_rows(spark):
     assert bag_of(decoded.where("row_no > 0"), "file_name") == {("customers.xlsx",): 3}
 
 
-def test_drop_folders_are_read_from_disk(spark, tmp_path):
+def test_drop_folders_are_read_from_disk_where_an_empty_file_counts_as_missing(spark, tmp_path):
     drop = tmp_path / "2024" / "week 1"
     drop.mkdir(parents=True)
     (drop / "orders.xlsx").write_bytes(workbook([("Order ID",), (7,)]))
-    decoded = workbooks.decode_workbooks(workbooks.read_drop_folders(spark, str(tmp_path)))
+    (drop / "customers.xlsx").touch()
+    files = workbooks.read_drop_folders(spark, str(tmp_path))
+    decoded = workbooks.decode_workbooks(files)
     assert rows_of(workbooks.sheet_tables(decoded)["xl_orders"], "order_id") == [(7,)]
+    status = dict(rows_of(workbooks.workbook_status(files, decoded), "table_name", "status"))
+    assert status == {"orders": "ok", "customers": "missing", "employees": "missing"}
 
 
 def sheets_by_pattern(source_dir, table):
