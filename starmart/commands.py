@@ -1,6 +1,7 @@
 """What each command of the command line does."""
 
 import json
+import logging
 from argparse import Namespace
 from pathlib import Path
 
@@ -36,6 +37,8 @@ from starmart.warehouse.audit import check_constraints
 from starmart.warehouse.publish import publish_tables, read_star
 from starmart.warehouse.store import Warehouse
 
+log = logging.getLogger(__name__)
+
 # Each streaming job: the table it reads, and how to set it up from a folder and the model.
 STREAMS = {
     "order-load": (
@@ -98,7 +101,7 @@ def audit(spark: SparkSession, options: Namespace) -> None:
 def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Write all reports, for all orders and, if a filter is set, for the selected ones."""
     selections = {"all": Selection()}
-    if _selection(options) != Selection():
+    if _selection(options).is_set():
         selections["selected"] = _selection(options)
     refresh_dashboard(_order_view(spark, options), selections, _versioned_output(spark, options))
 
@@ -155,6 +158,7 @@ def _workbook_files(spark: SparkSession, options: Namespace, tables: Tables) ->
         return read_drop_folders(spark, options.workbooks)
     if "workbook_files" in tables:
         return tables["workbook_files"]
+    log.warning("no workbooks were given, so only the database is read")
     return small_table(spark, WORKBOOK_FILES)
 
 
@@ -169,8 +173,7 @@ def _order_view(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _selection(options: Namespace) -> Selection:
-    names = (options.employee, options.region, options.territory)
-    return Selection(options.year, *map(tuple, names))
+    return Selection(options.year, options.employee, options.region, options.territory)
 
 
 def _versioned_output(spark: SparkSession, options: Namespace) -> VersionedFolder:

@@ -17,6 +17,7 @@ from starmart.reports.counts import tally
 from starmart.reports.selection import Selection
 from starmart.session import run_for_each
 from starmart.sources.landed import Tables
+from starmart.storage.location import Location
 from starmart.storage.versions import VersionedFolder, table_in
 
 Report = Callable[[DataFrame], DataFrame]
@@ -74,17 +75,13 @@ def refresh_dashboard(
     spark = view.sparkSession
     with output.new_version() as folder:
         stored = table_in(folder, "order_view").write(view)
-        chosen = {name: selection.apply(stored) for name, selection in selections.items()}
-
-        def count_days(name: str) -> DataFrame:
-            days = tally(chosen[name], "date_value", "year")
-            return table_in(folder, f"{name}/daily_counts").write(days)
-
-        daily = run_for_each(spark, count_days, selections)
+        inputs = run_for_each(
+            spark, lambda name: _store_inputs(stored, selections[name], folder / name), selections
+        )
         work = {title: (report, stored) for title, report in UNFILTERED_REPORTS.items()}
-        for reports, inputs in ((ORDER_REPORTS, chosen), (DAILY_REPORTS, daily)):
-            for title, report in reports.items():
-                work |= {f"{name}/{title}": (report, rows) for name, rows in inputs.items()}
+        for name, (orders, days) in inputs.items():
+            work |= {f"{name}/{title}": (report, orders) for title, report in ORDER_REPORTS.items()}
+            work |= {f"{name}/{title}": (report, days) for title, report in DAILY_REPORTS.items()}
 
         def write_report(path: str) -> DataFrame:
             report, rows = work[path]
@@ -109,3 +106,12 @@ def delivered_counts(reports: Tables, selections: Iterable[str]) -> DataFrame:
         )
         for selection in selections
     )
+
+
+def _store_inputs(
+    view: DataFrame, selection: Selection, folder: Location
+) -> tuple[DataFrame, DataFrame]:
+    """A selection's orders and their counts per day, so that no report has to filter again."""
+    if selection.is_set():
+        view = table_in(folder, "order_view").write(selection.apply(view))
+    return view, table_in(folder, "daily_counts").write(tally(view, "date_value", "year"))

@@ -37,11 +37,12 @@ class Location:
         return file_system.exists(path)
 
     def names(self) -> list[str]:
-        """The sorted names of what this folder holds; none if there is no such folder."""
+        """The sorted names in this folder, without hidden ones; none if it does not exist."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(name for name in names if not name.startswith("."))
 
     def create_marker(self) -> None:
         """Create an empty file here. It is an error if one exists already."""

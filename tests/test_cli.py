@@ -68,6 +68,16 @@ def test_the_job_reads_a_database_and_drop_folders(spark, folder, tmp_path, capl
     assert "customers.xlsx: BadZipFile" in caplog.text and "employees.xlsx: missing" in caplog.text
 
 
+def test_a_database_can_be_extracted_without_any_workbook(spark, folder, caplog):
+    with embedded_database(spark) as database:
+        for statement in OPERATIONAL_DATABASE:
+            database.execute(statement)
+        assert run("extract", jdbc_url=database.url, output=folder) == 0
+    assert "no workbooks were given" in caplog.text
+    assert "landed db_orders: 1 rows, 10 columns" in caplog.messages
+    assert VersionedFolder(folder).read("xl_orders").isEmpty()
+
+
 def test_the_job_on_raw_workbooks_equals_plain_sql_on_their_extract(spark, data_dir, folder):
     source_dir, statements = str(data_dir / "sf0.01"), PlainSql()
     assert run("extract", source=source_dir, output=folder) == 0
