@@ -49,8 +49,9 @@ def map_column(
 ) -> DataFrame:
     """The `keep` columns of each row, then the `added` ones that `compute` makes of `source`.
 
-    `source` holds bytes or lists. `compute` gets whole values of about `slice_size` elements in
-    all, and returns one array per added column. These replace kept columns of the same name.
+    `source` holds bytes, lists, or structs of those. `compute` gets whole values of about
+    `slice_size` elements in all, and returns one array per added column. These replace kept
+    columns of the same name.
     """
     kept = [column(name) for name in keep if name.lower() not in added]
     new_fields = StructType.fromDDL(ddl(added))
@@ -70,22 +71,38 @@ def map_column(
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_SIZE) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the last column of each holds `size` elements, or one value more."""
     for batch in batches:
-        values = batch.columns[-1]
-        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        before = offsets_of(measure(values).fill_null(0).to_numpy())[:-1]
-        firsts = np.flatnonzero(changes(before // size)).tolist()
-        for first, end in zip(firsts, [*firsts[1:], len(batch)]):
-            yield batch.slice(first, end - first)
+        before = offsets_of(_sizes(batch.columns[-1]))[:-1]
+        yield from cut_at(batch, changes(before // size))
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Move the cuts between batches that are sorted by `key`, so that none parts a group."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_group = np.flatnonzero(changes(batch[key].to_numpy()))[-1]
         if last_group or (held and held[-1][key][-1] != batch[key][0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, last_group)])
+            yield pa.concat_batches([*held, batch.slice(0, last_group)])
             held = []
         held.append(batch.slice(last_group))
     if held:
-        yield pa.Table.from_batches(held)
+        yield pa.concat_batches(held)
+
+
+def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each value of `key`, from batches that are sorted by it."""
+    for batch in whole_groups(batches, key):
+        yield from cut_at(batch, changes(batch[key].to_numpy()))
+
+
+def cut_at(batch: pa.RecordBatch, is_first: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The parts of a batch, each beginning at a marked row."""
+    firsts = np.flatnonzero(is_first).tolist()
+    for first, end in zip(firsts, [*firsts[1:], len(batch)]):
+        yield batch.slice(first, end - first)
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from starmart.llm.arrays import GOLDEN, lengths_of, mix, offsets_of, runs
+from starmart.llm.arrays import GOLDEN, lengths_of, mix, offsets_of, owners_of, ranges, runs
 
 SPACE, SYMBOL, DIGIT, LOWER, UPPER = range(5)
 
@@ -62,3 +62,18 @@ class Letters:
     def per_text(self, positions: np.ndarray) -> np.ndarray:
         """How many of the ascending positions lie in each text."""
         return np.diff(np.searchsorted(positions, self.offsets))
+
+    def shingles(self, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """A hash of each run of `n_words` words, and the number of its text.
+
+        A text with fewer words has one shingle of them all, and a text without words has none.
+        """
+        starts, ends = self.words()
+        words, counts = self.hashes(starts, ends), self.per_text(starts)
+        n_shingles = np.maximum(counts - n_words + 1, counts > 0)
+        firsts, owners = ranges(offsets_of(counts)[:-1], n_shingles), owners_of(n_shingles)
+        hashes, available = np.zeros(len(firsts), np.uint64), counts[owners]
+        for step in range(n_words):
+            hashes *= GOLDEN
+            hashes += words.take(firsts + step, mode="clip") * (step < available)
+        return mix(hashes), owners

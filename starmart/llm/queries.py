@@ -5,12 +5,34 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, secret_scan, warc
+from starmart.llm import (
+    bpe,
+    embedding_dedup,
+    mixing,
+    near_dedup,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
 from starmart.storage.location import Location
 from starmart.storage.scratch import scratch_folder
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
+# The training mixture. Sources that are not named here are web crawls.
+RECIPE = mixing.Recipe(
+    domain_of={
+        **dict.fromkeys(("src1", "src2"), "reference"),
+        **dict.fromkeys(("src3", "src4", "src5"), "books"),
+        **dict.fromkeys(("src6", "src7", "src8", "src9"), "news"),
+    },
+    domain_weights={"web": 50, "news": 20, "books": 15, "reference": 15},
+    language_weights={"en": 50, "de": 18, "fr": 18, "es": 14},
+    max_epochs=2,
+)
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a corpus folder."""
@@ -22,6 +44,16 @@ def corpus_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, sf_dir, "labels").where(~is_held_out())
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
     tokenizer = corpus_tokenizer()
@@ -34,6 +66,11 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of near copies, its component, and whether it is the one that stays."""
+    return embedding_dedup.link_embeddings(read_table(spark, sf_dir, "embeddings")).vectors
+
+
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
@@ -58,3 +95,49 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     chunks = warc.page_chunks(read_table(spark, sf_dir, "pages"))
     archives = warc.write_archives(chunks, scratch_folder(spark, "archives"))
     return warc.describe_records(warc.read_archives(archives, with_data=False))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, the verdict that follows from it, and its offending spans."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = toxicity.train_toxicity(docs, training_labels(spark, sf_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.expr("array_join(transform(spans, s -> concat(s.start, ':', s.end)), ',') AS spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document is repeated elsewhere, and a digest of what is left."""
+    return suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents")).selectExpr(
+        "doc_id",
+        "bigint(n_bytes) AS n_bytes",
+        "bigint(n_bytes - length(kept)) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being good, and whether it is kept.
+
+    Documents have no URL, so the source is their host and its language sections are its paths.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    model = quality.train_quality(docs, training_labels(spark, sf_dir))
+    scores = quality.score_quality(docs, model, host=F.col("source"), path=F.col("lang"))
+    verdicts = {"kept": F.col("score") >= quality.THRESHOLD, "held_out": is_held_out()}
+    return scores.withColumns(verdicts)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one that stays."""
+    return near_dedup.near_duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each reading of a document in the training mixture."""
+    return mixing.mixture_schedule(read_table(spark, sf_dir, "documents"), RECIPE)
