@@ -61,6 +61,19 @@ def decode(
     return map_column(encoded, ids, lambda ids: [tokenizer.decode(ids)], {"text": "string"}, keep)
 
 
+def round_trip(
+    docs: DataFrame, tokenizer: "Tokenizer", keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """`encode` with the `decoded` text of the ids, in one Python worker per task instead of two."""
+
+    def there_and_back(texts: Sequence[bytes]) -> tuple[pa.ListArray, list[str]]:
+        token_ids = tokenizer.encode(texts)
+        return token_ids, tokenizer.decode(token_ids)
+
+    added = {"token_ids": "array<int>", "decoded": "string"}
+    return map_texts(docs, there_and_back, added, keep, SLICE_BYTES)
+
+
 class Tokenizer:
     """A byte-level BPE vocabulary from a JSON file of the `tokenizers` library.
 

@@ -56,13 +56,11 @@ def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
-    tokenizer = corpus_tokenizer()
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents"), tokenizer)
-    return bpe.decode(encoded, tokenizer, keep=encoded.columns).selectExpr(
+    return bpe.round_trip(read_table(spark, sf_dir, "documents"), corpus_tokenizer()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ' '), 256) AS ids_sha256",
-        "sha2(text, 256) AS decoded_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
