@@ -35,10 +35,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text, with a digest of its decoding by which a reader can check the ids."""
-    tokenizer = corpus_tokenizer()
-    encoded = bpe.encode(docs, tokenizer, keep=("doc_id", "lang", "source"))
-    return bpe.decode(encoded, tokenizer, keep=encoded.columns).selectExpr(
-        *encoded.columns, "bigint(size(token_ids)) AS n_tokens", "sha2(text, 256) AS decoded_sha256"
+    keep = ("doc_id", "lang", "source")
+    return bpe.round_trip(docs, corpus_tokenizer(), keep).selectExpr(
+        *keep,
+        "token_ids",
+        "bigint(size(token_ids)) AS n_tokens",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
