@@ -34,20 +34,7 @@ def lookup(
     dimension rows are repeated for each salt. The salt is a hash and not a random number, so a
     task that is run again sends each row to the same place.
     """
-    if will_be_broadcast(dimension):
-        return rows.join(dimension, key, "left")
-    salts = hot_key_salts(rows if probe is None else probe, key)
-    if not salts:
-        return rows.join(dimension, key, "left")
-    entries = ", ".join(f"{key_hash}, {n_salts}" for key_hash, n_salts in salts.items())
-    n_salts = f"coalesce(try_element_at(map({entries}), hash(`{key}`)), 1)"
-    row_salt = F.expr(f"CAST(pmod(xxhash64({', '.join(spread_by)}), {n_salts}) AS int)")
-    every_salt = F.expr(f"explode(sequence(0, {n_salts} - 1))")
-    return (
-        rows.withColumn("_salt", row_salt)
-        .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
-        .drop("_salt")
-    )
+    return lookup_all(rows, {key: dimension}, spread_by, probe)
 
 
 def lookup_all(
@@ -56,25 +43,51 @@ def lookup_all(
     spread_by: Sequence[str],
     probe: DataFrame | None = None,
 ) -> DataFrame:
-    """`lookup` for several dimensions by their key column, in the given order."""
-    probe = rows if probe is None else probe
+    """`lookup` for several dimensions by their key column, in order and with one probe for all."""
+    key_hashes = {
+        key: _key_hash(rows, dimension, key)
+        for key, dimension in dimensions.items()
+        if not will_be_broadcast(dimension)
+    }
+    salts = hot_key_salts(rows if probe is None else probe, key_hashes)
     for key, dimension in dimensions.items():
-        rows = lookup(rows, dimension, key, spread_by, probe)
+        if not salts.get(key):
+            rows = rows.join(dimension, key, "left")
+            continue
+        entries = ", ".join(f"{key_hash}, {count}" for key_hash, count in salts[key].items())
+        n_salts = f"coalesce(try_element_at(map({entries}), {key_hashes[key]}), 1)"
+        row_salt = F.expr(f"CAST(pmod(xxhash64({', '.join(spread_by)}), {n_salts}) AS int)")
+        every_salt = F.expr(f"explode(sequence(0, {n_salts} - 1))")
+        rows = (
+            rows.withColumn("_salt", row_salt)
+            .join(dimension.withColumn("_salt", every_salt), [key, "_salt"], "left")
+            .drop("_salt")
+        )
     return rows
 
 
-def hot_key_salts(rows: DataFrame, key: str) -> dict[int, int]:
-    """The hash of each hot key with a number of salts in proportion to its share of the rows.
+def hot_key_salts(rows: DataFrame, key_hashes: Mapping[str, str]) -> dict[str, dict[int, int]]:
+    """For each key column, the hashes of its hot keys with salts in proportion to their rows.
 
-    There are at most 1 / `HOT_SHARE` of them. They only steer how the work is spread, so no result
-    depends on which rows the probe happens to draw.
+    `key_hashes` has the SQL that hashes each column. A column has at most 1 / `HOT_SHARE` hot keys.
+    They only steer how the work is spread, so no result depends on which rows the probe draws.
     """
-    hashes = rows.sample(PROBE_FRACTION, seed=0).selectExpr(f"hash(`{key}`) AS key_hash")
-    counts = hashes.rollup("key_hash").count()
-    sightings = dict(counts.orderBy(F.desc("count")).limit(round(1 / HOT_SHARE) + 1).collect())
-    total = sightings.pop(None, 0)
-    return {
-        key_hash: math.ceil(SALTS_PER_TASK * task_count(rows.sparkSession) * seen / total)
-        for key_hash, seen in sightings.items()
-        if seen >= max(MIN_SIGHTINGS, HOT_SHARE * total)
-    }
+    if not key_hashes:
+        return {}
+    stacked = f"posexplode(array({', '.join(key_hashes.values())})) AS (key_no, key_hash)"
+    hashes = rows.sample(PROBE_FRACTION, seed=0).selectExpr(stacked)
+    counts = hashes.groupingSets([["key_no", "key_hash"], ["key_no"]], "key_no", "key_hash").count()
+    most_seen = counts.orderBy(F.desc("count")).take(len(key_hashes) * (round(1 / HOT_SHARE) + 1))
+    keys, salts = list(key_hashes), {key: {} for key in key_hashes}
+    for key_no, key_hash, seen in most_seen:
+        share = seen / most_seen[0]["count"]
+        if key_hash is not None and seen >= MIN_SIGHTINGS and share >= HOT_SHARE:
+            n_salts = math.ceil(SALTS_PER_TASK * task_count(rows.sparkSession) * share)
+            salts[keys[key_no]][key_hash] = n_salts
+    return salts
+
+
+def _key_hash(rows: DataFrame, dimension: DataFrame, key: str) -> str:
+    """Equal values of different types hash differently, so all sides hash the common type."""
+    ((_, common_type),) = rows.select(key).union(dimension.select(key)).dtypes
+    return f"hash(CAST(`{key}` AS {common_type}))"

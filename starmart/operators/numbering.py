@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from starmart.operators.columns import drop_null_keys
 from starmart.operators.dedupe import count_keys
-from starmart.operators.sizing import estimated_bytes, spread, task_count
+from starmart.operators.sizing import spread, task_count
 
 MIN_RANGE_ROWS = 25_000
 SAMPLES_PER_RANGE = 64
@@ -80,9 +80,6 @@ def _range_bounds(rows: DataFrame, order_by: Sequence[str], min_range_rows: int)
     The rows are hashed into a fixed number of lots, and each lot gives the key with its lowest
     hash. That is an even sample of bounded size, drawn without knowing the row count.
     """
-    if estimated_bytes(rows) <= min_range_rows:
-        # A table with fewer bytes than a range has rows is not worth a job to measure.
-        return []
     tasks = task_count(rows.sparkSession)
     lots = min(tasks * SAMPLES_PER_RANGE, MAX_SAMPLES)
     key = ", ".join(f"`{column}`" for column in order_by)
@@ -125,8 +122,7 @@ def _numbered(
 def _with_range(rows: DataFrame, order_by: Sequence[str], bounds: list[str]) -> DataFrame:
     """Add `_range`, the number of bounds at or below the row's key, by binary search."""
     if not bounds:
-        # Always 0. A literal would make Spark warn of a large sort, though the table is small.
-        return rows.withColumn("_range", F.hash(*order_by).bitwiseAND(0))
+        return rows.withColumn("_range", F.lit(0))
     bounds_type = ArrayType(rows.select(*order_by).schema)
     ranged = rows.withColumns(
         {
