@@ -23,8 +23,8 @@ LEGAL_FORMS = (
     "incorporated", "limited", "llc", "ltd", "plc", "sa", "sarl", "sas", "srl",
 )
 
-# In a shorter name, one changed letter more likely makes another name than a typing error.
-MIN_LETTERS_FOR_TYPOS = 8
+# The share of the longer name's letters that need no edit to give the other name.
+MIN_SIMILARITY = 0.8
 
 _LETTER_OR_DIGIT = r"\p{L}\p{Nd}"
 
@@ -71,29 +71,36 @@ def match_across_sources(customers: DataFrame) -> DataFrame:
     )
 
 
-def link_similar_customers(customers: DataFrame) -> DataFrame:
+def link_similar_customers(
+    customers: DataFrame, min_similarity: float = MIN_SIMILARITY
+) -> DataFrame:
     """Each customer with the code, name and size of its firm.
 
     Names are compared without case, accents, punctuation and legal form. They are alike if leaving
     out at most one letter of each makes them equal, which covers a dropped, added, wrong or swapped
     letter. Customers with like names are linked if they are in the same city, or in the same
     country with no second city known. With equal names they are also linked across a move within
-    a country. Links carry on through chains, and a firm goes by its first database customer.
+    a country. A linked group goes by its first database customer, its head.
+
+    Links form chains, so each name of a group is then checked against the head's. It makes a firm
+    of its own if it falls short of `min_similarity`, or if the database lists it as a customer too.
 
     Customers with the same name and place are first merged into one site. Sites then meet under
-    each of their spellings, so no two names are ever compared with each other.
+    each of their spellings, so a name is never compared with more than one other.
     """
     sited = materialize(_with_sites(customers), "customer-sites")
     components = connected_components(_site_links(_spellings(sited))).toDF("site", "component")
-    first_customer = F.expr("min(struct(source, customer_code, company)) AS first")
-    sites = (
+    first_customer = F.expr("min(struct(source, customer_code, company, name)) AS first")
+    sites = materialize(
         sited.groupBy("site")
         .agg(first_customer, F.expr("count(*) AS n"))
         .join(components, "site", "left")
-        .withColumn("firm", F.coalesce("component", "site"))
+        .withColumn("component", F.coalesce("component", "site"))
+        .withColumn("variant", F.xxhash64("component", "first.name")),
+        "linked-sites",
     )
-    firms = sites.groupBy("firm").agg(F.expr("min(first) AS head"), F.expr("sum(n) AS firm_size"))
-    firm_of_site = sites.select("site", "firm").join(firms, "firm")
+    firms = materialize(_firms_of_variants(sites, min_similarity), "firms")
+    firm_of_site = lookup(sites.select("site", "variant"), firms, "variant", ["site"])
     return lookup(sited, firm_of_site, "site", ["customer_code"]).selectExpr(
         "customer_code",
         "source",
@@ -111,13 +118,30 @@ def top_firms(orders: DataFrame, linked: DataFrame, limit: int = TOP_SIZE) -> Da
     return top(per_firm, limit, F.desc("delivered"), "firm_code")
 
 
+def _firms_of_variants(sites: DataFrame, min_similarity: float) -> DataFrame:
+    """The `head` and `firm_size` for each `variant`, which is one name within one linked group."""
+    totals = F.expr("min(first) AS first"), F.expr("sum(n) AS n")
+    variants = sites.groupBy("component", "variant").agg(*totals)
+    leaders = variants.groupBy("component").agg(F.expr("min(first) AS leader"))
+    longer = "greatest(length(first.name), length(leader.name))"
+    is_typo = f"""first.source != '{DB}'
+        AND {longer} - levenshtein(first.name, leader.name) >= {min_similarity} * {longer}"""
+    headed = lookup(variants, leaders, "component", ["variant"], probe=sites).selectExpr(
+        "variant", "n", f"IF({is_typo}, leader, first) AS head", "head.customer_code AS firm"
+    )
+    sizes = headed.groupBy("firm").agg(F.expr("sum(n) AS firm_size"))
+    return headed.join(sizes, "firm").select("variant", "head", "firm_size")
+
+
 def _with_sites(customers: DataFrame) -> DataFrame:
     """Add the comparable name, hashes of city and country, and a hash of all three as `site`."""
-    legal_form = rf"(?<=[^{_LETTER_OR_DIGIT}])(?:{'|'.join(LEGAL_FORMS)})(?![{_LETTER_OR_DIGIT}])"
+    legal_form = rf"(?<![{_LETTER_OR_DIGIT}])(?:{'|'.join(LEGAL_FORMS)})(?![{_LETTER_OR_DIGIT}])"
+    company = _folded(customers.company)
+    bare_name = _letters_only(F.regexp_replace(company, legal_form, ""))
     places = {"city": customers.city, "country": null_sentinel(customers.country_region)}
     comparable = customers.withColumns(
         {
-            "name": _letters_only(F.regexp_replace(_folded(customers.company), legal_form, "")),
+            "name": F.coalesce(bare_name, _letters_only(company)),
             **{name: _letters_only(_folded(text)) for name, text in places.items()},
         }
     )
@@ -141,9 +165,8 @@ def _spellings(sited: DataFrame) -> DataFrame:
             F.expr(f"max(city) FILTER (WHERE source = '{SHEETS}') AS sheet_city"),
         )
     )
-    gaps = f"explode(sequence(0, IF(length(name) < {MIN_LETTERS_FOR_TYPOS}, 0, length(name))))"
     return (
-        sites.selectExpr("*", f"{gaps} AS gap")
+        sites.selectExpr("*", "explode(sequence(0, length(name))) AS gap")
         # Digits are never left out, as they tell branches apart.
         .where("gap = 0 OR substr(name, gap, 1) NOT BETWEEN '0' AND '9'")
         .selectExpr("*", "xxhash64(left(name, gap - 1) || substr(name, gap + 1)) AS spelling")
@@ -160,22 +183,23 @@ def _site_links(spellings: DataFrame) -> DataFrame:
     # Most spellings belong to one site. Dropping those first spares most of the wider shuffle.
     shared = spellings.groupBy("spelling").agg(F.expr("min(site) < max(site) AS shared"))
     entries = materialize(
-        spellings.join(shared.where("shared"), "spelling", "left_semi")
+        lookup(spellings, materialize(shared.where("shared"), "spellings"), "spelling", ["site"])
+        .where("shared")
         .selectExpr("*", f"stack({len(_EVIDENCE)}, {rules}) AS (rule, place)")
-        .where("place IS NOT NULL"),
+        .where("place IS NOT NULL")
+        .withColumn("meeting", F.xxhash64("rule", "place", "spelling")),
         "shared-spellings",
     )
     holds = ", ".join(rule.condition for rule in _EVIDENCE)
-    meeting = ["rule", "place", "spelling"]
     anchors = (
-        entries.groupBy(*meeting)
+        entries.groupBy("meeting", "rule")
         .agg(
             F.expr("min(site) AS anchor"),
             F.expr(f"min(site) < max(site) AND array({holds})[rule] AS links"),
         )
         .where("links")
     )
-    return entries.join(anchors, meeting).select("site", "anchor")
+    return lookup(entries, anchors, "meeting", ["site"]).where("links").select("site", "anchor")
 
 
 def _plain_form(text: Column) -> Column:
@@ -193,10 +217,10 @@ def _letters_only(text: Column) -> Column:
 
 
 def _lower_normalized(text: Column, form: str) -> Column:
-    """Spark has no function for Unicode normalization."""
+    """Spark has no function for Unicode normalization. A final sigma becomes an ordinary one."""
 
     @F.pandas_udf(StringType())
     def lower_normalized(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize(form).str.lower()
+        return texts.str.normalize(form).str.lower().str.replace("ς", "σ")
 
     return lower_normalized(text)

@@ -1,5 +1,7 @@
 """Natural codes, under which the rows of both sources meet."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,5 +21,6 @@ def prefixed_code(prefix: str, number: ColumnOrName) -> Column:
 
 
 def normalize_code(code: ColumnOrName) -> Column:
-    """A code without invisible characters and padding, in upper case."""
-    return F.upper(strip_text(F.regexp_replace(code, r"[\p{Cc}\p{Cf}]+", "")))
+    """A code without invisible characters and padding, in upper case whatever the JVM's locale."""
+    visible = strip_text(F.regexp_replace(code, r"[\p{Cc}\p{Cf}]+", ""))
+    return F.upper(F.translate(visible, ascii_lowercase, ascii_uppercase))
