@@ -11,12 +11,14 @@ from starmart.quality.checks import ChecksFailed
 from starmart.session import build_session
 from starmart.storage.scratch import scratch_cleanup
 from starmart.warehouse.load import LoadRejected
+from starmart.warehouse.publish import PublicationFailed
+from starmart.warehouse.store import StaleLoad
 
 log = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The status is 1 if the data failed a check or broke a constraint."""
+    """Run one command. The status is 1 if a check failed or a load or publication was refused."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
@@ -25,7 +27,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_cleanup():
             options.run(spark, options)
-    except (ChecksFailed, LoadRejected) as failure:
+    except (ChecksFailed, LoadRejected, PublicationFailed, StaleLoad) as failure:
         log.error("%s", failure)
         return 1
     return 0
@@ -52,6 +54,7 @@ def build_parser() -> ArgumentParser:
     etl.add_argument(
         "--landed-sheets", action="store_true", help="use the xl_ tables, not workbook_files"
     )
+    add_command(commands.sync, _source, _warehouse)
     add_command(commands.merge, _source, _output)
     add_command(commands.audit, _warehouse)
     add_command(commands.dashboard, _stored_star, _filters, _output)

@@ -31,11 +31,12 @@ from starmart.storage.scratch import scratch_folder
 from starmart.storage.versions import VersionedFolder
 from starmart.streaming.country_stats import CountryStatsStream
 from starmart.streaming.monthly_delivery import MonthlyDeliveryStream
-from starmart.streaming.order_load import OrderLoadStream, tables_with_streamed_orders
+from starmart.streaming.order_load import OrderLoadStream
 from starmart.streaming.workbook_intake import WorkbookIntakeStream
 from starmart.warehouse.audit import check_constraints
 from starmart.warehouse.publish import publish_tables, read_star
 from starmart.warehouse.store import Warehouse
+from starmart.warehouse.sync import sync_warehouse
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def stage(spark: SparkSession, options: Namespace) -> None:
     sources = LandedTables(spark, options.source)
     star = StarSchema(spark, sources, options.first_day, options.last_day)
     staged = stage_star_schema(star, _versioned_output(spark, options))
-    for report in (describe_staged(staged), *spot_checks(staged["dim_order"])):
+    for report in (describe_staged(staged), *spot_checks(staged["dim_order"]).values()):
         report.show(truncate=False)
     enforce(check_model(staged, star.union_orders))
 
@@ -85,6 +86,11 @@ def etl(spark: SparkSession, options: Namespace) -> None:
     )
 
 
+def sync(spark: SparkSession, options: Namespace) -> None:
+    """Bring the warehouse's customers, orders and facts up to date with the later extracts."""
+    sync_warehouse(_warehouse(spark, options), StarSchema.from_folder(spark, options.source))
+
+
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Keep copies of the orders, the customers and the monthly counts that follow later changes."""
     follow_extracts(StarSchema.from_folder(spark, options.source), Location(spark, options.output))
@@ -92,7 +98,7 @@ def merge(spark: SparkSession, options: Namespace) -> None:
 
 def audit(spark: SparkSession, options: Namespace) -> None:
     """List the stored tables and audit all their constraints."""
-    tables = _warehouse(spark, options).snapshot()
+    tables = _warehouse(spark, options).snapshot(provisional_keys=True)
     table_inventory(tables).show(truncate=False)
     name = "concat(table_name, ' ', kind) AS check_name"
     enforce(check_constraints(tables).selectExpr(name, "violations AS observed", "passed"))
@@ -113,7 +119,10 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Copy the warehouse's new rows to a relational database."""
-    publish_tables(_database(spark, options), _warehouse(spark, options).snapshot())
+    warehouse = _warehouse(spark, options)
+    publish_tables(_database(spark, options), warehouse.loaded_tables())
+    if (waiting := warehouse.waiting_orders()) is not None and (n_waiting := waiting.count()):
+        log.warning("%d streamed orders wait for a load to give them their keys", n_waiting)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
@@ -169,7 +178,7 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 def _order_view(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.jdbc_url:
         return clean_view(read_star(_database(spark, options)))
-    return order_view(tables_with_streamed_orders(_warehouse(spark, options)))
+    return order_view(_warehouse(spark, options).snapshot())
 
 
 def _selection(options: Namespace) -> Selection:

@@ -30,6 +30,14 @@ def date_bounds(db_orders: DataFrame, xl_orders: DataFrame) -> DataFrame:
     )
 
 
+def widen_bounds(bounds: DataFrame, orders: DataFrame) -> DataFrame:
+    """`date_bounds` that also enclose all dates of some shaped orders."""
+    dates = ", ".join(name for name in DATE_COLUMNS if name in orders.columns)
+    return bounds.union(orders.selectExpr(f"least({dates})", f"greatest({dates})")).selectExpr(
+        "min(first_day) AS first_day", "max(last_day) AS last_day"
+    )
+
+
 def build_calendar(
     bounds: DataFrame, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:

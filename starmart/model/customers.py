@@ -12,10 +12,18 @@ from starmart.model.tables import DIM_CUSTOMER
 from starmart.operators.columns import add_missing_columns, union_all
 from starmart.operators.dedupe import keep_first
 from starmart.operators.numbering import number_copies, number_rows
-from starmart.sources.schemas import DB, DB_CUSTOMERS, SHEET_POSITION, SHEETS, XL_CUSTOMERS
+from starmart.sources.schemas import (
+    ALTERNATE_COLUMNS,
+    DB,
+    DB_CUSTOMERS,
+    SHEET_POSITION,
+    SHEETS,
+    XL_CUSTOMERS,
+)
 
-# Database rows have no file and so sort first, by their code. Sheet rows follow by file and row.
-CUSTOMER_ORDER = (*SHEET_POSITION, "customer_code")
+# Database rows have no file and so sort first, by their code or, if they had no id, by position.
+# Sheet rows follow by file and row.
+CUSTOMER_ORDER = (*SHEET_POSITION, "source_position", "customer_code")
 
 _ATTRIBUTES = [name for name in DIM_CUSTOMER.columns if name != DIM_CUSTOMER.surrogate_key]
 
@@ -23,25 +31,28 @@ _ATTRIBUTES = [name for name in DIM_CUSTOMER.columns if name != DIM_CUSTOMER.sur
 def shape_db_customers(db_customers: DataFrame, *also: str) -> DataFrame:
     """Database customers in the dimension's shape, followed by the columns named in `also`.
 
-    The code is the id. A table without an id column gets positional codes; as a database keeps no
-    row order, its rows are counted in the order of their columns' values, left to right.
+    The code is the id. A table without an id column gets positional codes. As a database keeps no
+    row order, its rows are counted by `row_no` if they have one, and else in the order of their
+    columns' values, left to right. Where a row leaves a column empty, its alternate counts.
     """
     if "customer_id" in db_customers.columns:
         coded = db_customers.withColumn("customer_code", db_customers.customer_id)
     else:
-        coded = with_positional_codes(db_customers, DB_CUSTOMER_PREFIX, db_customers.columns)
-    rows = add_missing_columns(coded, DB_CUSTOMERS)
+        order_by = sorted(db_customers.columns, key=lambda name: name != "row_no")
+        coded = with_positional_codes(db_customers, DB_CUSTOMER_PREFIX, order_by)
+    optional = {**DB_CUSTOMERS, **ALTERNATE_COLUMNS["db_customers"], "source_position": "bigint"}
+    rows = add_missing_columns(coded, optional)
     first_name, last_name = split_contact(rows.contact_name)
     shaped = rows.withColumns(
         {
-            "company": empty_to_null(rows.company_name),
+            "company": first_non_empty(rows.company_name, rows.company),
             "last_name": last_name,
             "first_name": first_name,
-            "state_province": empty_to_null(rows.state_province),
+            "state_province": first_non_empty(rows.region, rows.state_province),
             "country_region": rows.country,
         }
     )
-    return shaped.selectExpr(f"'{DB}' AS source", *_ATTRIBUTES, *also)
+    return shaped.selectExpr(f"'{DB}' AS source", *_ATTRIBUTES, "source_position", *also)
 
 
 def shape_sheet_customers(xl_customers: DataFrame) -> DataFrame:
@@ -65,10 +76,10 @@ def shape_sheet_customers(xl_customers: DataFrame) -> DataFrame:
 
 
 def with_positional_codes(rows: DataFrame, prefix: str, order_by: Sequence[str]) -> DataFrame:
-    """Add `customer_code`: the prefix and the row's position, counted from 0 over all rows."""
-    numbered = number_rows(number_copies(rows, "_copy"), "_position", [*order_by, "_copy"], start=0)
-    coded = numbered.withColumn("customer_code", prefixed_code(prefix, F.col("_position")))
-    return coded.drop("_copy", "_position")
+    """Add `source_position`, counted from 0 over all rows, and the prefixed `customer_code`."""
+    copies = number_copies(rows, "_copy")
+    numbered = number_rows(copies, "source_position", [*order_by, "_copy"], start=0).drop("_copy")
+    return numbered.withColumn("customer_code", prefixed_code(prefix, F.col("source_position")))
 
 
 def unify_customers(db_customers: DataFrame, xl_customers: DataFrame) -> DataFrame:

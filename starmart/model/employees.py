@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from starmart.functions.codes import EMPLOYEE_PREFIX, prefixed_code
-from starmart.functions.text import empty_to_null, first_non_empty
+from starmart.functions.text import first_non_empty
 from starmart.operators.columns import add_missing_columns, union_all
 from starmart.operators.dedupe import keep_first
-from starmart.sources.schemas import DB_EMPLOYEES, SHEET_POSITION, XL_EMPLOYEES
+from starmart.sources.schemas import ALTERNATE_COLUMNS, DB_EMPLOYEES, SHEET_POSITION, XL_EMPLOYEES
 
 # Database rows have no file and so sort first, by their id. Sheet rows follow by file and row.
 EMPLOYEE_ORDER = (*SHEET_POSITION, "employee_id")
@@ -19,8 +19,9 @@ def unify_employees(db_employees: DataFrame, xl_employees: DataFrame) -> DataFra
 
     Both sources share one numbering, so the database wins a clash of ids.
     """
-    db = add_missing_columns(db_employees, DB_EMPLOYEES)
-    db = db.withColumns({"job_title": empty_to_null(db.title), "country_region": db.country})
+    db = add_missing_columns(db_employees, DB_EMPLOYEES | ALTERNATE_COLUMNS["db_employees"])
+    job_title = first_non_empty(db.title, db.job_title)
+    db = db.withColumns({"job_title": job_title, "country_region": db.country})
     sheets = add_missing_columns(xl_employees, XL_EMPLOYEES)
     sheets = sheets.withColumns(
         {

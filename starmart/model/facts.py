@@ -52,17 +52,7 @@ def build_staged_facts(
     Territory and region keep the source's ids. Assignments are attached to the employees first, so
     that the orders pass through one join for all three tables, and are multiplied last.
     """
-    regions = with_territory_number(territories).selectExpr("territory_number", "region_id")
-    employees = (
-        dimensions["dim_employee"]
-        .join(assignments.join(regions, "territory_number", "left"), "employee_code", "left")
-        .selectExpr(
-            "employee_code",
-            "employee_key",
-            "territory_number AS source_territory_id",
-            "region_id AS source_region_id",
-        )
-    )
+    employees = employee_assignments(dimensions["dim_employee"], assignments, territories)
     parties = {
         "customer_code": _customer_keys(dimensions["dim_customer"]),
         "employee_code": materialize(employees, "employee-assignments"),
@@ -71,6 +61,20 @@ def build_staged_facts(
     return facts.selectExpr(*STAGED_FACT_COLUMNS)
 
 
+def employee_assignments(
+    dim_employee: DataFrame, assignments: DataFrame, territories: DataFrame
+) -> DataFrame:
+    """Each employee's code and key, once per assignment with its source ids or once with nulls."""
+    regions = with_territory_number(territories).selectExpr("territory_number", "region_id")
+    located = assignments.join(regions, "territory_number", "left")
+    return dim_employee.join(located, "employee_code", "left").selectExpr(
+        "employee_code",
+        "employee_key",
+        "territory_number AS source_territory_id",
+        "region_id AS source_region_id",
+    )
+
+
 def employee_keys(
     dim_employee: DataFrame, assignments: DataFrame, dim_territory: DataFrame
 ) -> DataFrame:

@@ -10,13 +10,13 @@ from starmart.operators.columns import select_available
 from starmart.operators.lookup import lookup_all
 from starmart.sources.landed import Tables
 
-_DAY_COLUMNS = ("date_value", "year", "month", "month_name", "day_of_week", "is_weekend")
-_CUSTOMER_COLUMNS = ("company", "customer_city", "country_region")
+DAY_COLUMNS = ("date_value", "year", "month", "month_name", "day_of_week", "is_weekend")
+CUSTOMER_COLUMNS = ("company", "customer_city", "country_region")
 
 STAR_JOIN_COLUMNS = (
     *FACT_ORDERS.columns,
-    *_DAY_COLUMNS,
-    *_CUSTOMER_COLUMNS,
+    *DAY_COLUMNS,
+    *CUSTOMER_COLUMNS,
     "emp_first",
     "emp_last",
     "territory_name",
@@ -28,7 +28,7 @@ VIEW_COLUMNS = (*STAR_JOIN_COLUMNS, "employee", "delivered_flag", "not_delivered
 def customer_labels(customers: DataFrame) -> DataFrame:
     """What the view shows of a customer, with its code and, if it has one, its key."""
     renamed = customers.withColumnRenamed("city", "customer_city")
-    return select_available(renamed, ("customer_code", "customer_key", *_CUSTOMER_COLUMNS))
+    return select_available(renamed, ("customer_code", "customer_key", *CUSTOMER_COLUMNS))
 
 
 def employee_labels(employees: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _join_dimensions(tables: Tables) -> DataFrame:
     """The region is the one of the fact's territory; the fact's own region key is not followed."""
     territories = tables["dim_territory"].join(tables["dim_region"], "region_key", "left")
     dimensions = {
-        "date_key": tables["dim_date"].selectExpr("date_key", *_DAY_COLUMNS),
+        "date_key": tables["dim_date"].selectExpr("date_key", *DAY_COLUMNS),
         "territory_key": territories.selectExpr("territory_key", "territory_name", "region_name"),
         "employee_key": employee_labels(tables["dim_employee"]),
         "customer_key": customer_labels(tables["dim_customer"]),

@@ -11,19 +11,20 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     Both sides have one row per non-null key. Incoming values win, nulls included. Columns that
     only the stored table has are kept, and are null in added rows. The column `outcome` tells
     whether a row was inserted, updated or left unchanged.
+
+    Only the stored rows with an incoming key are compared. If `incoming` is a stored table whose
+    keys are small enough to broadcast, the others pass without a shuffle.
     """
     replaced = [name for name in stored.columns if name in incoming.columns]
-    kept = f"incoming.{key} IS NULL"
     same = " AND ".join(f"stored.{name} <=> incoming.{name}" for name in replaced)
-    values = (
-        f"IF({kept}, stored.{name}, incoming.{name}) AS {name}"
-        if name in replaced
-        else f"stored.{name}"
-        for name in stored.columns
-    )
+    values = (f"{'incoming' if name in replaced else 'stored'}.{name}" for name in stored.columns)
     outcome = f"""
         CASE WHEN stored.{key} IS NULL THEN '{INSERTED}'
-             WHEN {kept} OR ({same}) THEN '{UNCHANGED}'
+             WHEN {same} THEN '{UNCHANGED}'
              ELSE '{UPDATED}' END AS outcome"""
-    paired = stored.alias("stored").join(incoming.alias("incoming"), key, "full")
-    return paired.selectExpr(*values, outcome)
+    keys = incoming.select(key)
+    untouched = stored.join(keys, key, "left_anti").selectExpr("*", f"'{UNCHANGED}' AS outcome")
+    matched = stored.join(keys, key, "left_semi").alias("stored")
+    return untouched.unionByName(
+        incoming.alias("incoming").join(matched, key, "left").selectExpr(*values, outcome)
+    )

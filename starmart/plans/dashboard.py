@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,33 +14,32 @@ from starmart.operators.columns import union_all
 from starmart.quality.profile import null_profile
 from starmart.quality.unmatched import missing_customer_rows
 from starmart.reports import kpis, listings, rankings, trends
-from starmart.reports.counts import tally
+from starmart.reports.counts import tally_each
 from starmart.reports.selection import Selection
-from starmart.session import run_for_each
+from starmart.session import run_for_each, run_together
 from starmart.sources.landed import Tables
-from starmart.storage.location import Location
+from starmart.storage.scratch import materialized
 from starmart.storage.versions import VersionedFolder, table_in
 
 Report = Callable[[DataFrame], DataFrame]
-
-# Reports that need only the counts per day, which are taken once for all of them.
-DAILY_REPORTS: dict[str, Report] = {
-    "delivery_kpis": kpis.delivery_kpis,
-    "yearly_stats": kpis.yearly_stats,
-    "monthly_delivery_split": trends.monthly_delivery_split,
-    "monthly_delivered_labeled": trends.monthly_delivered_labeled,
-    "weekend_split": trends.weekend_split,
-    "weekday_month_heatmap": trends.weekday_month_heatmap,
-}
-ORDER_REPORTS: dict[str, Report] = {
-    "order_details": listings.order_details,
-    "latest_orders": listings.latest_orders,
-    "deliveries_by_region": rankings.deliveries_by_region,
-    "deliveries_by_territory": rankings.deliveries_by_territory,
-    "country_stats": rankings.country_stats,
-    "top_customers": rankings.top_customers,
-    "top_employees": rankings.top_employees,
+Writer = Callable[[str, DataFrame], DataFrame]
+
+# Each report that needs only counts, with the columns to count by. One scan counts for them all.
+_DAY, _PLACE = ("date_value", "year"), ("region_name", "territory_name")
+COUNTED_REPORTS: dict[str, tuple[Report, tuple[str, ...]]] = {
+    "delivery_kpis": (kpis.delivery_kpis, _DAY),
+    "yearly_stats": (kpis.yearly_stats, _DAY),
+    "monthly_delivery_split": (trends.monthly_delivery_split, _DAY),
+    "monthly_delivered_labeled": (trends.monthly_delivered_labeled, _DAY),
+    "weekend_split": (trends.weekend_split, _DAY),
+    "weekday_month_heatmap": (trends.weekday_month_heatmap, _DAY),
+    "deliveries_by_region": (rankings.deliveries_by_region, _PLACE),
+    "deliveries_by_territory": (rankings.deliveries_by_territory, _PLACE),
+    "country_stats": (rankings.country_stats, ("country_region",)),
+    "top_customers": (rankings.top_customers, ("company",)),
+    "top_employees": (rankings.top_employees, ("employee",)),
 }
+LISTINGS = ("order_details", "latest_orders")
 UNFILTERED_REPORTS: dict[str, Report] = {
     "filter_options": listings.filter_options,
     "null_profile": null_profile,
@@ -69,25 +69,27 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Write all reports and return them by their path, such as `all/country_stats`.
 
-    The order view is stored first and every report reads that copy, so the joins run once and all
-    reports show the same state. They replace the earlier outputs together.
+    The order view is stored for the time of the refresh and every report reads that copy, so the
+    joins run once and all reports show the same state. They replace the earlier outputs together.
     """
-    spark = view.sparkSession
-    with output.new_version() as folder:
-        stored = table_in(folder, "order_view").write(view)
-        inputs = run_for_each(
-            spark, lambda name: _store_inputs(stored, selections[name], folder / name), selections
-        )
-        work = {title: (report, stored) for title, report in UNFILTERED_REPORTS.items()}
-        for name, (orders, days) in inputs.items():
-            work |= {f"{name}/{title}": (report, orders) for title, report in ORDER_REPORTS.items()}
-            work |= {f"{name}/{title}": (report, days) for title, report in DAILY_REPORTS.items()}
+    with output.new_version() as folder, materialized(view, "order-view") as stored:
+        written = {}
+
+        def write(path: str, rows: DataFrame) -> DataFrame:
+            written[path] = table_in(folder, path).write(rows)
+            return written[path]
 
-        def write_report(path: str) -> DataFrame:
-            report, rows = work[path]
-            return table_in(folder, path).write(report(rows))
+        def write_unfiltered(title: str) -> None:
+            write(title, UNFILTERED_REPORTS[title](stored))
 
-        return run_for_each(spark, write_report, work)
+        jobs = [
+            partial(write_reports, selection.apply(stored), name, write)
+            for name, selection in selections.items()
+            for write_reports in (_write_listings, _write_counted)
+        ]
+        jobs += [partial(write_unfiltered, title) for title in UNFILTERED_REPORTS]
+        run_together(view.sparkSession, *jobs)
+        return written
 
 
 def delivered_counts(reports: Tables, selections: Iterable[str]) -> DataFrame:
@@ -108,10 +110,18 @@ def delivered_counts(reports: Tables, selections: Iterable[str]) -> DataFrame:
     )
 
 
-def _store_inputs(
-    view: DataFrame, selection: Selection, folder: Location
-) -> tuple[DataFrame, DataFrame]:
-    """A selection's orders and their counts per day, so that no report has to filter again."""
-    if selection.is_set():
-        view = table_in(folder, "order_view").write(selection.apply(view))
-    return view, table_in(folder, "daily_counts").write(tally(view, "date_value", "year"))
+def _write_listings(orders: DataFrame, selection: str, write: Writer) -> None:
+    details = write(f"{selection}/order_details", listings.order_details(orders))
+    newest = details.where(f"position <= {listings.LATEST_SIZE}")
+    write(f"{selection}/latest_orders", listings.latest_orders(newest))
+
+
+def _write_counted(orders: DataFrame, selection: str, write: Writer) -> None:
+    groupings = list(dict.fromkeys(by for _, by in COUNTED_REPORTS.values()))
+    with materialized(tally_each(orders, groupings), "dashboard-counts") as counts:
+
+        def write_report(title: str) -> None:
+            report, by = COUNTED_REPORTS[title]
+            write(f"{selection}/{title}", report(counts.where(f"counted_by = '{by[0]}'")))
+
+        run_for_each(orders.sparkSession, write_report, COUNTED_REPORTS)

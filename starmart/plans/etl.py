@@ -2,17 +2,21 @@
 
 from collections import ChainMap
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.model.facts import build_staged_facts
+from starmart.model.facts import employee_assignments
 from starmart.model.star import StarSchema
+from starmart.model.tables import TABLES
+from starmart.operators.columns import small_table, union_all
 from starmart.operators.lookup import lookup_all
 from starmart.plans.extract import extract_workbooks
+from starmart.plans.run_report import RunReport, report_of
+from starmart.plans.transform import spot_checks
 from starmart.quality import checks
 from starmart.quality.reconcile import report_differences
 from starmart.session import run_together
-from starmart.sources import workbooks
 from starmart.sources.landed import Tables
 from starmart.storage.scratch import scratch_folder
 from starmart.storage.versions import VersionedFolder
@@ -33,18 +37,34 @@ def run_etl(
 
     The sheet rows come from `workbook_files` if given, and else from the `xl_` tables of `sources`.
     A failed check raises `ChecksFailed` and a broken constraint `LoadRejected`; either way the
-    warehouse stays as it was. Running the job again with the same sources changes nothing.
+    tables stay as they were. Running the job again with the same sources changes no table. Every
+    run, failed or not, leaves its `RunReport` in the warehouse.
     """
-    spark = warehouse.spark
+    spark, landed = warehouse.spark, {}
     if workbook_files is not None:
-        sources = ChainMap(_take_in(workbook_files), sources)
+        landing = VersionedFolder(scratch_folder(spark, "sheets"))
+        landed = landing.replace(extract_workbooks(workbook_files))
+    sources, report = ChainMap(landed, sources), RunReport(landed.get("workbook_status"))
     star = StarSchema(spark, sources, first_day, last_day)
     batch, _ = run_together(
-        spark, lambda: stage_load(warehouse, star), lambda: report_differences(sources)
+        spark,
+        lambda: stage_load(warehouse, star),
+        lambda: report.add_differences(report_differences(sources)),
     )
-    inspections = [lambda: _check(batch, star)] if run_checks else []
-    run_together(spark, *inspections, lambda: audit_load(batch))
-    return finish_load(batch, audit=False)
+    inspections = [partial(_check, batch, star, report)] if run_checks else []
+    inspections.append(partial(audit_load, batch))
+    for section, ranking in spot_checks(batch.grown("dim_order")).items():
+        inspections.append(partial(report.add_spot_check, section, ranking))
+
+    inserted = dict.fromkeys(TABLES, 0)
+    try:
+        run_together(spark, *inspections)
+        outcome = finish_load(batch, audit=False)
+        inserted = outcome.inserted
+        return outcome
+    finally:
+        report.add_counts("inserted", inserted)
+        report.store(report_of(warehouse, batch.run))
 
 
 def facts_with_codes(warehouse: Warehouse) -> DataFrame:
@@ -70,15 +90,17 @@ def facts_with_codes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _take_in(workbook_files: DataFrame) -> dict[str, DataFrame]:
-    landing = VersionedFolder(scratch_folder(workbook_files.sparkSession, "sheets"))
-    landed = landing.replace(extract_workbooks(workbook_files))
-    workbooks.log_skipped(workbooks.skipped_workbooks(landed["workbook_status"]))
-    return landed
-
-
-def _check(batch: Batch, star: StarSchema) -> None:
-    """The checks read the dimensions that the load has staged, so nothing is built twice."""
+def _check(batch: Batch, star: StarSchema, report: RunReport) -> None:
+    """The checks read the tables that the load has staged, so nothing is built or joined twice."""
     tables = batch.grown_tables()
-    tables["fact_orders_staged"] = build_staged_facts(tables, star.assignments, star.territories)
-    checks.enforce(checks.check_model(tables, star.union_orders))
+    posts = employee_assignments(tables["dim_employee"], star.assignments, star.territories)
+    results = union_all(
+        [
+            checks.check_date_coverage(tables["dim_date"], star.union_orders),
+            checks.check_dimensions(tables),
+            checks.check_keyed_facts(tables["fact_orders"], tables["dim_order"], posts),
+        ]
+    )
+    rows = results.collect()
+    report.add_counts("check", {row.check_name: row.observed for row in rows})
+    checks.enforce(small_table(star.spark, dict(results.dtypes), rows))

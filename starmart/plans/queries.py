@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.star import StarSchema
 from starmart.plans import dashboard, etl, extract, transform
+from starmart.plans.run_report import report_of
 from starmart.quality.checks import ChecksFailed
 from starmart.quality.profile import table_inventory
 from starmart.quality.reconcile import count_differences
@@ -25,13 +26,12 @@ log = logging.getLogger(__name__)
 
 def run_etl(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole job on the raw workbooks and return the stored facts; none if it failed."""
-    sources = LandedTables(spark, source_dir)
-    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
-    try:
-        etl.run_etl(sources, warehouse, sources["workbook_files"])
-    except (ChecksFailed, LoadRejected) as failure:
-        log.error("the run failed: %s", failure)
-    return etl.facts_with_codes(warehouse)
+    return etl.facts_with_codes(_after_one_run(spark, source_dir))
+
+
+def etl_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole job and return the report that it stored, less the workbooks' errors."""
+    return report_of(_after_one_run(spark, source_dir), run=1).read().drop("error")
 
 
 def extract_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,3 +67,13 @@ def refresh_dashboard(
     output = VersionedFolder(scratch_folder(spark, "dashboard"))
     reports = dashboard.refresh_dashboard(view, selections, output)
     return dashboard.delivered_counts(reports, selections)
+
+
+def _after_one_run(spark: SparkSession, source_dir: str) -> Warehouse:
+    sources = LandedTables(spark, source_dir)
+    warehouse = Warehouse(scratch_folder(spark, "warehouse"))
+    try:
+        etl.run_etl(sources, warehouse, sources["workbook_files"])
+    except (ChecksFailed, LoadRejected) as failure:
+        log.error("the run failed: %s", failure)
+    return warehouse

@@ -48,7 +48,11 @@ def describe_staged(staged: Tables) -> DataFrame:
     )
 
 
-def spot_checks(dim_order: DataFrame) -> list[DataFrame]:
+def spot_checks(dim_order: DataFrame) -> dict[str, DataFrame]:
     """Three short reports by which someone who knows the business can judge the staged orders."""
     rows = as_view_rows(dim_order)
-    return [top_by(rows, "customer_code"), top_by(rows, "employee_code"), month_year_summary(rows)]
+    return {
+        "top_customer_codes": top_by(rows, "customer_code"),
+        "top_employee_codes": top_by(rows, "employee_code"),
+        "month_year_summary": month_year_summary(rows),
+    }

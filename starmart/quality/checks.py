@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from starmart.functions.bitmaps import block_mask, block_of
 from starmart.operators.columns import union_all
+from starmart.operators.dedupe import count_keys
 from starmart.sources.landed import Tables
 
 log = logging.getLogger(__name__)
 
-CHECKED_TABLES = ("dim_customer", "dim_employee", "dim_order", "fact_orders_staged")
+CHECKED_KEYS = {
+    "dim_customer": "customer_code",
+    "dim_employee": "employee_code",
+    "dim_order": "order_id",
+}
 
 # These count staged facts with a null in the given column. They only warn and always pass.
 WARNINGS = {
@@ -24,6 +29,10 @@ WARNINGS = {
     "unmapped_region": "source_region_id",
     "unmapped_territory": "source_territory_id",
 }
+_FAULTS = {
+    "flag_sum": "NOT (orders_delivered + orders_not_delivered <=> 1)",
+    **{name: f"{column} IS NULL" for name, column in WARNINGS.items()},
+}
 
 
 class ChecksFailed(Exception):
@@ -55,33 +64,37 @@ def check_facts(staged_facts: DataFrame, dim_order: DataFrame) -> DataFrame:
 
     The facts are read once, and their distinct order ids are counted as bits.
     """
-    faults = {
-        "flag_sum": "NOT (orders_delivered + orders_not_delivered <=> 1)",
-        **{name: f"{column} IS NULL" for name, column in WARNINGS.items()},
-    }
     blocks = staged_facts.groupBy(block_of("order_id")).agg(
         F.bit_count(block_mask("order_id")).alias("orders_in_fact"),
-        *(F.expr(f"count_if({fault}) AS {name}") for name, fault in faults.items()),
+        *(F.expr(f"count_if({fault}) AS {name}") for name, fault in _FAULTS.items()),
     )
-    counts = union_all([blocks, dim_order.selectExpr("count(*) AS orders")])
-    return _as_results(
-        counts.selectExpr(
-            "sum(orders) - coalesce(sum(orders_in_fact), 0) AS fact_completeness",
-            *(f"coalesce(sum({name}), 0) AS {name}" for name in faults),
-        )
+    return _fact_results(blocks, dim_order)
+
+
+def check_keyed_facts(fact_orders: DataFrame, dim_order: DataFrame, posts: DataFrame) -> DataFrame:
+    """What `check_facts` would find if each fact were repeated for its employee's `posts`.
+
+    `posts` are the `employee_assignments`. Facts are counted per employee and only the counts are
+    multiplied, so no order is joined again.
+    """
+    measures = "employee_key", "orders_delivered", "orders_not_delivered"
+    alike = fact_orders.groupBy(*measures, F.expr("sign(customer_key) AS customer_key")).count()
+    faults = alike.join(posts, "employee_key", "left").selectExpr(
+        *(f"IF({fault}, count, 0) AS {name}" for name, fault in _FAULTS.items())
     )
+    in_fact = count_keys(fact_orders, "order_id").selectExpr("n_keys AS orders_in_fact")
+    return _fact_results(union_all([faults, in_fact]), dim_order)
+
+
+def check_dimensions(staged: Tables) -> DataFrame:
+    """The checks that the `CHECKED_KEYS` are unique."""
+    return union_all(check_unique_key(staged[name], key) for name, key in CHECKED_KEYS.items())
 
 
 def check_tables(staged: Tables) -> DataFrame:
-    """All checks on the `CHECKED_TABLES`, which is all but the one of the calendar."""
-    return union_all(
-        [
-            check_unique_key(staged["dim_customer"], "customer_code"),
-            check_unique_key(staged["dim_employee"], "employee_code"),
-            check_unique_key(staged["dim_order"], "order_id"),
-            check_facts(staged["fact_orders_staged"], staged["dim_order"]),
-        ]
-    )
+    """All checks but the one of the calendar."""
+    facts = check_facts(staged["fact_orders_staged"], staged["dim_order"])
+    return check_dimensions(staged).unionByName(facts)
 
 
 def check_model(staged: Tables, order_rows: DataFrame) -> DataFrame:
@@ -101,6 +114,16 @@ def enforce(results: DataFrame) -> None:
         raise ChecksFailed(failures)
 
 
+def _fact_results(fact_counts: DataFrame, dim_order: DataFrame) -> DataFrame:
+    counts = union_all([fact_counts, dim_order.selectExpr("count(*) AS orders")])
+    return _as_results(
+        counts.selectExpr(
+            "sum(orders) - coalesce(sum(orders_in_fact), 0) AS fact_completeness",
+            *(f"coalesce(sum({name}), 0) AS {name}" for name in _FAULTS),
+        )
+    )
+
+
 def _as_results(observations: DataFrame) -> DataFrame:
     """Turn one row with a column per check into one row per check."""
     results = observations.unpivot([], None, "check_name", "observed")

@@ -7,17 +7,25 @@ from pyspark.sql import functions as F
 
 from starmart.functions.cells import parse_id, parse_timestamp
 from starmart.model.calendar import build_calendar
+from starmart.model.facts import build_staged_facts
 from starmart.model.star import StarSchema
+from starmart.model.territories import with_home_territory, with_region
 from starmart.model.updates import current_orders
-from starmart.model.view import customer_labels
+from starmart.model.view import (
+    CUSTOMER_COLUMNS,
+    DAY_COLUMNS,
+    VIEW_COLUMNS,
+    customer_labels,
+    employee_labels,
+)
 from starmart.operators.columns import union_all
 from starmart.operators.lookup import lookup
 from starmart.quality import checks, profile, reconcile, unmatched
-from starmart.reports.counts import as_view_rows
+from starmart.reports.counts import as_view_rows, labeled_customers, tally_with_labels
 from starmart.session import run_for_each
 from starmart.sources.landed import LandedTables
 from starmart.sources.schemas import MODEL_SOURCES
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import materialize, scratch_folder
 from starmart.storage.versions import VersionedFolder
 
 # A shorter calendar, checked beside the full one to show how many orders it would leave out.
@@ -73,21 +81,52 @@ def reconcile_missing_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten checks of the staged model, with its own calendar and with the narrowed one."""
     star = StarSchema.from_folder(spark, source_dir)
-    narrowed = build_calendar(star.date_bounds, *NARROWED_CALENDAR)
-    calendars = {"default": star.dim_date, "narrowed": narrowed}
+    names = "date_bounds", *checks.CHECKED_KEYS
+    staged = run_for_each(spark, lambda name: materialize(getattr(star, name), name), names)
+    staged["fact_orders_staged"] = build_staged_facts(staged, star.assignments, star.territories)
+    calendars = {
+        name: build_calendar(staged["date_bounds"], *bounds)
+        for name, bounds in {"default": (), "narrowed": NARROWED_CALENDAR}.items()
+    }
     coverage = (
         checks.check_date_coverage(days, star.union_orders).withColumn("calendar", F.lit(name))
         for name, days in calendars.items()
     )
     # The calendar plays no part in the other checks, so they are measured once for both.
-    others = checks.check_tables({name: getattr(star, name) for name in checks.CHECKED_TABLES})
-    others = others.select(F.explode(F.lit(list(calendars))).alias("calendar"), "*")
-    return union_all([others, *coverage])
+    for_both = F.explode(F.lit(list(calendars))).alias("calendar")
+    return union_all([checks.check_tables(staged).select(for_both, "*"), *coverage])
 
 
 def null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The missing values of each column of the order view."""
-    return profile.null_profile(StarSchema.from_folder(spark, source_dir).order_view)
+    """The missing values of each column of the order view.
+
+    The view is not built. Orders are counted per customer and per employee, and a surrogate key
+    counts as missing where the code finds no row.
+    """
+    star = StarSchema.from_folder(spark, source_dir)
+    orders = star.orders.withColumn("is_dated", F.expr("nvl2(order_date, true, NULL)"))
+    customers = labeled_customers(star).withColumn("customer_key", F.lit(True))
+    regions = star.regions.withColumn("region_key", F.lit(True))
+    employees = with_home_territory(
+        employee_labels(star.employees).withColumn("employee_key", F.lit(True)),
+        star.assignments,
+        with_region(star.territories, regions),
+    ).withColumnRenamed("territory_code", "territory_key")
+
+    of_customer = "customer_key", *CUSTOMER_COLUMNS
+    of_employee = "employee_key", "employee", "territory_key", "territory_name"
+    of_employee += "region_key", "region_name"
+    of_day = "date_key", *DAY_COLUMNS
+    filled = (name for name in VIEW_COLUMNS if name not in of_customer + of_employee + of_day)
+    per_customer = tally_with_labels(orders, customers, "customer_code")
+    per_employee = tally_with_labels(orders, employees, "employee_code", "is_dated").selectExpr(
+        "total_orders",
+        *of_employee,
+        *(f"is_dated AS {name}" for name in of_day),
+        *(f"true AS {name}" for name in filled),
+    )
+    parts = per_customer.select("total_orders", *of_customer), per_employee
+    return profile.null_profile(*parts, weight="total_orders")
 
 
 def missing_customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import drop_null_keys, small_table, union_all
 from starmart.operators.ranking import top
-from starmart.quality.profile import source_key
+from starmart.quality.profile import source_key, with_source_key
 from starmart.session import run_for_each
 from starmart.sources.landed import Tables
 from starmart.sources.schemas import DB, SHEETS
@@ -74,7 +74,8 @@ def _keyed(sources: Tables, table: str, source: str) -> DataFrame:
     """Customer ids are text in the database, so the sheets' numbers are compared as text too."""
     name = f"{source}_{table}"
     (key,) = source_key(name)
-    return sources[name].withColumn("_key", key.cast("string") if table == "customers" else key)
+    rows = with_source_key(sources[name], name)
+    return rows.withColumn("_key", key.cast("string") if table == "customers" else key)
 
 
 def _key_counts(sources: Tables, table: str) -> DataFrame:

@@ -4,7 +4,9 @@ Counting per customer or employee first and joining their labels afterwards move
 instead of one per order, and makes a customer with a third of all orders as cheap as any other.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import ColumnOrName
@@ -24,8 +26,14 @@ def addends(rows: DataFrame) -> dict[str, str]:
 
 def tally(rows: DataFrame, *by: ColumnOrName) -> DataFrame:
     """The three counts per group, from rows of the order view or from a finer tally."""
-    sums = (F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in addends(rows).items())
-    return rows.groupBy(*by).agg(*sums)
+    return rows.groupBy(*by).agg(*_sums(rows))
+
+
+def tally_each(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> DataFrame:
+    """Several tallies from one pass. `counted_by` names the first column of a row's grouping."""
+    cases = " ".join(f"WHEN grouping({by[0]}) = 0 THEN '{by[0]}'" for by in groupings)
+    grouped = rows.groupingSets(groupings, *(column for by in groupings for column in by))
+    return grouped.agg(*_sums(rows), F.expr(f"CASE {cases} END AS counted_by"))
 
 
 def as_view_rows(orders: DataFrame) -> DataFrame:
@@ -55,3 +63,7 @@ def labeled_employees(star: StarSchema) -> DataFrame:
 def tally_with_labels(orders: DataFrame, labels: DataFrame, code: str, *by: str) -> DataFrame:
     """The counts per `code` and `by`, with the labels of that code, which are null if unknown."""
     return tally(as_view_rows(orders), code, *by).join(labels, code, "left")
+
+
+def _sums(rows: DataFrame) -> list[Column]:
+    return [F.expr(f"coalesce(sum({term}), 0) AS {name}") for name, term in addends(rows).items()]

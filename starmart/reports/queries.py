@@ -5,6 +5,7 @@ assigns no surrogate keys, and counts or cuts the orders before it joins them to
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -139,8 +140,11 @@ def filter_orders(
     spark: SparkSession, source_dir: str, selection: Selection = CORE_TEAM
 ) -> DataFrame:
     """The orders that pass the year, employee, region and territory filters."""
-    star = StarSchema.from_folder(spark, source_dir)
-    return listings.filter_orders(_with_labels(star, as_view_rows(star.orders)), selection)
+    star, year = StarSchema.from_folder(spark, source_dir), Selection(year=selection.year)
+    orders, probe = (year.apply(as_view_rows(rows)) for rows in (star.orders, star.union_orders))
+    team = materialize(replace(selection, year=None).apply(labeled_employees(star)), "employees")
+    labeled = lookup_parties(orders, labeled_customers(star), team, probe)
+    return listings.filter_orders(labeled, selection)
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from starmart.operators.columns import ddl
-from starmart.sources.schemas import SCHEMAS
+from starmart.operators.columns import add_missing_columns, ddl
+from starmart.sources.schemas import ALTERNATE_COLUMNS, OPTIONAL_IDS, SCHEMAS
 from starmart.storage.location import Location
 from starmart.storage.versions import VersionedFolder, table_in
 
@@ -17,18 +17,23 @@ Tables = Mapping[str, DataFrame]
 class LandedTables(Mapping[str, DataFrame]):
     """The source tables in a folder, each opened on first use and with its declared schema.
 
-    A missing table is an error when it is asked for, and a missing column reads as null. If the
-    folder is a landing area written by the extract job, its latest extract is read.
+    A missing table is an error when it is asked for, and a missing column reads as null. Only an
+    absent customer id stays absent. If the folder is a landing area written by the extract job, its
+    latest extract is read, with all further columns that the database had.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         landing = VersionedFolder(Location(spark, folder))
-        self.folder = landing.current() if landing.versions() else landing.root
+        self._is_extract = bool(landing.versions())
+        self.folder = landing.current() if self._is_extract else landing.root
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = table_in(self.folder, name).read(SCHEMAS[name])
+            if self._is_extract or name in OPTIONAL_IDS or name in ALTERNATE_COLUMNS:
+                self._opened[name] = as_source(self.as_stored(name), name)
+            else:
+                self._opened[name] = table_in(self.folder, name).read(SCHEMAS[name])
         return self._opened[name]
 
     def __contains__(self, name: object) -> bool:
@@ -51,6 +56,22 @@ class LandedTables(Mapping[str, DataFrame]):
         return reader.parquet(table_in(self.folder, f"{{{name}}}").path)
 
 
+def as_source(stored: DataFrame, name: str) -> DataFrame:
+    """A stored table with the declared columns of the source `name`, and all its others.
+
+    Declared columns get their declared type, except that a decimal keeps all its digits.
+    """
+    schema = dict(SCHEMAS[name])
+    if name in OPTIONAL_IDS and OPTIONAL_IDS[name] not in stored.columns:
+        del schema[OPTIONAL_IDS[name]]
+    casts = {
+        column: stored[column].cast(schema[column])
+        for column, kind in stored.dtypes
+        if schema.get(column, kind) != kind and not schema[column].startswith("decimal")
+    }
+    return add_missing_columns(stored.withColumns(casts), schema)
+
+
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     """A reader of arriving files that takes every one of them.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources import workbooks
 from starmart.sources.landed import LandedTables
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import lasting_folder, materialize
 
 
 def ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def ingest_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
     files = LandedTables(spark, source_dir)["workbook_files"]
     status = workbooks.workbook_status(files, workbooks.decode_workbooks(files))
     stored = materialize(status, "workbook-status")
-    workbooks.log_skipped(workbooks.skipped_workbooks(stored))
+    workbooks.report_skipped(workbooks.skipped_workbooks(stored), lasting_folder(spark, "skipped"))
     return stored.drop("error")
 
 
@@ -37,5 +37,6 @@ def ingest_workbook_employees(spark: SparkSession, source_dir: str) -> DataFrame
 def _ingest(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     files = LandedTables(spark, source_dir)["workbook_files"]
     decoded = materialize(workbooks.decode_workbooks(files, [table]), "workbook-cells")
-    workbooks.log_skipped(workbooks.unreadable_workbooks(decoded))
+    unreadable = workbooks.unreadable_workbooks(decoded)
+    workbooks.report_skipped(unreadable, lasting_folder(spark, "skipped"))
     return workbooks.workbook_rows(decoded, table)

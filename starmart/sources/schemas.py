@@ -105,3 +105,12 @@ UPDATE_TABLES: dict[str, Schema] = {
 
 MODEL_SOURCES = {**DB_TABLES, **SHEET_TABLES}
 SCHEMAS = {**MODEL_SOURCES, **UPDATE_TABLES, "workbook_files": WORKBOOK_FILES}
+
+# Columns that some databases have beside or instead of a declared one. Each row may fill either.
+ALTERNATE_COLUMNS: dict[str, Schema] = {
+    "db_customers": {"company": "string", "region": "string"},
+    "db_employees": {"job_title": "string"},
+}
+
+# A customer table may lack its id column. Its rows are then coded by their position.
+OPTIONAL_IDS = {"db_customers": "customer_id", "xl_customers": "id"}

@@ -22,13 +22,12 @@ from starmart.operators.sizing import spread
 from starmart.sources import xlsx
 from starmart.sources.landed import file_stream
 from starmart.sources.schemas import SHEET_TABLES
+from starmart.storage.location import Location
 
 log = logging.getLogger(__name__)
 
 cloudpickle.register_pickle_by_value(xlsx)
 
-LOGGED_FILES = 10
-
 # For each workbook: its columns, their types, and the headers they answer to, preferred one first.
 LAYOUTS = {
     "orders": {
@@ -143,13 +142,11 @@ def unreadable_workbooks(decoded: DataFrame) -> DataFrame:
     return decoded.where("error IS NOT NULL").select("file_name", "error")
 
 
-def log_skipped(skipped: DataFrame) -> None:
-    """Log the number of rows of `file_name` and `error`, and the first few of them."""
-    first = skipped.orderBy("file_name").limit(LOGGED_FILES).collect()
-    for file_name, error in first:
-        log.warning("skipped %s: %s", file_name, error)
-    if len(first) == LOGGED_FILES:
-        log.warning("skipped %d workbooks in all", skipped.count())
+def report_skipped(skipped: DataFrame, place: Location) -> None:
+    """If any workbook was skipped, store all rows of `file_name` and `error`, and log where."""
+    if n_skipped := skipped.count():
+        place.write(skipped)
+        log.warning("skipped %d workbooks, which are all listed in %s", n_skipped, place)
 
 
 def workbook_status(files: DataFrame, decoded: DataFrame) -> DataFrame:

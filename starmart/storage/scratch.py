@@ -13,9 +13,14 @@ from starmart.storage.location import Location
 _open_blocks: list[list[Location]] = []
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def lasting_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder below the one that the session names in `spark.checkpoint.dir`."""
-    folder = Location(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    return Location(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A `lasting_folder` that an enclosing `scratch_cleanup` block deletes."""
+    folder = lasting_folder(spark, purpose)
     if _open_blocks:
         _open_blocks[-1].append(folder)
     return folder

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.dates import month_start
 from starmart.model.updates import current_orders
+from starmart.operators.pruning import KeySet
 from starmart.reports.counts import as_view_rows, tally
 from starmart.session import run_together
 from starmart.storage.location import Location
@@ -39,7 +40,7 @@ class MonthlyDeliveryStream(StreamingJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = as_view_rows(current_orders(batch))
-        known = self._orders.read(before=batch_id, keys=batch)
+        known = self._orders.read(before=batch_id, keys=KeySet(batch, "order_id"))
         newer = (
             arrived.withColumn("month_start", month_start(arrived.order_date))
             .join(known.selectExpr("order_id", "struct(*) AS replaced"), "order_id", "left")

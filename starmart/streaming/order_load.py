@@ -2,70 +2,56 @@
 
 As in the batch load, stored orders never change and a new order keeps its earliest version. That
 version may be the last to arrive, so streamed orders lie in an area of the warehouse in which they
-can still be replaced, each in one row with its fact. They get their `fact_key` when a batch load
-stores them for good.
+can still be replaced, each in one row with its fact. Every reader of the warehouse sees them at
+once. They get their `fact_key` when the next batch load takes them over.
 """
 
 from pyspark.sql import DataFrame
 
-from starmart.model.calendar import describe_days
 from starmart.model.facts import employee_keys, with_fact_columns
 from starmart.model.orders import shape_db_orders
-from starmart.model.tables import DIM_DATE, DIM_ORDER, FACT_ORDERS
+from starmart.model.tables import DIM_ORDER
 from starmart.model.updates import earliest_versions
-from starmart.operators.columns import conform_to_target
 from starmart.operators.dedupe import new_rows_only
+from starmart.operators.pruning import KeySet
+from starmart.storage.scratch import materialize
 from starmart.streaming.job import StreamingJob
-from starmart.streaming.state import StreamedTable
-from starmart.warehouse.store import Warehouse
-
-_AREA = "_streamed"
-_FACT = {name: kind for name, kind in FACT_ORDERS.schema.items() if name != "fact_key"}
-_ORDER_WITH_FACT = {**DIM_ORDER.schema, **_FACT, "extracted_at": "timestamp_ntz"}
+from starmart.warehouse.store import OPEN_FACT, Warehouse
 
 
 class OrderLoadStream(StreamingJob):
     """Loads the orders that a warehouse lacks from a stream of `db_order_updates` rows."""
 
     def __init__(self, warehouse: Warehouse, assignments: DataFrame):
-        super().__init__(warehouse.root / _AREA)
+        super().__init__(warehouse.stream_area)
         self._warehouse = warehouse
         self._assignments = assignments
-        self._orders = _streamed_orders(warehouse)
+        self._orders = warehouse.streamed_orders
+        self._employees_by_run: dict[int, DataFrame] = {}
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        read = self._warehouse.read
+        read, arrived = self._warehouse.read, KeySet(batch, "order_id")
         versions = shape_db_orders(batch, "extracted_at")
-        arrived_ids = batch.select("order_id").distinct()
-        # In this direction, a small batch is broadcast and the stored orders are not shuffled.
-        stored = read(DIM_ORDER.name).join(arrived_ids, "order_id", "left_semi")
-        known = self._orders.read(before=batch_id, keys=batch)
+        stored = arrived.rows_of(read(DIM_ORDER.name))
+        known = self._orders.read(before=batch_id, keys=arrived)
         earlier = (
             new_rows_only(earliest_versions(versions, "order_id"), stored, ["order_id"])
             .join(known.selectExpr("order_id", "extracted_at AS known_at"), "order_id", "left")
             .where("known_at IS NULL OR extracted_at < known_at")
         )
-        employees = employee_keys(read("dim_employee"), self._assignments, read("dim_territory"))
-        resolved = with_fact_columns(earlier, read("dim_customer"), employees, probe=versions)
+        resolved = with_fact_columns(earlier, read("dim_customer"), self._employees(), versions)
         self._orders.write(batch_id, resolved)
 
     def result(self) -> DataFrame:
         """The fact of each streamed order, with the `extracted_at` of the version that stands."""
-        return self._orders.read().selectExpr(*_FACT, "extracted_at")
-
-
-def tables_with_streamed_orders(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """A snapshot of the warehouse that includes the streamed orders, their facts and their days."""
-    tables = warehouse.snapshot()
-    if not (warehouse.root / _AREA).exists():
-        return tables
-    streamed = _streamed_orders(warehouse).read()
-    days = describe_days(streamed.selectExpr("order_date AS date_value").distinct())
-    for table, rows in ((DIM_DATE, days), (DIM_ORDER, streamed), (FACT_ORDERS, streamed)):
-        new_rows = new_rows_only(rows, tables[table.name], table.natural_key)
-        tables[table.name] = tables[table.name].union(conform_to_target(new_rows, table.schema))
-    return tables
-
-
-def _streamed_orders(warehouse: Warehouse) -> StreamedTable:
-    return StreamedTable(warehouse.root / _AREA / "orders", _ORDER_WITH_FACT, "order_id")
+        return self._orders.read().selectExpr(*OPEN_FACT, "extracted_at")
+
+    def _employees(self) -> DataFrame:
+        """The employees' keys, which are resolved again only when a load has changed them."""
+        names = "dim_employee", "dim_territory"
+        run = max(number for name in names for number in self._warehouse.runs_in(name))
+        if run not in self._employees_by_run:
+            employees, territories = map(self._warehouse.read, names)
+            keys = employee_keys(employees, self._assignments, territories)
+            self._employees_by_run = {run: materialize(keys, "employee-keys")}
+        return self._employees_by_run[run]

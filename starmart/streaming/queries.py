@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model.star import StarSchema
+from starmart.model.tables import FACT_ORDERS
+from starmart.model.updates import with_latest_extracts
 from starmart.sources.landed import LandedTables
 from starmart.storage.scratch import scratch_folder
 from starmart.streaming.country_stats import CountryStatsStream
 from starmart.streaming.monthly_delivery import MonthlyDeliveryStream
 from starmart.streaming.order_load import OrderLoadStream
 from starmart.streaming.workbook_intake import WorkbookIntakeStream
-from starmart.warehouse.load import load_warehouse
+from starmart.warehouse.load import load_warehouse, try_load
 from starmart.warehouse.store import Warehouse
 
 
@@ -22,6 +24,23 @@ def stream_order_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return job.catch_up(sources.stream("db_order_updates"))
 
 
+def adopt_streamed_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a warehouse, stream into it and load again; return each fact and where it came from."""
+    sources = LandedTables(spark, source_dir)
+    warehouse, star = Warehouse(scratch_folder(spark, "warehouse")), StarSchema(spark, sources)
+    first = try_load(warehouse, star)
+    if not first.violations:
+        OrderLoadStream(warehouse, star.assignments).catch_up(sources.stream("db_order_updates"))
+        try_load(warehouse, StarSchema(spark, with_latest_extracts(sources)))
+    tables = warehouse.snapshot()
+    streamed = f"coalesce(fact_key > {first.inserted[FACT_ORDERS.name]}, true) AS streamed"
+    return (
+        tables[FACT_ORDERS.name]
+        .join(tables["dim_order"], "order_id", "left")
+        .selectExpr(*FACT_ORDERS.columns, "customer_code", "shipped_date", streamed)
+    )
+
+
 def stream_monthly_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delivered and undelivered orders per month, from the stream of later extracts."""
     job = MonthlyDeliveryStream(scratch_folder(spark, "monthly-delivery"))

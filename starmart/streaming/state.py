@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.columns import Schema, conform_to_target, ddl, small_table
 from starmart.operators.dedupe import keep_first
+from starmart.operators.pruning import KeySet
 from starmart.storage.location import Location
 from starmart.storage.versions import VersionedFolder
 
@@ -16,7 +17,8 @@ class StreamedTable:
 
     Reading keeps the newest row of each key. Every `rewrite_every`-th batch writes the whole table
     instead, which bounds the number of versions to read. The cost of writing thus follows the size
-    of a batch and not that of the table, which may be far too large for a state store.
+    of a batch and not that of the table, which may be far too large for a state store. Each
+    version is laid out by key, so a batch reads only the key ranges that it touches.
     """
 
     def __init__(
@@ -28,11 +30,11 @@ class StreamedTable:
         self._folder = VersionedFolder(root)
         self._stored_schema = {**schema, "_batch_id": "bigint"}
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table, or its state `before` a batch. `keys` narrows it before any shuffle."""
+    def read(self, before: int | None = None, keys: KeySet | None = None) -> DataFrame:
+        """The table, or its state `before` a batch. `keys` narrows it in the scan."""
         rows = self._history(before)
         if keys is not None:
-            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+            rows = keys.rows_of(rows)
         return self._newest(rows).selectExpr(*self.schema)
 
     def write(self, batch_id: int, changed: DataFrame) -> None:
@@ -45,7 +47,7 @@ class StreamedTable:
         if is_rewrite and batch_id:
             rows = self._newest(self._history(batch_id).unionByName(rows))
         with self._folder.new_version(batch_id) as version:
-            rows.write.parquet(version.path)
+            rows.orderBy(self.key).write.parquet(version.path)
         if is_rewrite:
             # The stretch just replaced stays, as someone may still be reading it.
             self._folder.expire(below=batch_id - self.rewrite_every)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.pruning import KeySet
 from starmart.session import run_together
 from starmart.sources.schemas import SHEET_POSITION
 from starmart.sources.workbooks import (
@@ -51,7 +52,7 @@ class WorkbookIntakeStream(StreamingJob):
     def _contest(self, decoded: DataFrame, batch_id: int) -> DataFrame:
         """The winner among the batch's rows of an order and the winner so far."""
         arrived = workbook_rows(decoded, "orders").where("order_id IS NOT NULL")
-        known = self._orders.read(before=batch_id, keys=arrived)
+        known = self._orders.read(before=batch_id, keys=KeySet(arrived, "order_id"))
         winner = f"min_by(struct({', '.join(_ORDER_ROW)}), struct({', '.join(SHEET_POSITION)}))"
         return (
             known.unionByName(arrived.withColumn("n_rows", F.lit(1)))

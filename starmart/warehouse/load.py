@@ -2,7 +2,8 @@
 
 Loads only insert. A row whose natural key is stored is skipped, so a load can be repeated, stored
 keys never change, and an order that ships after its first load stays undelivered. For tables that
-should follow such changes, see `merge`.
+should follow such changes, see `sync`. Orders that a stream has added count as stored: a load
+takes them over as they are, and gives their facts a key.
 """
 
 import logging
@@ -11,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+from starmart.model.calendar import build_calendar, widen_bounds
 from starmart.model.customers import CUSTOMER_ORDER
 from starmart.model.employees import EMPLOYEE_ORDER
 from starmart.model.facts import employee_keys, with_fact_columns
@@ -27,9 +29,10 @@ from starmart.model.tables import (
     Table,
 )
 from starmart.model.territories import REGION_ORDER, TERRITORY_ORDER, build_bridge, with_region
+from starmart.operators.columns import union_all
 from starmart.operators.dedupe import keep_first, new_id_masks, new_rows_only, rows_in_masks
 from starmart.session import run_for_each, run_together
-from starmart.storage.scratch import materialized
+from starmart.storage.scratch import materialize, materialized
 from starmart.warehouse.audit import CONSTRAINTS, broken_rows, find_violations
 from starmart.warehouse.batch import Batch
 from starmart.warehouse.store import Warehouse
@@ -42,12 +45,14 @@ class LoadReport:
     """What a load offered and, if it was rejected, why.
 
     `offered` and `broken` count rows by table, and `violations` counts by constraint name.
+    `n_adopted` counts the streamed orders that were taken over.
     """
 
     run: int
     offered: dict[str, int]
     violations: dict[str, int] = field(default_factory=dict)
     broken: dict[str, int] = field(default_factory=dict)
+    n_adopted: int = 0
 
     @property
     def inserted(self) -> dict[str, int]:
@@ -81,11 +86,14 @@ def try_load(warehouse: Warehouse, star: StarSchema) -> LoadReport:
 def stage_load(warehouse: Warehouse, star: StarSchema) -> Batch:
     """Stage the new rows of all eight tables without storing them, as for a dry run."""
     batch = Batch(warehouse)
-    _stage_dimensions(batch, star)
+    if (streamed := warehouse.waiting_orders()) is not None:
+        streamed = materialize(streamed, "streamed-orders")
+        batch.n_adopted = streamed.count()
+    _stage_dimensions(batch, star, streamed)
     run_together(
         warehouse.spark,
         lambda: _stage_bridge(batch, star.assignments),
-        lambda: _stage_facts(batch, star.assignments),
+        lambda: _stage_facts(batch, star.assignments, streamed),
     )
     return batch
 
@@ -114,7 +122,8 @@ def finish_load(batch: Batch, audit: bool = True) -> LoadReport:
     batch.commit()
     for name, n_rows in batch.row_counts.items():
         log.info("load %d inserted %d rows into %s", batch.run, n_rows, name)
-    return LoadReport(batch.run, batch.row_counts)
+    log.info("load %d took over %d streamed orders", batch.run, batch.n_adopted)
+    return LoadReport(batch.run, batch.row_counts, n_adopted=batch.n_adopted)
 
 
 def audit_load(batch: Batch) -> None:
@@ -136,7 +145,9 @@ def audit_load(batch: Batch) -> None:
     raise LoadRejected(LoadReport(batch.run, batch.row_counts, violations, broken))
 
 
-def _stage_dimensions(batch: Batch, star: StarSchema) -> None:
+def _stage_dimensions(batch: Batch, star: StarSchema, streamed: DataFrame | None) -> None:
+    bounds = star.date_bounds if streamed is None else widen_bounds(star.date_bounds, streamed)
+
     def stage_places() -> None:
         batch.offer(DIM_REGION, star.regions, REGION_ORDER)
         territories = with_region(star.territories, batch.grown(DIM_REGION.name))
@@ -144,23 +155,25 @@ def _stage_dimensions(batch: Batch, star: StarSchema) -> None:
 
     run_together(
         star.spark,
-        lambda: _stage_orders(batch, star),
+        lambda: _stage_orders(batch, star, streamed),
         lambda: batch.offer(DIM_CUSTOMER, star.customers, CUSTOMER_ORDER),
         lambda: batch.offer(DIM_EMPLOYEE, star.employees, EMPLOYEE_ORDER),
-        lambda: batch.offer(DIM_DATE, star.dim_date),
+        lambda: batch.offer(DIM_DATE, build_calendar(bounds, star.first_day, star.last_day)),
         stage_places,
     )
 
 
-def _stage_orders(batch: Batch, star: StarSchema) -> None:
+def _stage_orders(batch: Batch, star: StarSchema, streamed: DataFrame | None) -> None:
     """A later load offers mostly stored orders, which are ruled out without being shuffled."""
-    if batch.warehouse.is_empty(DIM_ORDER.name):
+    adopted = [streamed.selectExpr(*DIM_ORDER.columns)] if batch.n_adopted else []
+    if batch.warehouse.is_empty(DIM_ORDER.name) and not adopted:
         batch.offer(DIM_ORDER, star.orders)
         return
-    masks = new_id_masks(star.union_orders, batch.stored[DIM_ORDER.name], "order_id")
-    with materialized(masks, "new-order-ids") as new_ids:
-        if not new_ids.isEmpty():
-            batch.stage(DIM_ORDER, rows_in_masks(star.orders, new_ids, "order_id"))
+    known = union_all([batch.stored[DIM_ORDER.name], *adopted])
+    with materialized(new_id_masks(star.union_orders, known, "order_id"), "new-ids") as new_ids:
+        new_orders = [] if new_ids.isEmpty() else [rows_in_masks(star.orders, new_ids, "order_id")]
+        if new_orders or adopted:
+            batch.stage(DIM_ORDER, union_all(new_orders + adopted))
 
 
 def _stage_bridge(batch: Batch, assignments: DataFrame) -> None:
@@ -168,8 +181,11 @@ def _stage_bridge(batch: Batch, assignments: DataFrame) -> None:
     batch.offer(BRIDGE, build_bridge(assignments, employees, territories))
 
 
-def _stage_facts(batch: Batch, assignments: DataFrame) -> None:
-    """Facts are derived from the orders as stored, and point at the dimensions as grown."""
+def _stage_facts(batch: Batch, assignments: DataFrame, streamed: DataFrame | None = None) -> None:
+    """Facts are derived from the orders as stored, and point at the dimensions as grown.
+
+    Those of `streamed` orders keep the references that the stream gave them.
+    """
     orders = _orders_without_facts(batch)
     if orders is None:
         return
@@ -177,6 +193,8 @@ def _stage_facts(batch: Batch, assignments: DataFrame) -> None:
     keys = employee_keys(grown[DIM_EMPLOYEE.name], assignments, grown[DIM_TERRITORY.name])
     with materialized(keys, "employee-keys") as employees:
         facts = with_fact_columns(orders, grown[DIM_CUSTOMER.name], employees)
+        if streamed is not None:
+            facts = union_all([new_rows_only(facts, streamed, FACT_ORDERS.natural_key), streamed])
         batch.stage(FACT_ORDERS, facts, measure_on=orders)
 
 

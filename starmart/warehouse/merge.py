@@ -7,15 +7,15 @@ that finishes the new one, never a mix. Merging the same extracts again changes
 from pyspark.sql import DataFrame
 
 from starmart.model.customers import shape_db_customers
-from starmart.model.tables import DIM_CUSTOMER, DIM_ORDER
+from starmart.model.tables import DIM_CUSTOMER, DIM_ORDER, Table
 from starmart.model.updates import current_orders, latest_versions
 from starmart.operators.columns import Schema, conform_to_target, small_table, union_all
-from starmart.operators.dedupe import new_rows_only
 from starmart.operators.merge import INSERTED, upsert
 from starmart.operators.numbering import number_rows
 from starmart.reports.counts import as_view_rows
 from starmart.reports.trends import monthly_delivery_split
 from starmart.storage.location import Location
+from starmart.storage.scratch import materialize, materialized
 from starmart.storage.versions import VersionedFolder
 
 MONTHLY_SUMMARY = {"month_start": "date", "delivered": "bigint", "not_delivered": "bigint"}
@@ -50,23 +50,29 @@ class MergedTable:
 def upsert_orders(orders: MergedTable, db_order_updates: DataFrame) -> DataFrame:
     """Merge each order's latest extract into a stored `dim_order`; return it with the outcomes."""
     (key,) = DIM_ORDER.natural_key
-    merged = upsert(orders.read(), current_orders(db_order_updates), key)
-    return orders.store(merged, outcome="string")
+    with materialized(current_orders(db_order_updates), "latest-orders") as latest:
+        return orders.store(upsert(orders.read(), latest, key), outcome="string")
 
 
 def upsert_customers(customers: MergedTable, db_customer_updates: DataFrame) -> DataFrame:
-    """Merge each customer's latest extract into a stored `dim_customer`, as `upsert_orders` does.
+    """Merge each customer's latest extract into a stored `dim_customer`, as `merge_keyed` does."""
+    latest = shape_db_customers(latest_versions(db_customer_updates, "customer_id"))
+    with materialized(latest, "latest-customers") as incoming:
+        merged = merge_keyed(customers.read(), incoming, DIM_CUSTOMER)
+        return customers.store(merged, outcome="string")
+
 
-    Stored keys stay as they are. New customers are numbered after the highest, by their code.
+def merge_keyed(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
+    """`upsert` for a table with a surrogate key.
+
+    Stored keys stay as they are. New rows are numbered after the highest, by their natural key.
     """
-    key, (code,) = DIM_CUSTOMER.surrogate_key, DIM_CUSTOMER.natural_key
-    stored = customers.read()
-    latest = shape_db_customers(latest_versions(db_customer_updates, "customer_id"))
+    key, (code,) = table.surrogate_key, table.natural_key
+    merged, is_new = upsert(stored, incoming, code), f"outcome = '{INSERTED}'"
     highest_key = stored.selectExpr(f"max({key})").first()[0] or 0
-    added = number_rows(new_rows_only(latest, stored, [code]), key, [code], start=highest_key + 1)
-    known = upsert(stored, latest, code).where(f"outcome != '{INSERTED}'")
-    merged = union_all([known, added.selectExpr("*", f"'{INSERTED}' AS outcome")])
-    return customers.store(merged, outcome="string")
+    new_rows = materialize(merged.where(is_new).drop(key), "inserted-rows")
+    added = number_rows(new_rows, key, [code], start=highest_key + 1)
+    return union_all([merged.where(f"NOT {is_new}"), added])
 
 
 def refresh_monthly_summary(summary: MergedTable, orders: DataFrame) -> DataFrame:

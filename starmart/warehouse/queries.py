@@ -9,22 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import delivery_flags
-from starmart.model import view
+from starmart.model import history, view
 from starmart.model.customers import CUSTOMER_ORDER, shape_db_customers
 from starmart.model.star import StarSchema
-from starmart.model.tables import DIM_CUSTOMER, DIM_ORDER, TABLES
+from starmart.model.tables import DIM_CUSTOMER, DIM_ORDER, FACT_ORDERS, TABLES
 from starmart.model.updates import current_orders, overlay, with_latest_extracts
 from starmart.operators.columns import small_table
+from starmart.operators.lookup import lookup
+from starmart.operators.merge import INSERTED, UNCHANGED, UPDATED
+from starmart.plans.extract import land
 from starmart.reports.counts import as_view_rows
 from starmart.reports.trends import monthly_delivery_split
 from starmart.sources.embedded import embedded_database
+from starmart.sources.landed import LandedTables
 from starmart.storage.scratch import materialize, scratch_folder
-from starmart.warehouse import load, merge, publish
+from starmart.storage.versions import VersionedFolder
+from starmart.warehouse import load, merge, publish, sync
 from starmart.warehouse.store import Warehouse
 
 # A calendar that was closed at the end of this day has no room for the orders of later extracts.
 CLOSED_CALENDAR_END = date(2024, 12, 31)
 
+_LEGACY = "db_legacy_customers"
 _STAR_QUERY_TABLES = (
     "dim_date",
     "dim_region",
@@ -89,6 +95,62 @@ def load_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def load_legacy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land an older customer table that has no ids, and add its rows to the stored customers."""
+    warehouse, sources = _scratch_warehouse(spark), LandedTables(spark, source_dir)
+    customers = StarSchema(spark, sources).customers
+    load.load_dimension(warehouse, DIM_CUSTOMER, customers, CUSTOMER_ORDER, audit=False)
+    landing = VersionedFolder(scratch_folder(spark, "landing"))
+    landed = land({_LEGACY: sources.as_stored(_LEGACY)}, landing)[_LEGACY]
+    legacy = materialize(shape_db_customers(landed, "credit_limit"), "legacy-customers")
+    later = load.load_dimension(warehouse, DIM_CUSTOMER, legacy, ["source_position"], audit=False)
+    credit_limit = f"IF(load_run = {later.run}, credit_limit, NULL) AS credit_limit"
+    return (
+        warehouse.read(DIM_CUSTOMER.name, with_load_run=True)
+        .join(legacy.select("customer_code", "credit_limit"), "customer_code", "left")
+        .selectExpr(*DIM_CUSTOMER.columns, credit_limit)
+    )
+
+
+def sync_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load a warehouse and merge the later extracts into it; say what became of each fact."""
+    warehouse, star = _scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
+    is_loaded = not load.try_load(warehouse, star).violations
+    fact = f"struct({', '.join(FACT_ORDERS.columns)})"
+    before = warehouse.read(FACT_ORDERS.name).selectExpr("order_id", f"{fact} AS before")
+    if is_loaded:
+        sync.sync_warehouse(warehouse, star)
+    tables = warehouse.snapshot()
+    companies = tables[DIM_CUSTOMER.name].select("customer_key", "company")
+    outcome = f"""CASE WHEN before IS NULL THEN '{INSERTED}'
+        WHEN before <=> {fact} THEN '{UNCHANGED}' ELSE '{UPDATED}' END AS outcome"""
+    return (
+        lookup(tables[FACT_ORDERS.name], companies, "customer_key", ["order_id"])
+        .join(before, "order_id", "left")
+        .selectExpr(*FACT_ORDERS.columns, "company", outcome)
+    )
+
+
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every version of each customer, and count the orders placed under each."""
+    star = StarSchema.from_folder(spark, source_dir)
+    extracts = shape_db_customers(star.sources["db_customer_updates"], "extracted_at")
+    table = merge.MergedTable(scratch_folder(spark, "customer-history"), history.CUSTOMER_HISTORY)
+    versions = table.store(history.customer_versions(star.customers, extracts))
+    orders = overlay(star.dim_order, current_orders(star.sources["db_order_updates"]), "order_id")
+    return history.with_order_counts(versions, orders)
+
+
+def publish_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish two loads to an embedded database; return what it declares and holds per column."""
+    warehouse, star = _scratch_warehouse(spark), StarSchema.from_folder(spark, source_dir)
+    with embedded_database(spark) as database:
+        for state in (star, StarSchema(spark, with_latest_extracts(star.sources))):
+            load.try_load(warehouse, state)
+            publish.publish_tables(database, warehouse.loaded_tables())
+        return publish.describe_published(database)
+
+
 def star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a warehouse and join its stored facts to their five dimensions."""
     warehouse = _scratch_warehouse(spark)
@@ -103,7 +165,7 @@ def scan_warehouse_query(
     star = StarSchema.from_folder(spark, source_dir)
     tables = {name: getattr(star, name) for name in _STAR_QUERY_TABLES}
     with embedded_database(spark) as database:
-        publish.publish_tables(database, tables)
+        publish.publish_tables(database, tables, constrained=False)
         return materialize(publish.read_star(database, query), "star-query")
 
 

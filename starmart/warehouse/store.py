@@ -1,26 +1,42 @@
 """The warehouse as plain Parquet tables, loaded by writing, auditing and then publishing.
 
-    <root>/<table>/load_run=<n>/    the rows that load n added
+    <root>/<table>/load_run=<n>/    the rows that load n added, or with `_WHOLE` all rows anew
     <root>/_loads/<n>/<table>/      rows that load n has staged but not published
-    <root>/_loads/<n>/_APPROVED     present once load n has passed its audit
+    <root>/_loads/<n>/_OPEN         becomes `_APPROVED` by load n, or `_SUPERSEDED` by the next
+    <root>/_streamed/               orders that a stream has added since
+    <root>/_reports/<n>/            what run n has reported
 
 A load that stops before its approval has changed no table. One that stops after it is completed by
-the next load, with the rows and keys that were approved. Only one load may run at a time.
+the next load, with the rows and keys that were approved. Of loads that overlap, only the last to
+begin can commit.
 """
 
 import logging
 
 from pyspark.sql import DataFrame
 
-from starmart.model.tables import TABLES
-from starmart.operators.columns import small_table
+from starmart.model.calendar import describe_days
+from starmart.model.tables import DIM_DATE, DIM_ORDER, FACT_ORDERS, TABLES
+from starmart.operators.columns import conform_to_target, ddl, small_table
+from starmart.operators.dedupe import new_rows_only
+from starmart.operators.numbering import number_rows
+from starmart.operators.pruning import KeySet
 from starmart.session import run_for_each
 from starmart.storage.location import Location
+from starmart.streaming.state import StreamedTable
 
 log = logging.getLogger(__name__)
 
+OPEN_FACT = {name: kind for name, kind in FACT_ORDERS.schema.items() if name != "fact_key"}
+WHOLE_TABLE = "_WHOLE"
+
 # Creating a table counts as load 0, which adds a file without rows for readers to find the types.
 _CREATION = "load_run=0"
+_ORDER_WITH_FACT = {**DIM_ORDER.schema, **OPEN_FACT, "extracted_at": "timestamp_ntz"}
+
+
+class StaleLoad(Exception):
+    """Another load began after this one, so its keys may be taken. It has stored nothing."""
 
 
 class Warehouse:
@@ -29,6 +45,9 @@ class Warehouse:
     def __init__(self, root: Location):
         self.root = root
         self.spark = root.spark
+        self.stream_area = root / "_streamed"
+        streamed = self.stream_area / "orders"
+        self.streamed_orders = StreamedTable(streamed, _ORDER_WITH_FACT, "order_id")
 
     def create(self) -> None:
         """Create those of the tables that do not exist, empty and typed."""
@@ -41,14 +60,54 @@ class Warehouse:
         run_for_each(self.spark, create_table, TABLES)
 
     def read(self, name: str, with_load_run: bool = False) -> DataFrame:
-        """A table as it is stored now; rows published later do not show up in the result."""
-        rows = (self.root / name).read({**TABLES[name].schema, "load_run": "int"})
+        """A table as batch loads have stored it; rows published later do not show up in it."""
+        folders = [(self.root / name / f"load_run={run}").path for run in self.runs_in(name)]
+        reader = self.spark.read.schema(ddl({**TABLES[name].schema, "load_run": "int"}))
+        rows = reader.option("basePath", (self.root / name).path).parquet(*folders)
         return rows if with_load_run else rows.drop("load_run")
 
-    def snapshot(self) -> dict[str, DataFrame]:
-        """All tables. Children are listed first, so that a running load cannot leave orphans."""
+    def runs_in(self, name: str) -> list[int]:
+        """The loads whose rows make up a table: the last that wrote it whole, and all since."""
+        table, runs = self.root / name, []
+        folders = (folder.partition("=") for folder in table.names())
+        for run in sorted((int(n) for label, _, n in folders if label == "load_run"), reverse=True):
+            runs.append(run)
+            if (table / f"load_run={run}" / WHOLE_TABLE).exists():
+                break
+        if not runs:
+            raise FileNotFoundError(f"there is no table {table}")
+        return runs
+
+    def loaded_tables(self) -> dict[str, DataFrame]:
+        """All tables without streamed rows. Children are listed first, so none is an orphan."""
         return {name: self.read(name) for name in reversed(TABLES)}
 
+    def waiting_orders(self) -> DataFrame | None:
+        """The streamed orders, each with its fact, that no batch load has taken over yet."""
+        return self._waiting(self.read(FACT_ORDERS.name))
+
+    def snapshot(self, provisional_keys: bool = False) -> dict[str, DataFrame]:
+        """All tables, with the waiting orders, their facts and their days.
+
+        The `fact_key` of those is null. With `provisional_keys` they continue the numbering, as
+        an audit needs; the next load may number them otherwise.
+        """
+        tables = self.loaded_tables()
+        if (waiting := self._waiting(tables[FACT_ORDERS.name])) is None:
+            return tables
+        if provisional_keys:
+            highest = tables[FACT_ORDERS.name].selectExpr("max(fact_key)").first()[0] or 0
+            waiting = number_rows(waiting, "fact_key", ["order_id"], start=highest + 1)
+        days = describe_days(waiting.selectExpr("order_date AS date_value").distinct())
+        new_rows = {
+            DIM_DATE: new_rows_only(days, tables[DIM_DATE.name], DIM_DATE.natural_key),
+            DIM_ORDER: self._waiting(tables[DIM_ORDER.name]),
+            FACT_ORDERS: waiting,
+        }
+        for table, rows in new_rows.items():
+            tables[table.name] = tables[table.name].union(conform_to_target(rows, table.schema))
+        return tables
+
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL over a snapshot, whose tables become temporary views under their names."""
         for name, rows in self.snapshot().items():
@@ -56,8 +115,9 @@ class Warehouse:
         return self.spark.sql(query)
 
     def row_counts(self) -> dict[str, int]:
-        """The number of rows stored in each table."""
-        return run_for_each(self.spark, lambda name: self.read(name).count(), TABLES)
+        """The number of rows in each table of a snapshot."""
+        tables = self.snapshot()
+        return run_for_each(self.spark, lambda name: tables[name].count(), TABLES)
 
     def is_empty(self, name: str) -> bool:
         """Whether no load has added rows to a table."""
@@ -67,18 +127,25 @@ class Warehouse:
         """Complete the previous load if it was cut off, and return the number of a new one."""
         self.create()
         previous = max(map(int, (self.root / "_loads").names()), default=0)
+        self._close(previous, "_SUPERSEDED")
         if (self.staging(previous) / "_APPROVED").exists():
             self._publish(previous)
-        (self.staging(previous + 1) / "_STARTED").create_marker()
+        for marker in ("_STARTED", "_OPEN"):
+            (self.staging(previous + 1) / marker).create_marker()
         return previous + 1
 
     def staging(self, run: int) -> Location:
         """The folder in which a load stages one table per subfolder."""
         return self.root / "_loads" / str(run)
 
+    def report_folder(self, run: int) -> Location:
+        """The folder in which a run keeps what it has to report, whether it commits or not."""
+        return self.root / "_reports" / str(run)
+
     def commit_load(self, run: int) -> None:
         """Approve what a load has staged and move it into the tables, parents first."""
-        (self.staging(run) / "_APPROVED").create_marker()
+        if not self._close(run, "_APPROVED"):
+            raise StaleLoad(f"load {run} cannot commit, because another load has begun since")
         self._publish(run)
 
     def publish_table(self, run: int, name: str) -> None:
@@ -89,9 +156,23 @@ class Warehouse:
             return
         # An object store moves a folder file by file, and so can be stopped halfway.
         log.warning("completing %s of the interrupted load %d", name, run)
-        for file_name in sorted(set(staged.names()) - set(target.names())):
+        for file_name in sorted(set(staged.names()) - set(target.names()), reverse=True):
             (staged / file_name).move_to(target / file_name)
 
+    def _close(self, run: int, verdict: str) -> bool:
+        """Decide the fate of an open load. A marker can be renamed only once, so one side wins."""
+        marker = self.staging(run) / "_OPEN"
+        if not marker.exists():
+            return False
+        marker.move_to(self.staging(run) / verdict)
+        return True
+
+    def _waiting(self, stored: DataFrame) -> DataFrame | None:
+        if not self.stream_area.exists():
+            return None
+        streamed = self.streamed_orders.read()
+        return new_rows_only(streamed, KeySet(streamed, "order_id").rows_of(stored), ["order_id"])
+
     def _publish(self, run: int) -> None:
         staged = self.staging(run).names()
         for name in TABLES:

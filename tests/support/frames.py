@@ -14,6 +14,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "date": pa.date32(),
     "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(19,4)": pa.decimal128(19, 4),
     "double": pa.float64(),
     "int": pa.int32(),
     "string": pa.string(),

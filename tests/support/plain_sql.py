@@ -1,6 +1,6 @@
 """What the queries return, stated a second time in plain DuckDB SQL.
 
-Each package keeps these statements in its `sql` folder, one file per result. They are written for
+These statements lie in `sql` folders beside the queries, one file per result. They are written for
 clarity, share no code with the Spark jobs, and let the tests compare the two. A file may begin with
 `-- uses: a, b` to read the results of other files as tables.
 """
@@ -9,14 +9,16 @@ import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
+import starmart
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 class PlainSql:
-    """The statements of this package and of any further folders that are laid out like it."""
+    """The statements of the library and of any further folders that are laid out like it."""
 
     def __init__(self, *more_roots: Path):
-        roots = (Path(__file__).parent, *more_roots)
+        roots = (Path(starmart.__file__).parent, *more_roots)
         files = (path for root in roots for path in sorted(root.glob("*/sql/*.sql")))
         self._texts = {path.stem: path.read_text(encoding="utf-8") for path in files}
 

@@ -6,11 +6,18 @@ from starmart.sources.schemas import SCHEMAS
 from tests.support.frames import arrow_table
 from tests.support.xlsx import workbook
 
+LEGACY_CUSTOMERS = {
+    "row_no": "bigint",
+    **dict.fromkeys(("company_name", "company", "contact_name", "city"), "string"),
+    **dict.fromkeys(("region", "state_province", "country"), "string"),
+    "credit_limit": "decimal(19,4)",
+}
+
 
 def write_sources(folder, tables):
     """Write every source table into a folder; those that `tables` lacks are empty."""
     folder.mkdir(exist_ok=True)
-    for name, schema in SCHEMAS.items():
+    for name, schema in (SCHEMAS | {"db_legacy_customers": LEGACY_CUSTOMERS}).items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
@@ -80,6 +87,11 @@ SMALL_SOURCES = {
 # Every kind of dirt at once: clashing and repeated keys, ids at the limits of their type, padding
 # of all sorts, characters that sort differently as UTF-16, and cycles among managers.
 AWKWARD_SOURCES = {
+    "db_legacy_customers": [
+        (90, "", "Older name", "Ana de Luz", None, "Newer", "Older", "nan", "0.0001"),
+        (-3, " ", "Loses to a space", None, "", "", "Older"),
+        *((row_no, "Twin") for row_no in range(11)),
+    ],
     "db_customers": [
         ("AAA", 'Say "A", \\ then\r\nB ', " Ana  de\tLuz ", "", "", "nan"),
         ("aaa", "Café Ünï", "  ", "Köln", " ", ""),

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from starmart.analytics import firms, queries
 from starmart.analytics.forecast import forecast_monthly_orders
 from starmart.analytics.risk import undelivered_risk
-from starmart.plain_sql import PlainSql
 from starmart.sources.landed import LandedTables
 from starmart.sources.schemas import DB_ORDERS
 from tests.support.frames import duckdb_over, frame, rows_of
+from tests.support.plain_sql import PlainSql
 
 SQL = PlainSql()
 NEW_YEAR = date(2024, 1, 1)
@@ -139,6 +139,14 @@ def test_firms_are_linked_on_evidence_and_namesakes_are_not(spark):
         ("l1", "xl", "Alma", "Rome", "Italy"),
         ("m1", "db", None, "Rome", "Italy"),
         ("n1", "xl", " - ", "Rome", "Italy"),
+        ("o1", "db", "SARL Dupontier Freres", "Nice", "France"),
+        ("o2", "db", "SAS Dupontier Freres", "Nice", "France"),
+        ("o3", "xl", "Dupontier Freres SARL", "Nice", "France"),
+        ("p1", "db", "Baker Trading", "Hull", "England"),
+        ("q1", "db", "Maker Trading", "Hull", "England"),
+        ("r1", "db", "Mayer Trading", "Hull", "England"),
+        ("r2", "xl", "MAYER TRADING", "Hull", "England"),
+        ("s1", "xl", "Meyer Trading", "Hull", "England"),
     ]
     linked = firms.link_similar_customers(frame(spark, CUSTOMERS, customers))
     expected = {code: f"{code[0]}1" for code, *_ in customers}
@@ -146,9 +154,18 @@ def test_firms_are_linked_on_evidence_and_namesakes_are_not(spark):
     assert set(rows_of(linked.where("firm_size > 1"), "firm_name", "firm_size")) == {
         ("Brümel Provisions Ltd.", 4),
         ("Tarvik Grocers", 2),
+        ("SARL Dupontier Freres", 3),
+        ("Mayer Trading", 2),
     }
 
 
+def test_spacing_next_to_a_sigma_does_not_matter(spark):
+    names = {"a": "ΟΔΟΣ ΑΛΦΑ", "b": "ΟΔΟΣΑΛΦΑ", "c": "ΟΔΟΣ.ΑΛΦΑ"}
+    customers = [(code, "db" if code == "a" else "xl", name, "Kos") for code, name in names.items()]
+    matches = firms.match_across_sources(frame(spark, CUSTOMERS, customers))
+    assert sorted(rows_of(matches)) == [("b", 1, "a"), ("c", 1, "a")]
+
+
 def test_linking_keeps_every_exact_match_and_finds_more(spark, data_dir):
     source_dir = str(data_dir / "sf0.01")
     linked = queries.link_similar_customers(spark, source_dir)

@@ -5,12 +5,13 @@ import logging
 import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.cli import main
 from starmart.model.star import StarSchema
-from starmart.plain_sql import PlainSql
 from starmart.plans import dashboard, queries
+from starmart.plans.run_report import report_of
 from starmart.sources.embedded import embedded_database
 from starmart.storage.location import Location
 from starmart.storage.versions import VersionedFolder
@@ -18,7 +19,8 @@ from starmart.streaming.country_stats import CountryStatsStream
 from starmart.streaming.workbook_intake import WorkbookIntakeStream
 from starmart.warehouse.merge import MONTHLY_SUMMARY, MergedTable
 from starmart.warehouse.store import Warehouse
-from tests.support.frames import assert_equals_sql, rows_of
+from tests.support.frames import assert_equals_sql, bag_of, rows_of
+from tests.support.plain_sql import PlainSql
 from tests.support.sources import OPERATIONAL_DATABASE
 from tests.support.xlsx import workbook
 
@@ -52,12 +54,40 @@ def test_a_failed_run_reports_failure_and_stores_nothing(small_dir, folder, capl
     assert run("etl", *words, source=small_dir, warehouse=folder, last_day="2024-01-31") == 1
     assert cause in caplog.messages[-1]
     assert set(Warehouse(folder).row_counts().values()) == {0}
+    report = report_of(Warehouse(folder), run=1).read()
+    assert bag_of(report.where("section = 'inserted'"), "n") == {(0,): 8}
+
+
+def test_the_report_of_a_run_has_all_sections(loaded):
+    report = report_of(Warehouse(loaded), run=1).read().drop("error")
+    entries = {row[:2]: row[2:] for row in rows_of(report)}
+    assert len(entries) == 6 + 10 + 5 + 3 + 2 + 8
+    assert entries["only_in_xl", "orders"] == (2, None, None)
+    assert entries["check", "unmapped_customer"] == (2, None, None)
+    assert entries["check", "unmapped_territory"] == (2, None, None)
+    assert entries["top_employee_codes", "EMP_1"] == (2, 2, 1)
+    assert entries["month_year_summary", "02/2024"] == (3, 2, 2)
+    assert entries["inserted", "fact_orders"] == (6, None, None)
+
+
+def test_the_job_codes_customers_by_position_if_they_have_no_id(awkward_dir, folder, tmp_path):
+    source = shutil.copytree(awkward_dir, tmp_path / "source")
+    shutil.copy(source / "db_legacy_customers.parquet", source / "db_customers.parquet")
+    sheets = pq.read_table(source / "xl_customers.parquet").drop_columns("id").slice(5)
+    pq.write_table(sheets, source / "xl_customers.parquet")
+    assert run("etl", "--landed-sheets", source=source, warehouse=folder / "warehouse") == 0
+    customers = Warehouse(folder / "warehouse").read("dim_customer").orderBy("customer_key")
+    rows = rows_of(customers, "customer_code", "company", "state_province")
+    assert [row[0] for row in rows] == [*(f"SQL_{n}" for n in range(13)), "EX_0", "EX_1"]
+    assert (rows[0][1:], rows[12][1:]) == ((" ", "Older"), ("Older name", "Newer"))
 
 
 def test_the_job_reads_a_database_and_drop_folders(spark, folder, tmp_path, caplog):
     (tmp_path / "drop").mkdir()
     (tmp_path / "drop" / "orders.xlsx").write_bytes(workbook([("Order ID",), (2,)]))
-    (tmp_path / "drop" / "customers.xlsx").write_text("not a workbook")
+    for office in ("", *map(str, range(24))):
+        (tmp_path / "drop" / office).mkdir(exist_ok=True)
+        (tmp_path / "drop" / office / "customers.xlsx").write_text("not a workbook")
     with embedded_database(spark) as database:
         for statement in OPERATIONAL_DATABASE:
             database.execute(statement)
@@ -65,7 +95,10 @@ def test_the_job_reads_a_database_and_drop_folders(spark, folder, tmp_path, capl
         assert run("etl", jdbc_url=database.url, **places) == 0
     facts = Warehouse(folder / "warehouse").read("fact_orders")
     assert dict(rows_of(facts, "order_id", "region_key")) == {1: 1, 2: None}
-    assert "customers.xlsx: BadZipFile" in caplog.text and "employees.xlsx: missing" in caplog.text
+    report = report_of(Warehouse(folder / "warehouse"), run=1)
+    assert f"the report of this run is in {report}" in caplog.messages
+    skipped = report.read().where("n IS NULL").selectExpr("section", "left(error, 10)")
+    assert bag_of(skipped) == {("unreadable", "BadZipFile"): 25, ("missing", None): 49}
 
 
 def test_a_database_can_be_extracted_without_any_workbook(spark, folder, caplog):
@@ -74,7 +107,7 @@ def test_a_database_can_be_extracted_without_any_workbook(spark, folder, caplog)
             database.execute(statement)
         assert run("extract", jdbc_url=database.url, output=folder) == 0
     assert "no workbooks were given" in caplog.text
-    assert "landed db_orders: 1 rows, 10 columns" in caplog.messages
+    assert "landed db_orders: 1 rows, 4 columns" in caplog.messages
     assert VersionedFolder(folder).read("xl_orders").isEmpty()
 
 
@@ -101,7 +134,7 @@ def test_a_new_extract_replaces_the_last_and_can_be_staged(small_dir, awkward_di
 def test_the_dashboard_writes_every_report_and_replaces_the_last(loaded, folder):
     output = VersionedFolder(folder)
     assert run("dashboard", warehouse=loaded, output=folder, year=2024, region="West") == 0
-    for title in (*dashboard.DAILY_REPORTS, *dashboard.ORDER_REPORTS):
+    for title in (*dashboard.COUNTED_REPORTS, *dashboard.LISTINGS):
         assert not output.read(f"selected/{title}").isEmpty()
     assert rows_of(output.read("selected/delivery_kpis")) == [(2, 1, 1, 50.0, 50.0)]
     assert output.read("missing_customer_rows").count() == 3

@@ -135,3 +135,13 @@ def test_percentages_take_exact_halves_to_even(spark):
     found = rows_of(table.select(safe_percent(table.part, table.whole, 1)))
     tenths = (round(Fraction(1000 * part, max(whole, 1))) for part, whole in ratios)
     assert found == [(Decimal(value) / 10,) for value in tenths]
+
+
+def test_codes_are_upper_cased_alike_in_a_turkish_locale(spark):
+    locales = spark.sparkContext._jvm.java.util.Locale
+    original = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, normalize_code, ["émile"]) == ["ÉMILE"]
+    finally:
+        locales.setDefault(original)

@@ -1,9 +1,12 @@
 """The table operators, each against a brute-force version."""
 
 import random
+import re
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -199,3 +202,29 @@ def test_subtree_sums_count_each_member_once(spark, shape):
     nodes = frame(spark, schema, [(node, parent, node + 1) for node, parent in parents.items()])
     sums = subtree_sums(nodes, ["weight"])
     assert sorted(rows_of(sums, "node", "total_weight")) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int")])
+def test_keys_of_different_types_always_match(spark, settings, types, broadcast_limit):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = spark.range(20_000).selectExpr("id", f"{types[0]}(IF(id % 2 = 0, 7, id % 100)) AS key")
+    dimension = spark.range(100).selectExpr(f"{types[1]}(id) AS key", "id AS found")
+    assert lookup(rows, dimension, "key", ["id"]).where("found = key").count() == 20_000
+
+
+def test_a_table_that_compresses_well_is_numbered_in_several_tasks(spark, folder, tmp_path):
+    options = {"use_dictionary": False, "column_encoding": "DELTA_BINARY_PACKED"}
+    pq.write_table(pa.table({"id": range(3_000_000)}), tmp_path / "ids.parquet", **options)
+    numbered = number_rows(folder.read(), "number", ["id"], start=0).where("number = id")
+    assert sum(sizes := rows_per_task(numbered)) == 3_000_000 > 4 * max(sizes)
+
+
+def test_a_small_upsert_does_not_shuffle_the_stored_table(spark):
+    stored = spark.range(10**10).selectExpr("id", "id % 7 AS value")
+    plan = physical_plan(upsert(stored, spark.range(3).selectExpr("id", "0L AS value"), "id"))
+    lines = plan.splitlines()
+    below_exchanges = [lines[n + 1] for n, line in enumerate(lines) if "Exchange hash" in line]
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan) and "FullOuter" not in plan
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan)
+    assert not any("10000000000" in line for line in below_exchanges)

@@ -5,9 +5,9 @@ from itertools import groupby
 import pytest
 
 from starmart.catalog import QUERIES
-from starmart.plain_sql import PlainSql
 from starmart.session import run_for_each
 from tests.support.frames import assert_equals_sql
+from tests.support.plain_sql import PlainSql
 from tests.support.sources import SMALL_SOURCES, extract, sheet, write_sources
 
 SQL = PlainSql()

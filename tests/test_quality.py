@@ -28,7 +28,7 @@ def star(spark, small_dir):
 
 @pytest.fixture(scope="module")
 def staged(star):
-    tables = star.prepare("dim_date", *checks.CHECKED_TABLES)
+    tables = star.prepare("dim_date", "fact_orders_staged", *checks.CHECKED_KEYS)
     return {name: materialize(rows, name) for name, rows in tables.items()}
 
 

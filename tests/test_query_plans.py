@@ -1,13 +1,16 @@
 """Properties of the physical plans that decide whether a query holds up on large data."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from starmart.catalog import QUERIES
 from starmart.model.star import StarSchema
 from starmart.model.view import order_view
+from starmart.operators import lookup
 from starmart.reports.selection import Selection
+from starmart.storage.location import Location
 from starmart.warehouse.load import load_warehouse
 from starmart.warehouse.store import Warehouse
 from tests.support.frames import physical_plan
@@ -72,3 +75,34 @@ def test_a_result_that_is_used_twice_is_shuffled_once(spark, data_dir, name):
     result = QUERIES[name](spark, str(data_dir / "sf0.001"))
     result.collect()
     assert "ReusedExchange" in physical_plan(result)
+
+
+def test_the_null_profile_neither_numbers_nor_joins_single_orders(plan_of):
+    plan = plan_of("null_profile")
+    assert not re.search("rangepartitioning|shufflepartitionidpassthrough|_salt", plan)
+
+
+def test_the_checks_read_the_source_orders_only_for_their_dates(plan_of):
+    assert columns_read(plan_of("run_checks"), "db_orders") == {"order_date"}
+
+
+def test_hot_keys_are_probed_once_and_only_in_the_selected_year(plan_of, monkeypatch):
+    probes = []
+    monkeypatch.setattr(lookup, "hot_key_salts", lambda rows, keys: probes.append(rows) or {})
+    plan_of("filter_orders")
+    ((scan,),) = (scans_of(physical_plan(probe), "db_orders") for probe in probes)
+    assert "GreaterThanOrEqual(order_date,2023-01-01" in scan
+
+
+def test_all_counted_reports_of_a_selection_come_from_one_scan(spark, small_dir, monkeypatch):
+    write, scans = Location.write, Counter()
+
+    def write_and_count(place, rows):
+        title = re.sub(r"-\w{32}$|\.parquet$", "", place.path.rpartition("/")[2])
+        scans[title] += sum("order-view" in file for file in rows.inputFiles()[:1])
+        return write(place, rows)
+
+    monkeypatch.setattr(Location, "write", write_and_count)
+    QUERIES["refresh_dashboard"](spark, small_dir, {"year": Selection(year=2024)})
+    readers = ("dashboard-counts", "order_details", "filter-options", "null_profile")
+    assert +scans == dict.fromkeys((*readers, "missing_customer_rows"), 1)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,12 +10,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
+from starmart.model.customers import shape_db_customers
+from starmart.plans.extract import land
 from starmart.sources.csv_files import read_csv, write_csv
 from starmart.sources.database import Database
 from starmart.sources.embedded import embedded_database
 from starmart.sources.landed import LandedTables
 from starmart.sources.operational import read_operational_tables
 from starmart.sources.schemas import DB_TABLES
+from starmart.storage.versions import VersionedFolder
 from tests.support.frames import bag_of, frame, rows_of
 from tests.support.sources import OPERATIONAL_DATABASE
 
@@ -80,14 +84,44 @@ def test_times_are_not_shifted_by_the_zone_of_the_jvm(spark):
         zones.setDefault(original)
 
 
-def test_operational_tables_are_read_under_their_declared_names(database):
-    for statement in OPERATIONAL_DATABASE:
+def test_a_zone_that_skips_an_hour_is_refused(spark, database):
+    database.execute("CREATE TABLE times (t TIMESTAMP)")
+    database.execute("INSERT INTO times VALUES ('2024-03-31 02:30:00')")
+    zones = spark.sparkContext._jvm.java.util.TimeZone
+    original = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        with pytest.raises(ValueError, match="Europe/Berlin.*user.timezone=UTC"):
+            database.table("times")
+    finally:
+        zones.setDefault(original)
+
+
+@pytest.mark.parametrize("prefix", ["", "O''Neil-"])
+def test_text_keys_are_shared_evenly_between_readers(spark, database, prefix):
+    database.execute("CREATE TABLE things (code VARCHAR(20))")
+    keys = ", ".join(f"('{prefix}{number:05d}')" for number in range(40))
+    database.execute(f"INSERT INTO things VALUES {keys}")
+    divided = Database(spark, database.url, readers=4).table("things", "CODE")
+    assert list(bag_of(divided.selectExpr("spark_partition_id()")).values()) == [10] * 4
+
+
+def test_operational_tables_are_landed_whole_and_read_in_their_declared_shape(database, folder):
+    wider = (
+        "ALTER TABLE Orders ADD Freight DECIMAL(19, 4) DEFAULT 1.2345",
+        "ALTER TABLE Customers ADD CompanyName VARCHAR(9) DEFAULT ''",
+        "ALTER TABLE Customers ADD Fax VARCHAR(9) DEFAULT '12'",
+    )
+    for statement in (*OPERATIONAL_DATABASE, *wider):
         database.execute(statement)
-    tables = read_operational_tables(database)
-    assert {name: dict(rows.dtypes) for name, rows in tables.items()} == DB_TABLES
-    assert rows_of(tables["db_customers"]) == [("AAA", " Alpha ", None, None, "", None)]
-    placed = datetime(2024, 3, 31, 2, 30, 0, 1)
-    assert rows_of(tables["db_orders"], "order_id", "order_date") == [(1, placed)]
+    land(read_operational_tables(database), VersionedFolder(folder))
+    tables = LandedTables(database.spark, folder.path)
+    declared = DB_TABLES | {"db_orders": DB_TABLES["db_orders"] | {"freight": "decimal(19,4)"}}
+    assert all(schema.items() <= set(tables[name].dtypes) for name, schema in declared.items())
+    assert rows_of(tables.as_stored("db_customers")) == [("AAA", " Alpha ", "", "", "12")]
+    assert rows_of(shape_db_customers(tables["db_customers"]), "company") == [(" Alpha ",)]
+    order = 1, datetime(2024, 3, 31, 2, 30, 0, 1), Decimal("1.2345")
+    assert rows_of(tables["db_orders"], "order_id", "order_date", "freight") == [order]
     assert rows_of(tables["db_regions"]) == [(7, "East")]
 
 

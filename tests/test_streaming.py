@@ -8,21 +8,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmart.cli import main
 from starmart.model.star import StarSchema
 from starmart.model.updates import with_latest_extracts
 from starmart.model.view import order_view
-from starmart.plain_sql import PlainSql
+from starmart.operators.pruning import KeySet
 from starmart.sources.landed import LandedTables
 from starmart.sources.queries import ingest_workbook_orders, ingest_workbooks
 from starmart.storage.versions import VersionedFolder
 from starmart.streaming.country_stats import CountryStatsStream
 from starmart.streaming.monthly_delivery import MonthlyDeliveryStream
-from starmart.streaming.order_load import OrderLoadStream, tables_with_streamed_orders
+from starmart.streaming.order_load import OrderLoadStream
 from starmart.streaming.state import StreamedTable
 from starmart.streaming.workbook_intake import WorkbookIntakeStream
 from starmart.warehouse.load import load_warehouse
 from starmart.warehouse.store import Warehouse
 from tests.support.frames import assert_equals_sql, bag_of, frame, rows_of
+from tests.support.plain_sql import PlainSql
+from tests.support.sources import SMALL_SOURCES, extract, write_sources
 
 SQL = PlainSql()
 
@@ -80,18 +83,25 @@ def test_order_load(spark, source_dir, folder, tmp_path):
     assert_equals_sql(result, SQL.statement("stream_order_load"), source_dir)
 
 
-def test_streamed_orders_are_reported_once_before_and_after_their_batch_load(spark, small, folder):
-    warehouse, star = Warehouse(folder), StarSchema(spark, small)
+def test_readers_see_a_streamed_order_and_a_load_adopts_its_first_version(spark, folder, tmp_path):
+    second_version = (5, "AAA", 1, "2024-02-01", None, "2024-02-02")
+    shipped = extract("db_order_updates", "2024-03-17", second_version)
+    updates = {"db_order_updates": shipped + SMALL_SOURCES["db_order_updates"]}
+    sources = LandedTables(spark, write_sources(tmp_path / "source", SMALL_SOURCES | updates))
+    warehouse, star = Warehouse(folder / "warehouse"), StarSchema(spark, sources)
     load_warehouse(warehouse, star)
-    OrderLoadStream(warehouse, star.assignments).catch_up(small.stream("db_order_updates"))
+    OrderLoadStream(warehouse, star.assignments).catch_up(sources.stream("db_order_updates"))
 
     def shown():
-        view = order_view(tables_with_streamed_orders(warehouse)).where("order_id IN (5, 11)")
-        return sorted(rows_of(view, "order_id", "fact_key", "month_name", "delivered_flag"))
+        assert warehouse.sql("SELECT * FROM fact_orders NATURAL JOIN dim_order").count() == 7
+        assert main(["audit", f"--warehouse={warehouse.root}"]) == 0
+        view = order_view(warehouse.snapshot()).where("order_id IN (5, 11)").orderBy("order_id")
+        return rows_of(view, "fact_key", "customer_key", "month_name", "delivered_flag")
 
-    assert shown() == [(5, None, "March", 0), (11, 2, "January", 0)]
-    load_warehouse(warehouse, StarSchema(spark, with_latest_extracts(small)))
-    assert shown() == [(5, 7, "March", 0), (11, 2, "January", 0)]
+    assert shown() == [(None, None, "March", 0), (2, 2, "January", 0)]
+    later = StarSchema(spark, with_latest_extracts(sources))
+    assert [load_warehouse(warehouse, later).n_adopted for _ in range(2)] == [1, 0]
+    assert shown() == [(7, None, "March", 0), (2, 2, "January", 0)]
 
 
 def test_workbook_intake(spark, data_dir, folder, tmp_path):
@@ -125,3 +135,13 @@ def test_a_streamed_table_stays_right_while_old_versions_expire(spark, folder):
         assert dict(rows_of(table.read(before=batch_id))) == expected
         expected |= changes
     assert list(VersionedFolder(folder).versions()) == [4, 5, 6]
+
+
+def test_a_small_batch_reads_only_part_of_a_large_state(spark, settings, folder):
+    settings("spark.sql.adaptive.enabled", "false")
+    table = StreamedTable(folder, {"key": "bigint"}, "key")
+    table.write(0, spark.range(80_000).selectExpr("id * 7919 % 80000 AS key"))
+    found = table.read(keys=KeySet(frame(spark, table.schema, [(5,), (79_000,), (None,)]), "key"))
+    assert sorted(rows_of(found)) == [(5,), (79_000,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 30_000

@@ -24,8 +24,14 @@ from starmart.warehouse.load import (
     load_warehouse,
     stage_load,
 )
-from starmart.warehouse.publish import publish_tables, read_star
-from starmart.warehouse.store import Warehouse
+from starmart.warehouse.publish import (
+    PublicationFailed,
+    describe_published,
+    publish_tables,
+    read_star,
+)
+from starmart.warehouse.store import StaleLoad, Warehouse
+from starmart.warehouse.sync import sync_warehouse
 from tests.support.frames import bag_of, frame, rows_of
 
 
@@ -238,3 +244,52 @@ def test_publishing_survives_a_task_that_is_run_again_after_its_commit(spark, pr
     with embedded_database(spark) as database:
         publish_tables(RepeatingDatabase(spark, database.url), {"dim_region": regions})
         assert bag_of(database.table("dim_region")) == bag_of(regions)
+
+
+def test_the_database_declares_and_enforces_the_constraints(spark, pristine):
+    tables = pristine.snapshot()
+    with embedded_database(spark) as database:
+        assert publish_tables(database, tables) == pristine.row_counts()
+        columns = {row[:2]: row[2:] for row in rows_of(describe_published(database))}
+        orphan = frame(spark, TABLES["dim_territory"].schema, [(9, "9", "No region", 99)])
+        with pytest.raises(PublicationFailed, match="dim_territory"):
+            publish_tables(database, {"dim_territory": orphan})
+    assert columns["dim_customer", "company"] == (False, False, 255, None, 4, 3)
+    assert columns["fact_orders", "date_key"] == (False, False, None, "dim_date", 6, 5)
+    assert columns["dim_date", "date_value"][:2] == (False, True)
+    in_primary_key, _, _, parents, *_ = zip(*columns.values())
+    assert (sum(in_primary_key), len(list(filter(None, parents)))) == (9, 9)
+
+
+def test_of_two_overlapping_loads_only_the_later_commits(star, folder):
+    earlier, later = (stage_load(Warehouse(folder), star) for _ in range(2))
+    later.commit()
+    with pytest.raises(StaleLoad):
+        earlier.commit()
+    assert bag_of(Warehouse(folder).read("fact_orders"), "fact_key") == Counter(zip(range(1, 7)))
+
+
+def test_a_sync_reports_its_changes_and_what_it_set_aside(spark, loaded, small):
+    too_long = small["db_customer_updates"].withColumn("company_name", F.lit("x" * 256))
+    later = too_long.withColumn("extracted_at", F.expr("extracted_at + INTERVAL 1 DAY"))
+    updates = {"db_customer_updates": small["db_customer_updates"].union(later)}
+    report = sync_warehouse(loaded, StarSchema(spark, ChainMap(updates, small)))
+    assert report.updated == {"dim_customer": 1, "dim_order": 1, "fact_orders": 2}
+    assert +Counter(report.inserted) == {"dim_date": 3, **dict.fromkeys(report.updated, 1)}
+    assert bag_of(report.set_aside.read(), "reason") == {("dim_customer.length.company",): 2}
+    facts = star_join(loaded.snapshot()).where("order_id <= 12").orderBy("fact_key")
+    assert rows_of(facts, "fact_key", "order_id", "company", "orders_delivered") == [
+        (1, 10, "Alpha Renamed", 1),
+        (2, 11, "Beta", 1),
+        (3, 12, "Zeta", 1),
+        (7, 5, "Zeta", 0),
+    ]
+
+
+def test_a_stopped_sync_is_finished_by_the_next_which_changes_nothing_more(star, loaded):
+    with pytest.raises(Stopped):
+        sync_warehouse(StoppingWarehouse(loaded.root, "dim_order"), star)
+    again = sync_warehouse(loaded, star)
+    assert {*again.inserted.values(), *again.updated.values()} == {0}
+    assert audit.find_violations(loaded.snapshot()).isEmpty()
+    assert bag_of(loaded.read("fact_orders"), "orders_delivered") == {(1,): 4, (0,): 3}
