@@ -85,7 +85,7 @@ def train_toxicity(
 
     The sample is drawn by hash and holds whole texts, at most `max_documents` and `max_bytes`.
     Null ids and marks are ignored, and of contradictory marks 1 wins. Unless both classes occur,
-    the model finds no spans and gives all texts one score, the smoothed share of toxic examples.
+    nothing can be learned: the model then finds no spans and gives every text the score 0.
     """
     texts, marks = _without_near_copies(*_draw_sample(docs, labels, max_bytes, max_documents))
     parts = [(part.features, part.counts) for part in map(Tokens, [(), *batched(texts, 256)])]
@@ -93,8 +93,11 @@ def train_toxicity(
     parts.clear()
     owners = owners_of(counts)
     is_first = changes(owners)
-    field = fit_crf(features, label_tokens(features, owners, marks), is_first, FIELD_RIDGE)
+    tags = label_tokens(features, owners, marks)
+    field = fit_crf(features, tags, is_first, FIELD_RIDGE)
     summaries = _summaries(field.marginals(features, is_first), counts)
+    if not tags.any():
+        return ToxicityModel(field, np.append(np.zeros(summaries.shape[1]), -np.inf))
     return ToxicityModel(field, fit_logistic(summaries, marks, SCORE_RIDGE))
 
 

@@ -8,9 +8,11 @@ HDFS and object stores.
 
 import gzip
 import io
+import os
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -104,7 +106,7 @@ def write_archives(
     target = folder.path
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(target)
+        file_system, root = _resolve(target)
         file_system.create_dir(root)
         rows = (row for part in slices(batches) for row in part.to_pylist())
         for file_no, first in enumerate(rows):
@@ -200,10 +202,18 @@ def _revisits(records: DataFrame) -> DataFrame:
 
 
 def _read_file(path: str, chunk_bytes: int) -> Iterator[dict]:
-    file_system, place = FileSystem.from_uri(path)
+    file_system, place = _resolve(path)
     with io.BufferedReader(file_system.open_input_stream(place, None), BATCH_BYTES) as file:
         stream = gzip.GzipFile(fileobj=file) if path.endswith(".gz") else file
         try:
             yield from read_records(stream, chunk_bytes)
         except (EOFError, ValueError) as error:
             raise ValueError(f"{path} is damaged: {error}") from error
+
+
+def _resolve(path: str) -> tuple[FileSystem, str]:
+    """Spark's paths are not escaped, may lack a scheme, and name S3 after Hadoop's connector."""
+    scheme, has_scheme, rest = path.partition(":/")
+    if not has_scheme:
+        return FileSystem.from_uri(os.path.abspath(path))
+    return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:/{quote(rest, safe='/:@')}")
