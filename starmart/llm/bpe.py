@@ -22,7 +22,7 @@ from starmart.llm.batches import map_column, map_texts
 from starmart.llm.bpe_merges import Merges
 
 # The more text a slice has, the fewer of its words are new.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 # Byte-level vocabularies write a printable byte as itself and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
