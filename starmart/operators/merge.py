@@ -23,8 +23,8 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
              WHEN {same} THEN '{UNCHANGED}'
              ELSE '{UPDATED}' END AS outcome"""
     keys = incoming.select(key)
-    untouched = stored.join(keys, key, "left_anti").selectExpr("*", f"'{UNCHANGED}' AS outcome")
+    untouched = stored.join(keys, key, "left_anti")
     matched = stored.join(keys, key, "left_semi").alias("stored")
-    return untouched.unionByName(
+    return untouched.selectExpr(*stored.columns, f"'{UNCHANGED}' AS outcome").unionByName(
         incoming.alias("incoming").join(matched, key, "left").selectExpr(*values, outcome)
     )
