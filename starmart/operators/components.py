@@ -21,15 +21,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     Nodes that are their own component are left out, like those that have no link at all.
     """
     stars = iterate(_merge_within_batches(_ordered(links)), _step, _are_stars, "components")
-    return stars.toDF("node", "component")
+    return stars.distinct().toDF("node", "component")
 
 
 def _ordered(links: DataFrame) -> DataFrame:
-    """The distinct links between different nodes, each from its `high` to its `low` end."""
+    """The links between different nodes, each from its `high` to its `low` end."""
     between_two = links.toDF("one", "other").where("one != other")
-    return between_two.selectExpr(
-        "greatest(one, other) AS high", "least(one, other) AS low"
-    ).distinct()
+    return between_two.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
 
 
 def _step(links: DataFrame) -> DataFrame:
@@ -50,10 +48,10 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that is the high end of a link has no other link."""
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    tangled = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    """Whether every node that is the high end of a link has no other neighbour."""
+    ends = links.selectExpr("stack(2, high, low, low, high) AS (node, other)")
+    tangled = F.expr("min(other) < node AND min(other) < max(other) AS tangled")
+    return ends.groupBy("node").agg(tangled).where("tangled").isEmpty()
 
 
 def _merge_within_batches(links: DataFrame) -> DataFrame:
