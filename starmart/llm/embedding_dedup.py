@@ -123,22 +123,22 @@ def _audited_tallies(points: DataFrame, search: Search) -> tuple[DataFrame, floa
 def _tallies(points: DataFrame, seeds: DataFrame, descent: Descent, block_size: int) -> DataFrame:
     """Rows whose `n` sums to the weight linked to each `id`, and whose `linked_to` connect it."""
     graph = refine(points, seeds, descent)
-    crowded = graph.where("is_crowded").select("src")
-    around = both_ways(graph.select("src", "dst").union(seeds)).join(crowded.distinct(), "src")
-    stars = connected_components(around).toDF("id", "grp")
-    crowds = stars.selectExpr("explode(array(id, grp)) AS id", "grp").distinct()
-
-    placed = points.select("id", "weight").join(crowds, "id", "left")
     links = both_ways(graph.where(F.col("cosine") >= descent.threshold).select("src", "dst"))
-    listed = (
-        links.distinct()
-        .toDF("id", "linked_to")
-        .join(crowds, "id", "left")
-        .join(placed.toDF("linked_to", "n", "other_grp"), "linked_to")
-        .where("grp IS NULL OR NOT grp <=> other_grp")
-    )
-    counted = _count_in_crowds(points.join(crowds, "id"), descent, block_size)
-    return materialize(listed.select(*counted.columns).union(counted), "link-tallies")
+    weights = points.selectExpr("id AS linked_to", "weight AS n")
+    tallies = links.distinct().toDF("id", "linked_to").join(weights, "linked_to")
+    crowded = graph.where("is_crowded").select("src")
+    if not crowded.isEmpty():
+        around = both_ways(graph.select("src", "dst").union(seeds)).join(crowded, "src", "semi")
+        stars = connected_components(around).toDF("id", "grp")
+        crowds = stars.selectExpr("explode(array(id, grp)) AS id", "grp").distinct()
+        outside_crowds = (
+            tallies.join(crowds, "id", "left")
+            .join(crowds.toDF("linked_to", "grp"), ["linked_to", "grp"], "left_anti")
+            .drop("grp")
+        )
+        counted = _count_in_crowds(points.join(crowds, "id"), descent, block_size)
+        tallies = outside_crowds.unionByName(counted)
+    return materialize(tallies, "link-tallies")
 
 
 def _count_in_crowds(members: DataFrame, descent: Descent, block_size: int) -> DataFrame:
@@ -165,7 +165,7 @@ def _count_in_crowds(members: DataFrame, descent: Descent, block_size: int) -> D
     judged = units.join(centres, "grp").selectExpr(
         *units.columns, "1 AS size", f"{along_centre} > {core_cosine}D * norm AS settled"
     )
-    blocked = materialize(assign_blocks(materialize(judged, "crowds"), block_size), "crowds")
+    blocked = materialize(assign_blocks(judged, block_size), "crowd-blocks")
 
     core = blocked.where("block >= n_open")
     sums = core.groupBy("grp").agg(F.expr("sum(weight) AS total"), F.expr("min(id) AS first"))
