@@ -34,6 +34,7 @@ from starmart.llm.joins import attach, fetch
 from starmart.llm.letters import Letters
 from starmart.llm.tiles import assign_blocks, deal_tiles
 from starmart.operators.components import connected_components
+from starmart.operators.dedupe import keep_first
 from starmart.storage.scratch import materialize
 
 SIGNING_BYTES = 2 * 2**20
@@ -124,8 +125,8 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
     null ones, are copies of each other. Rows with the same id are one document and get the same
     answer. A row without an id is compared with nothing, has a null class and is kept.
     """
-    crowded = _class_members(docs, resemblance).select("id", "class_id")
-    ids = docs.selectExpr("doc_id", "bigint(doc_id) AS id").join(crowded, "id", "left")
+    members = _class_members(docs, resemblance)
+    ids = docs.selectExpr("doc_id", "bigint(doc_id) AS id").join(members, "id", "left")
     return ids.selectExpr(
         "doc_id", "coalesce(class_id, id) AS class_id", "coalesce(class_id = id, true) AS kept"
     )
@@ -134,7 +135,7 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The unchanged rows that `near_duplicate_classes` keeps, and of a repeated id only one."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.struct("*").alias("doc"))
-    members = _class_members(docs, resemblance)
+    members = materialize(_class_members(docs, resemblance), "classes")
     single = attach(rows, members, ["id"]).where("class_id IS NULL").select("doc")
     repeated_ids = members.where("class_id = id")
     if not repeated_ids.isEmpty():
@@ -151,30 +152,26 @@ def _class_members(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     signed = materialize(
         map_texts(texts, resemblance.sign, added, ["id"], SIGNING_BYTES), "signatures"
     )
-    firsts = signed.groupBy("bag").agg(F.expr("min(id) AS first"), F.expr("count(*) AS n"))
-    joined = signed.select("bag", "id").join(firsts.where("n > 1"), "bag")
-    copies = materialize(joined.where("id != first").select("bag", "id", "first"), "copies")
-    members = _bucket_members(signed.join(copies, ["bag", "id"], "left_anti"))
-
+    members = _bucket_members(signed)
     wanted = fetch(texts, members.select("id").distinct(), ["id"])
     candidates = materialize(wanted.select("id", text_bytes().alias("text")), "candidate-texts")
-    links = _links_to_pivots(members, candidates, resemblance).union(copies.select("id", "first"))
-    classes = connected_components(links).toDF("id", "class_id")
-    more_links = _remaining_links(members, classes, candidates, resemblance)
-    if not more_links.isEmpty():
-        classes = connected_components(classes.union(more_links)).toDF("id", "class_id")
+    classes = connected_components(_links_to_pivots(members, candidates, resemblance))
+    more_links = _remaining_links(members, classes.toDF("id", "class_id"), candidates, resemblance)
 
+    firsts = signed.groupBy("bag").agg(F.expr("min(id) AS first"), F.expr("count(*) AS n"))
+    copies = signed.join(firsts.where("n > 1"), "bag").select("id", "first")
+    links = materialize(classes.union(more_links).union(copies).distinct(), "class-links")
+    classes = connected_components(links).toDF("id", "class_id")
     repeated = signed.groupBy("id").count().where("count > 1").selectExpr("id", "id AS class_id")
-    together = classes.union(repeated).groupBy("id").agg(F.min("class_id").alias("class_id"))
-    return materialize(together, "classes")
+    return classes.union(repeated).groupBy("id").agg(F.min("class_id").alias("class_id"))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """The members of each bucket `grp` that has several, with their number and their `pivot`."""
-    entries = signed.select("id", "size", F.explode("buckets").alias("grp"))
+    """The distinct bags of each bucket `grp` that has several, with their number and `pivot`."""
+    firsts = (F.min(name).alias(name) for name in ("id", "size", "buckets"))
+    entries = signed.groupBy("bag").agg(*firsts).selectExpr("id", "size", "explode(buckets) AS grp")
     buckets = entries.groupBy("grp").agg(F.expr("min(id) AS pivot"), F.expr("count(*) AS n"))
-    shared = materialize(buckets.where("n > 1"), "buckets")
-    return materialize(fetch(entries, shared, ["grp"]), "bucket-members")
+    return materialize(entries.join(buckets.where("n > 1"), "grp"), "bucket-members")
 
 
 def _links_to_pivots(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -182,7 +179,7 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, resemblance: Resembla
     both = pairs.join(texts, "id").join(texts.toDF("pivot", "pivot_text"), "pivot")
     source, added = F.struct("text", "pivot_text"), {"linked": "boolean"}
     verified = map_column(both, source, resemblance.verify, added, ["id", "pivot"])
-    return verified.where("linked").select("id", "pivot")
+    return materialize(verified.where("linked").select("id", "pivot"), "pivot-links")
 
 
 def _remaining_links(
@@ -194,32 +191,28 @@ def _remaining_links(
         .join(classes, "id", "left")
         .selectExpr("grp", "id", "size", "coalesce(class_id, id) AS class_id")
     )
-    mixed = (
-        classed.groupBy("grp", "class_id")
-        .agg(F.sum("size").alias("mass"))
-        .groupBy("grp")
-        .agg(F.expr("max(struct(mass, class_id)).class_id AS main"), F.expr("count(*) AS n"))
-        .where("n > 1")
+    is_crowded = f"sum(mass) - max(mass) > {CROWDED_BLOCKS * resemblance.block_bytes} AS is_crowded"
+    verdicts = "max(struct(mass, class_id)).class_id AS main", "count(*) AS n", is_crowded
+    masses = classed.groupBy("grp", "class_id").agg(
+        F.expr("sum(size) AS mass"), F.expr("bit_xor(xxhash64(id)) AS lineup")
     )
-    columns = ("grp", "id", "size", "class_id", "settled")
+    buckets = masses.groupBy("grp").agg(F.bit_xor("lineup").alias("lineup"), *map(F.expr, verdicts))
+    # The same documents often meet in several bands, and need to be compared in only one.
+    mixed = keep_first(buckets.where("n > 1"), "lineup", "grp")
     undecided = classed.join(mixed, "grp").withColumn("settled", F.expr("class_id = main"))
-    undecided = materialize(undecided.select(*columns), "undecided-members")
-    blocked = assign_blocks(undecided, resemblance.block_bytes)
+    undecided = materialize(undecided.drop("main", "n", "lineup"), "undecided-members")
 
-    crowded = blocked.where(f"n_open >= {CROWDED_BLOCKS}")
+    crowded = undecided.where("is_crowded")
     if not crowded.isEmpty():
-        loners = _loners(texts.join(crowded, "id", "left_semi"), resemblance)
-        thinned = crowded.join(loners, "id", "left_anti").select(*columns)
-        blocked = blocked.where(f"n_open < {CROWDED_BLOCKS}").unionByName(
-            assign_blocks(materialize(thinned, "thinned-members"), resemblance.block_bytes)
-        )
+        loners = _loners(texts.join(crowded.select("id").distinct(), "id"), resemblance)
+        undecided = undecided.join(loners, F.expr("id = loner AND is_crowded"), "left_anti")
+    blocked = assign_blocks(undecided, resemblance.block_bytes)
     tiles = deal_tiles(blocked.join(texts, "id")).select("tile", "class_id", "text")
-    links = tiles.mapInArrow(resemblance.join_classes, "one bigint, other bigint")
-    return materialize(links, "tile-links")
+    return tiles.mapInArrow(resemblance.join_classes, "one bigint, other bigint")
 
 
 def _loners(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The `id` of texts that share too few shingles with all the others together to be linked."""
+    """Each `loner`: the id of a text that shares too little with all the others to be linked."""
 
     def list_items(batch: Sequence[bytes]) -> list[pa.Array]:
         items, sizes = resemblance.bags(batch)
@@ -234,4 +227,5 @@ def _loners(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
     counted = private.groupBy("id", "size").count()
     lonely = counted.where(f"(size - count) / size < {resemblance.threshold}D")
-    return lonely.join(texts.groupBy("id").count().where("count = 1"), "id", "left_semi")
+    with_several_texts = texts.groupBy("id").count().where("count > 1")
+    return lonely.join(with_several_texts, "id", "left_anti").selectExpr("id AS loner")
