@@ -40,7 +40,8 @@ def library_ids(library, text):
 
 def assert_equals_library(both, texts):
     own, library = both
-    ids, expected = own.encode([t.encode() for t in texts]), [library_ids(library, t) for t in texts]
+    ids = own.encode([text.encode() for text in texts])
+    expected = [library_ids(library, text) for text in texts]
     assert ids.to_pylist() == expected
     assert own.decode(ids) == library.decode_batch(expected, skip_special_tokens=False)
 

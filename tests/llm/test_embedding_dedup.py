@@ -19,7 +19,7 @@ def vectors(spark, rows):
         vec_id=(ids, pa.int64()),
         embedding=(embeddings, pa.list_(pa.float32())),
     )
-    return table.selectExpr("*", "'mine' AS id", "'mine' AS digest", "NULL AS weight").repartition(3)
+    return table.repartition(3).selectExpr("*", "'mine' AS id", "0 AS digest", "NULL AS weight")
 
 
 def cloud(draw, size, spread, centre=None):

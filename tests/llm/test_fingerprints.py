@@ -19,8 +19,8 @@ def digests(text):
 
 
 def changes(spark, rows):
-    compared = fingerprints.compare_versions(with_clashes(spark, VERSIONS, rows), {"change": "later"})
-    return compared.orderBy("doc_id")
+    versions = with_clashes(spark, VERSIONS, rows)
+    return fingerprints.compare_versions(versions, {"change": "later"}).orderBy("doc_id")
 
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
@@ -32,13 +32,15 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
         before, after = digests(old), digests(new)
         assert row.change.removed == sorted(before - after)
         assert row.change.added == sorted(after - before)
-        assert row.change.likeness == pytest.approx(1 - len(before ^ after) / (len(before | after) or 1))
+        differing_share = len(before ^ after) / (len(before | after) or 1)
+        assert row.change.likeness == pytest.approx(1 - differing_share)
     assert found[1].change.n_cells == fingerprints.N_CELLS < found[-1].change.n_cells
     assert len({len(row.fingerprint) for row in found}) == 1
 
 
 def test_nulls_blank_lines_order_and_repeats(spark):
-    rows = [(None, "a", None), (1, None, " \n"), (2, "a\n\n b \r\n", "b\na"), *[(3, "a\na", "a")] * 2]
+    rows = [(None, "a", None), (1, None, " \n"), (2, "a\n\n b \r\n", "b\na")]
+    rows += [(3, "a\na", "a")] * 2
     likeness = [(None, 0.0), (1, 1.0), (2, 1.0), (3, 0.5), (3, 0.5)]
     assert rows_of(changes(spark, rows), "doc_id", "change.likeness") == likeness
     assert changes(spark, []).count() == 0
@@ -50,7 +52,8 @@ def test_stored_fingerprints_suffice_for_a_small_change_of_a_long_text(spark):
     first, near, far = (row.fingerprint for row in stored.collect())
     larger = fingerprints.fingerprint(documents(spark, [(0, texts[0])]), n_cells=96).first()[1]
     pairs = [(n, first, other) for n, other in enumerate([near, first, far, None, larger])]
-    compared = fingerprints.compare_fingerprints(with_clashes(spark, VERSIONS, pairs), "text", "later")
+    table = with_clashes(spark, VERSIONS, pairs)
+    compared = fingerprints.compare_fingerprints(table, "text", "later")
     small, same, *unknown = (row.change for row in compared.orderBy("doc_id").collect())
     assert (set(small.removed), set(small.added)) == (digests(lines([0])), digests(lines([5000])))
     assert (small.likeness, same.likeness) == (pytest.approx(4999 / 5001), 1)

@@ -29,7 +29,8 @@ def test_an_added_column_replaces_a_kept_one_of_its_name(spark):
 
 
 def test_shingles_ignore_case_and_spacing_and_stay_within_a_text():
-    hashes, owners = Letters(["É b c d".encode(), b"", "é  B".encode(), "é b c".encode()]).shingles(3)
+    texts = [text.encode() for text in ("É b c d", "", "é  B", "é\xa0b c")]
+    hashes, owners = Letters(texts).shingles(3)
     assert owners.tolist() == [0, 0, 2, 3]
     assert hashes[0] == hashes[3] and len(np.unique(hashes)) == 3
 

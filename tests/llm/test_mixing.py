@@ -33,7 +33,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, budgets):
     leaves = {("en", "poems"): [10], ("en", "novels"): [200], ("fr", "novels"): [300]}
     leaves |= {("en", "crawl"): [5000]}
     plan = plan_budgets(corpus(spark, leaves), replace(RECIPE, total_tokens=total))
-    assert {(row.lang, row.source): row.budget for row in plan.collect()} == dict(zip(leaves, budgets))
+    planned = {(row.lang, row.source): row.budget for row in plan.collect()}
+    assert planned == dict(zip(leaves, budgets))
 
 
 def test_a_leaf_is_a_token_prefix_of_its_seeded_epochs(spark):

@@ -25,7 +25,7 @@ def brute_force(rows):
         if not bags[one].keys().isdisjoint(bags[other])
         and 5 * (bags[one] & bags[other]).total() >= 4 * (bags[one] | bags[other]).total()
     ]
-    return {(doc_id, low, doc_id == low): 1 for doc_id, low in lowest_reachable(bags, links).items()}
+    return {(n, low, n == low): 1 for n, low in lowest_reachable(bags, links).items()}
 
 
 def edited(text, draw, n_edits):
@@ -36,7 +36,7 @@ def edited(text, draw, n_edits):
 
 
 @pytest.mark.parametrize(
-    "weights", [([1, 1, 1, 0], [0, 1, 1, 1]), ([3, 0, 0, 0], [7, 0, 0, 0]), ([900, 5, 2, 0], [600, 9, 1, 70])]
+    "weights", [([1, 1, 1, 0], [0, 1, 1, 1]), ([3], [7]), ([900, 5, 2, 0], [600, 9, 1, 70])]
 )
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(weights):
     weights = np.array(weights)
@@ -55,7 +55,8 @@ def test_a_signature_does_not_depend_on_the_other_texts_of_its_batch():
 def test_the_threshold_is_inclusive_and_repeats_count(spark):
     words, long = prose(1, 104).split(), prose(3, 150_000)
     texts = [" ".join(words), " ".join(words[:84]).upper(), " ".join(words[21:]), None, "", " \n"]
-    texts += [f"{prose(2, 20)} " * 2, f"{prose(2, 20)} " * 4, "a b", "A  b", "b a", long, f"{long} x"]
+    texts += [f"{prose(2, 20)} " * 2, f"{prose(2, 20)} " * 4]
+    texts += ["a b", "A  b", "b a", long, f"{long} x"]
     classes = [0, 0, 2, 3, 3, 3, 6, 7, 8, 8, 10, 11, 11]
     result = near_duplicate_classes(documents(spark, enumerate(texts)))
     assert bag_of(result) == {(n, low, n == low): 1 for n, low in enumerate(classes)}

@@ -30,7 +30,8 @@ def combined(spark, sites, undecided):
 def test_sparse_sites_shrink_towards_the_level_above(spark):
     sites = {("good", "a"): (200, 5), ("good", "spam"): (1, 30), ("bad", "a"): (5, 170)}
     sites |= {("tiny", "a"): (0, 1)}
-    places = [("good", "a"), ("good", "new"), (None, None), ("tiny", "a"), ("good", "spam"), ("bad", "a")]
+    places = [("good", "a"), ("good", "new"), (None, None)]
+    places += [("tiny", "a"), ("good", "spam"), ("bad", "a")]
     scores = combined(spark, sites, places)
     assert scores == sorted(scores, reverse=True)
     assert scores[0] > 0.9 and scores[2] == pytest.approx(0.5, abs=0.01) and scores[-1] < 0.1
@@ -43,7 +44,8 @@ def test_sites_that_do_not_differ_have_no_say(spark):
 
 
 def test_copies_have_one_vote_and_none_for_themselves(spark):
-    rows = [(n, "copied", "a", 1, -math.log(3)) for n in range(50)] + [(50, "lone", "a", 2, math.log(3))]
+    rows = [(n, "copied", "a", 1, -math.log(3)) for n in range(50)]
+    rows += [(50, "lone", "a", 2, math.log(3))]
     scored = quality.combine_with_sites(frame(spark, JUDGED, rows), base_log_odds=0)
     rounded = scored.selectExpr("round(path_rate, 6)", "round(score, 6)")
     assert bag_of(rounded) == {(0.5, 0.25): 50, (0.5, 0.75): 1}
@@ -60,7 +62,8 @@ def test_odd_rows_are_scored_like_any_other(spark):
     texts = [prose(n, 20 + n).replace(" ", "$$$ " if n % 4 == 0 else " ") for n in range(80)]
     rows = [(n, text, f"http://host{n % 3}.example/") for n, text in enumerate(texts)]
     marks = [(n, int(n % 4 > 0)) for n in range(40)] + [(None, 1), (41, None), (1, 1)]
-    odd = [(None, "no id", None), (100, None, None), (101, "", ""), rows[1], (103, prose(1, 150_000))]
+    odd = [(None, "no id", None), (100, None, None), (101, "", "")]
+    odd += [rows[1], (103, prose(1, 150_000))]
     docs, site = with_clashes(spark, PAGES, rows + odd), quality.site_of(F.col("url"))
     model = quality.train_quality(docs, frame(spark, LABELS, marks))
     scored = quality.score_quality(docs, model, *site).collect()

@@ -99,7 +99,8 @@ def test_redaction_masks_overlapping_spans_once_and_keeps_the_rest(spark):
 
 def test_the_corpus_report_needs_no_python(spark, data_dir):
     report = queries.secret_report(spark, data_dir / "sf0.01")
-    texts = dict(queries.read_table(spark, data_dir / "sf0.01", "documents")["doc_id", "text"].collect())
+    docs = queries.read_table(spark, data_dir / "sf0.01", "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     for row in report.collect():
         spans = plain_spans(texts.pop(row.doc_id), RULES[:3])
         joined = ",".join(":".join(map(str, span)) for span in spans)

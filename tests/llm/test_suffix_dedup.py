@@ -46,7 +46,8 @@ def test_boundaries_nulls_copies_and_long_texts(spark):
     passage = prose(1, 200).replace("ü", "u")
     rows = [
         *[(1, f"<{passage[:400]}>"), (2, f"[{passage[:400]}]"), (3, f"({passage[:399]})")],
-        *[(4, passage[:200]), (5, passage[200:400]), (6, "a" * 400), (7, "b" * 401), (8, "xü" * 900)],
+        *[(4, passage[:200]), (5, passage[200:400])],
+        *[(6, "a" * 400), (7, "b" * 401), (8, "xü" * 900)],
         *[(9, None), (10, ""), (None, f"{passage[:450]}!"), (None, prose(2, 90))],
         *[(11, prose(3, 90)), (11, prose(3, 90)), (11, prose(4, 90)), (12, "short"), (12, "short")],
         (13, f"{prose(5, 40_000)} {passage[500:1100]} {prose(6, 30)} {passage[500:1100]}"),

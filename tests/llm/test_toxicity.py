@@ -52,10 +52,11 @@ def test_the_field_learns_that_a_word_is_in_a_span_only_beside_another():
 
 def test_spans_point_at_the_insults_even_at_the_end_of_a_long_text(spark, model):
     long = prose(1000, 200_000)
-    rows = [(1, "😀 bake SNARF, wretchix! limo"), (2, long), (3, f"{long} snarf ba grumbuli ke snarf")]
-    scored = {row.doc_id: row for row in toxicity.score_toxicity(documents(spark, rows), model).collect()}
+    spoilt = f"{long} snarf ba grumbuli ke snarf"
+    docs = documents(spark, [(1, "😀 bake SNARF, wretchix! limo"), (2, long), (3, spoilt)])
+    scored = {row.doc_id: row for row in toxicity.score_toxicity(docs, model).collect()}
     assert [tuple(span) for span in scored[1].spans] == [(7, 22)]
-    assert [rows[2][1][start:end] for start, end in scored[3].spans] == ["snarf", "grumbuli", "snarf"]
+    assert [spoilt[start:end] for start, end in scored[3].spans] == ["snarf", "grumbuli", "snarf"]
     assert min(scored[1].score, scored[3].score) > toxicity.THRESHOLD > scored[2].score
 
 
