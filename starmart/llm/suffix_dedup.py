@@ -30,6 +30,7 @@ from starmart.llm.batches import slices, text_bytes, whole_groups
 from starmart.llm.difference_cover import repeated_starts
 from starmart.llm.joins import attach, fetch
 from starmart.operators.columns import union_all
+from starmart.operators.lookup import lookup
 from starmart.storage.scratch import materialize
 
 MIN_LENGTH = 400
@@ -78,8 +79,7 @@ def _repeats(texts: DataFrame, min_length: int, max_core_segments: int) -> DataF
         place = F.min(F.struct(*_TEXT_KEY, "start", "size")).alias("place")
         variants = shared.groupBy("core", "digest", "n_core").agg(F.count("*").alias("n"), place)
         variants = materialize(variants, "variants")
-        identical = shared.join(variants.where("n > 1"), ["core", "digest"], "left_semi")
-        found.append(identical.select(*_TEXT_KEY, "start", "size"))
+        found.append(_identical(shared, variants))
 
         undecided = _with_bytes(variants.where("n < n_core"), texts, max_core_segments)
         shards = undecided.where("NOT is_hot").repartition("core").sortWithinPartitions("core")
@@ -95,6 +95,13 @@ def _with_shared_core(segments: DataFrame) -> DataFrame:
     return materialize(fetch(segments, materialize(cores, "cores"), ["core"]), "shared-segments")
 
 
+def _identical(segments: DataFrame, variants: DataFrame) -> DataFrame:
+    """The spans of segments that occur more than once. One segment may be a large part of all."""
+    repeated = variants.where("n > 1").selectExpr("digest", "core AS repeated_core")
+    joined = lookup(segments, repeated, "digest", [*_TEXT_KEY, "start"])
+    return joined.where("repeated_core = core").select(*_TEXT_KEY, "start", "size")
+
+
 def _with_bytes(variants: DataFrame, texts: DataFrame, max_core_segments: int) -> DataFrame:
     """One segment of each variant, with its bytes as the last column."""
     is_hot = (F.col("n_core") > max_core_segments).alias("is_hot")
