@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import list_array
 from starmart.llm.batches import each_group, map_column, slices
+from starmart.llm.joins import with_group_summary
 from starmart.llm.nn_descent import Descent, both_ways, refine, seed_pairs
 from starmart.llm.tiles import assign_blocks, deal_tiles
 from starmart.llm.vectors import unit_rows
 from starmart.operators.components import connected_components
+from starmart.operators.lookup import lookup
 from starmart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -162,14 +164,14 @@ def _count_in_crowds(members: DataFrame, descent: Descent, block_size: int) -> D
     )
     along_centre = "aggregate(zip_with(unit, centre, (a, b) -> a * b), 0D, (sum, x) -> sum + x)"
     core_cosine = math.cos(math.acos(descent.threshold) / 2) + 1e-9
-    judged = units.join(centres, "grp").selectExpr(
+    judged = lookup(units, centres, "grp", ["id"]).selectExpr(
         *units.columns, "1 AS size", f"{along_centre} > {core_cosine}D * norm AS settled"
     )
     blocked = materialize(assign_blocks(judged, block_size), "crowd-blocks")
 
-    core = blocked.where("block >= n_open")
-    sums = core.groupBy("grp").agg(F.expr("sum(weight) AS total"), F.expr("min(id) AS first"))
-    in_core = core.join(sums, "grp").selectExpr("id", "total - weight AS n", "first AS linked_to")
+    sums = "sum(weight) AS total", "min(id) AS linked_to"
+    core = with_group_summary(blocked.where("block >= n_open"), "grp", *sums)
+    in_core = core.selectExpr("id", "total - weight AS n", "linked_to")
     tiles = deal_tiles(blocked).select("tile", "id", "weight", "block", "partner", "unit")
     count = partial(_count_in_tiles, threshold=descent.threshold)
     return in_core.union(tiles.mapInArrow(count, "id bigint, n bigint, linked_to bigint"))

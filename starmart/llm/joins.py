@@ -1,8 +1,4 @@
-"""Joining wide rows, such as whole documents, to findings about some of them.
-
-A Bloom filter of fixed size sets aside the rows that cannot have a finding, and only the others are
-shuffled. With more findings than the filter can tell apart, this becomes an ordinary join.
-"""
+"""Joins for wide rows and for very large groups."""
 
 from collections.abc import Sequence
 
@@ -11,10 +7,15 @@ from pyspark.sql import functions as F
 
 # The filter has at most this many rows of 64 bits, which bounds the size of its broadcast.
 FILTER_WORDS = 2**19
+N_SALTS = 64
 
 
 def fetch(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inner join on `keys`, where null equals null. `findings` should be a stored table."""
+    """Join wide rows to a stored table of findings about some of them. Null equals null.
+
+    A Bloom filter of fixed size sets aside the rows that cannot have a finding, and only the others
+    are shuffled. With more findings than the filter can tell apart, this is an ordinary join.
+    """
     possible, _ = _sift(rows, findings, keys)
     return _join(possible, findings, keys, "inner")
 
@@ -25,6 +26,22 @@ def attach(rows: DataFrame, findings: DataFrame, keys: Sequence[str]) -> DataFra
     return _join(possible, findings, keys, "left").unionByName(others, allowMissingColumns=True)
 
 
+def with_group_summary(
+    rows: DataFrame, key: str, *summaries: str, having: str = "true", spread_by: str = "id"
+) -> DataFrame:
+    """The rows whose group passes `having`, each with the SQL aggregates of that group.
+
+    A window or a plain join would put a whole group into one task. Here all rows are salted, and
+    each summary is repeated for just the salts that its group has. Spark may split those further.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"int(pmod(xxhash64({spread_by}), {N_SALTS}))"))
+    aggregates = map(F.expr, (*summaries, "bit_or(shiftleft(1L, _salt)) AS _salts"))
+    each_salt = f"explode(filter(sequence(0, {N_SALTS - 1}), salt -> bit_get(_salts, salt) = 1))"
+    groups = salted.groupBy(key).agg(*aggregates).where(having)
+    joined = salted.join(groups.withColumn("_salt", F.expr(each_salt)), [key, "_salt"])
+    return joined.drop("_salt", "_salts")
+
+
 def _join(rows: DataFrame, findings: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     renames = {key: f"_found_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renames.items()]

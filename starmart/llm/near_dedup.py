@@ -30,7 +30,7 @@ from starmart.llm.arrays import (
     salted,
 )
 from starmart.llm.batches import each_group, map_column, map_texts, text_bytes
-from starmart.llm.joins import attach, fetch
+from starmart.llm.joins import attach, fetch, with_group_summary
 from starmart.llm.letters import Letters
 from starmart.llm.tiles import assign_blocks, deal_tiles
 from starmart.operators.components import connected_components
@@ -158,8 +158,7 @@ def _class_members(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     classes = connected_components(_links_to_pivots(members, candidates, resemblance))
     more_links = _remaining_links(members, classes.toDF("id", "class_id"), candidates, resemblance)
 
-    firsts = signed.groupBy("bag").agg(F.expr("min(id) AS first"), F.expr("count(*) AS n"))
-    copies = signed.join(firsts.where("n > 1"), "bag").select("id", "first")
+    copies = _with_pivot(signed, "bag").select("id", "pivot")
     links = materialize(classes.union(more_links).union(copies).distinct(), "class-links")
     classes = connected_components(links).toDF("id", "class_id")
     repeated = signed.groupBy("id").count().where("count > 1").selectExpr("id", "id AS class_id")
@@ -170,8 +169,11 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     """The distinct bags of each bucket `grp` that has several, with their number and `pivot`."""
     firsts = (F.min(name).alias(name) for name in ("id", "size", "buckets"))
     entries = signed.groupBy("bag").agg(*firsts).selectExpr("id", "size", "explode(buckets) AS grp")
-    buckets = entries.groupBy("grp").agg(F.expr("min(id) AS pivot"), F.expr("count(*) AS n"))
-    return materialize(entries.join(buckets.where("n > 1"), "grp"), "bucket-members")
+    return materialize(_with_pivot(entries, "grp"), "bucket-members")
+
+
+def _with_pivot(rows: DataFrame, key: str) -> DataFrame:
+    return with_group_summary(rows, key, "min(id) AS pivot", "count(*) AS n", having="n > 1")
 
 
 def _links_to_pivots(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -9,6 +9,8 @@ Their cost is therefore linear, however many they are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import with_group_summary
+
 
 def assign_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Add `block`, `n_open` and `n_blocks` to members with a `grp`, `id`, `size` and `settled`.
@@ -16,16 +18,17 @@ def assign_blocks(members: DataFrame, block_size: int) -> DataFrame:
     Blocks from `n_open` on hold the settled members. If those would not fill a block, they are
     placed among the others.
     """
-    layout = (
-        members.groupBy("grp")
-        .agg(F.expr("sum(size) AS total"), F.expr("sum(IF(settled, size, 0)) AS mass"))
+    sizes = "sum(size) AS total", "sum(IF(settled, size, 0)) AS mass"
+    block = """IF(settled AND n_blocks > n_open,
+        n_open + pmod(xxhash64(id), n_blocks - n_open), pmod(xxhash64(id), n_open))"""
+    return (
+        with_group_summary(members, "grp", *sizes)
         .withColumn("mass", F.expr(f"IF(mass >= {block_size}, mass, 0)"))
         .withColumn("n_open", F.expr(f"int(ceil((total - mass) / {block_size}))"))
-        .selectExpr("grp", "n_open", f"n_open + int(ceil(mass / {block_size})) AS n_blocks")
+        .withColumn("n_blocks", F.expr(f"n_open + int(ceil(mass / {block_size}))"))
+        .withColumn("block", F.expr(f"int({block})"))
+        .drop("total", "mass")
     )
-    block = """IF(settled AND n_blocks > n_open,
-        n_open + pmod(xxhash64(id), n_blocks - n_open), pmod(xxhash64(id), n_open))"""
-    return members.join(layout, "grp").withColumn("block", F.expr(f"int({block})"))
 
 
 def deal_tiles(blocked: DataFrame) -> DataFrame:

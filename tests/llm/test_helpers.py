@@ -52,6 +52,14 @@ def test_keys_of_different_types_are_refused(spark):
         joins.fetch(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
 
 
+def test_a_huge_group_gets_its_summary_in_many_tasks(spark, settings, no_broadcast):
+    settings("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(9000).selectExpr("id", "IF(id < 8000, 0, id) AS grp")
+    summed = joins.with_group_summary(rows, "grp", "count(*) AS n", having="n > 1")
+    tasks = bag_of(summed.selectExpr("n", "spark_partition_id()"))
+    assert {n for n, _ in tasks} == {tasks.total()} == {8000} and max(tasks.values()) < 2500
+
+
 def test_settled_members_meet_all_others_but_not_each_other(spark):
     members = spark.range(400).selectExpr("7 AS grp", "id", "1 AS size", "id >= 15 AS settled")
     tiles = {}
