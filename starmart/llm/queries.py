@@ -127,8 +127,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     model = quality.train_quality(docs, training_labels(spark, sf_dir))
     scores = quality.score_quality(docs, model, host=F.col("source"), path=F.col("lang"))
-    verdicts = {"kept": F.col("score") >= quality.THRESHOLD, "held_out": is_held_out()}
-    return scores.withColumns(verdicts)
+    kept = (F.col("score") >= quality.THRESHOLD).alias("kept")
+    reasons = "text_score", "host", "host_rate", "path", "path_rate"
+    return scores.select("doc_id", "score", kept, *reasons)
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:

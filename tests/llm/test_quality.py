@@ -80,7 +80,7 @@ def test_empty_tables_give_no_evidence_and_no_rows(spark):
 
 
 def test_held_out_documents_are_judged_well(spark, data_dir):
-    scores = queries.quality_scores(spark, data_dir / "sf0.1").where("held_out")
+    scores = queries.quality_scores(spark, data_dir / "sf0.1").where(queries.is_held_out())
     labels = queries.read_table(spark, data_dir / "sf0.1", "labels")
     counts = bag_of(scores.join(labels, "doc_id"), "quality", "kept")
     assert counts[1, False] < 0.01 * counts[1, True] and counts[0, True] < 0.1 * counts[0, False]
