@@ -53,8 +53,7 @@ def run_etl(
     )
     inspections = [partial(_check, batch, star, report)] if run_checks else []
     inspections.append(partial(audit_load, batch))
-    for section, ranking in spot_checks(batch.grown("dim_order")).items():
-        inspections.append(partial(report.add_spot_check, section, ranking))
+    inspections.append(lambda: report.add_spot_checks(spot_checks(batch.grown("dim_order"))))
 
     inserted = dict.fromkeys(TABLES, 0)
     try:

@@ -38,11 +38,13 @@ class RunReport:
         for table in summary.collect():
             self.add_counts(f"only_in_{table.source}", {table.table_name: table.n_only_here})
 
-    def add_spot_check(self, section: str, ranking: DataFrame) -> None:
-        """Add and log one of the `spot_checks`, whose first column is the label."""
-        for row in ranking.collect():
-            log.info("%s: %s has %d of %d delivered", section, row[0], row.delivered, row.n_orders)
-            self._rows.append((section, row[0], row.n_orders, row.delivered, row.position))
+    def add_spot_checks(self, rankings: Mapping[str, DataFrame]) -> None:
+        """Add and log the `spot_checks`, whose first column is the label."""
+        for section, ranking in rankings.items():
+            shown = ranking.select(ranking.columns[0], "n_orders", "delivered", "position")
+            for label, n_orders, delivered, position in shown.collect():
+                log.info("%s: %s has %d of %d delivered", section, label, delivered, n_orders)
+                self._rows.append((section, label, n_orders, delivered, position))
 
     def store(self, place: Location) -> None:
         """Write the report, with every workbook that was skipped, and log where."""

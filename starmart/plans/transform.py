@@ -7,11 +7,12 @@ from starmart.model.star import StarSchema
 from starmart.model.tables import DIMENSIONS
 from starmart.operators.columns import union_all
 from starmart.operators.dedupe import count_keys
-from starmart.reports.counts import as_view_rows
+from starmart.reports.counts import as_view_rows, tally_each
 from starmart.reports.rankings import top_by
 from starmart.reports.trends import month_year_summary
 from starmart.session import run_for_each
 from starmart.sources.landed import Tables
+from starmart.storage.scratch import materialize
 from starmart.storage.versions import VersionedFolder, table_in
 
 STAGED_FACT = "fact_orders_staged"
@@ -50,9 +51,11 @@ def describe_staged(staged: Tables) -> DataFrame:
 
 def spot_checks(dim_order: DataFrame) -> dict[str, DataFrame]:
     """Three short reports by which someone who knows the business can judge the staged orders."""
-    rows = as_view_rows(dim_order)
+    groupings = [("customer_code",), ("employee_code",), ("date_value",)]
+    counts = materialize(tally_each(as_view_rows(dim_order), groupings), "spot-checks")
+    # Each report leaves out null labels, and with them the rows of the other two groupings.
     return {
-        "top_customer_codes": top_by(rows, "customer_code"),
-        "top_employee_codes": top_by(rows, "employee_code"),
-        "month_year_summary": month_year_summary(rows),
+        "top_customer_codes": top_by(counts, "customer_code"),
+        "top_employee_codes": top_by(counts, "employee_code"),
+        "month_year_summary": month_year_summary(counts),
     }

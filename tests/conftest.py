@@ -19,7 +19,7 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
-        " -XX:+UseParallelGC -Xms2g"
+        " -XX:+UseParallelGC -Xms2g -Djdk.lang.Process.launchMechanism=VFORK"
     ),
 }
 
