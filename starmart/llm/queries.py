@@ -24,11 +24,11 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 # The training mixture. Sources that are not named here are web crawls.
 RECIPE = mixing.Recipe(
     domain_of={
-        **dict.fromkeys(("src1", "src2"), "reference"),
+        **dict.fromkeys(("src1", "src2"), "wiki"),
         **dict.fromkeys(("src3", "src4", "src5"), "books"),
         **dict.fromkeys(("src6", "src7", "src8", "src9"), "news"),
     },
-    domain_weights={"web": 50, "news": 20, "books": 15, "reference": 15},
+    domain_weights={"web": 50, "news": 20, "books": 15, "wiki": 15},
     language_weights={"en": 50, "de": 18, "fr": 18, "es": 14},
     max_epochs=2,
 )
