@@ -31,18 +31,21 @@ class Crf:
         return forward_backward(scores, self.coupling, is_first)[1]
 
 
-def fit_crf(features: np.ndarray, tags: np.ndarray, is_first: np.ndarray, ridge: float) -> Crf:
+def fit_crf(
+    features: np.ndarray, words: np.ndarray, tags: np.ndarray, is_first: np.ndarray, ridge: float
+) -> Crf:
     """The field under which the Boolean `tags` are likeliest, with its weights held small.
 
+    `features` has a column of hashes for each word, and `words` gives each token's column.
     As is usual, only features that occur in a span get a weight. A token far from all of those
     has practically no neighbour in a span, so such tokens are counted instead of being chained.
     """
-    keys = pd.Index(np.unique(features[:, tags]))
+    keys = pd.Index(np.unique(features[:, words[tags]]))
     indexes = np.array([keys.get_indexer(row).astype(np.int32) for row in features])
-    is_known = (indexes >= 0).any(axis=0)
+    is_known = (indexes >= 0).any(axis=0)[words]
     is_near = is_known | np.roll(is_known, 1) | np.roll(is_known, -1)
     n_far, begins = np.count_nonzero(~is_near) + 1, (is_first | ~np.roll(is_near, 1))[is_near]
-    indexes, tags = indexes[:, is_near] % (len(keys) + 1), tags[is_near]
+    indexes, tags = indexes[:, words[is_near]] % (len(keys) + 1), tags[is_near]
     n_pairs = np.count_nonzero(tags[1:] & tags[:-1] & ~begins[1:])
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:

@@ -7,7 +7,7 @@ cue and stand in a positive document are labelled as its reason.
 import numpy as np
 import pandas as pd
 
-from starmart.llm.arrays import count_in_lists
+from starmart.llm.arrays import changes
 
 # A positive document counts as explained by this many different words.
 REASONS_PER_DOCUMENT = 2
@@ -18,29 +18,33 @@ MIN_PRECISION = 0.95
 MAX_CHANCE = 1e-9
 
 
-def label_tokens(features: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def label_tokens(
+    features: np.ndarray, words: np.ndarray, owners: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
     """Whether each token is a reason for its document's label.
 
-    `features` has a column of hashes for each token, beginning with that of the whole word.
-    `owners` numbers the tokens' documents, and `labels` says which documents are positive.
+    `features` has a column of hashes for each word. `words` gives each token's column and `owners`
+    its document, and `labels` says which documents are positive.
     """
     if labels.all() or not labels.any():
         return np.zeros(len(owners), bool)
-    cues = _choose_cues(_sightings(features, owners, labels), labels)
-    return np.logical_or.reduce([np.isin(row, cues) for row in features]) & labels[owners]
+    pairs = np.sort(words * np.int64(len(labels)) + owners)
+    distinct = np.divmod(pairs[changes(pairs)], len(labels))
+    sightings = pd.concat(_sightings(row, *distinct, labels) for row in features)
+    bears_cue = np.isin(features, _choose_cues(sightings, labels)).any(axis=0)
+    return bears_cue[words] & labels[owners]
 
 
-def _sightings(features: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> pd.DataFrame:
+def _sightings(
+    feature: np.ndarray, words: np.ndarray, owners: np.ndarray, labels: np.ndarray
+) -> pd.DataFrame:
     """The number of different `words` with each promising `cue` in each document."""
-    is_new_word = ~pd.DataFrame({"word": features[0], "owner": owners}).duplicated().to_numpy()
-    parts = []
-    for row in features:
-        cue, owner, words = count_in_lists(row[is_new_word], owners[is_new_word])
-        codes, _ = pd.factorize(cue)
-        n_positive = np.bincount(codes, labels[owner])
-        promising = ((n_positive >= 2) & (2 * n_positive >= np.bincount(codes)))[codes]
-        parts.append(pd.DataFrame({"cue": cue, "owner": owner, "words": words})[promising])
-    return pd.concat(parts)
+    codes, cues = pd.factorize(feature)
+    pairs, n_words = np.unique(codes[words] * len(labels) + owners, return_counts=True)
+    codes, owners = np.divmod(pairs, len(labels))
+    n_positive = np.bincount(codes, labels[owners])
+    at = np.flatnonzero(((n_positive >= 2) & (2 * n_positive >= np.bincount(codes)))[codes])
+    return pd.DataFrame({"cue": cues[codes[at]], "owner": owners[at], "words": n_words[at]})
 
 
 def _choose_cues(sightings: pd.DataFrame, labels: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ without a shuffle: forward-backward gives each token's marginal, runs of likely
 and a logistic model turns the marginals of a document into its score. Only the text is an input.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, compress
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import changes, list_array, owners_of, salted
-from starmart.llm.batches import map_texts, text_bytes
+from starmart.llm.batches import map_texts, slices, text_bytes
 from starmart.llm.crf import Crf, fit_crf
 from starmart.llm.cues import label_tokens
 from starmart.llm.fitting import fit_logistic, sigmoid
@@ -29,6 +29,7 @@ THRESHOLD = 0.3
 MAX_TRAINING_BYTES = 12 * 2**20
 MAX_TRAINING_DOCUMENTS = 20_000
 SAMPLE_SHARES = {False: 0.75, True: 0.25}
+TRAINING_BATCH = 128
 
 # A token's features are its word and these beginnings of it, so inflected forms share weights.
 STEM_LENGTHS = (7, 6, 5, 4)
@@ -50,6 +51,11 @@ class Tokens:
         stems = (salted(letters.hashes(starts, ends.clip(max=starts + n)), n) for n in STEM_LENGTHS)
         self.features = np.array([letters.hashes(starts, ends), *stems])
         self.starts, self.ends = (edge - letters.offsets[self.owners] for edge in (starts, ends))
+        self.is_first = changes(self.owners)
+
+    def marginals(self, field: Crf) -> np.ndarray:
+        """The probability that each token is toxic."""
+        return field.marginals(self.features, self.is_first)
 
 
 @dataclass(frozen=True)
@@ -62,13 +68,12 @@ class ToxicityModel:
     def judge(self, texts: Sequence[bytes]) -> tuple[np.ndarray, pa.ListArray]:
         """The score and the spans of each text."""
         tokens = Tokens(texts)
-        is_first = changes(tokens.owners)
-        marginals = self.field.marginals(tokens.features, is_first)
+        marginals = tokens.marginals(self.field)
         summaries = _summaries(marginals, tokens.counts)
         scores = sigmoid(summaries @ self.score_weights[:-1] + self.score_weights[-1])
 
         inside = marginals >= SPAN_MARGINAL
-        continues = inside & np.roll(inside, 1) & ~is_first
+        continues = inside & np.roll(inside, 1) & ~tokens.is_first
         opens, closes = inside & ~continues, inside & ~np.roll(continues, -1)
         edges = [tokens.starts[opens].astype(np.int32), tokens.ends[closes].astype(np.int32)]
         spans = pa.StructArray.from_arrays(edges, ["start", "end"])
@@ -88,14 +93,13 @@ def train_toxicity(
     nothing can be learned: the model then finds no spans and gives every text the score 0.
     """
     texts, marks = _without_near_copies(*_draw_sample(docs, labels, max_bytes, max_documents))
-    parts = [(part.features, part.counts) for part in map(Tokens, [(), *batched(texts, 256)])]
-    features, counts = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-    parts.clear()
-    owners = owners_of(counts)
-    is_first = changes(owners)
-    tags = label_tokens(features, owners, marks)
-    field = fit_crf(features, tags, is_first, FIELD_RIDGE)
-    summaries = _summaries(field.marginals(features, is_first), counts)
+    batches = [(), *batched(texts, TRAINING_BATCH)]
+    features, words, owners = _vocabulary(batches)
+    tags = label_tokens(features, words, owners, marks)
+    field = fit_crf(features, words, tags, changes(owners), FIELD_RIDGE)
+    summaries = np.concatenate(
+        [_summaries(tokens.marginals(field), tokens.counts) for tokens in map(Tokens, batches)]
+    )
     if not tags.any():
         return ToxicityModel(field, np.append(np.zeros(summaries.shape[1]), -np.inf))
     return ToxicityModel(field, fit_logistic(summaries, marks, SCORE_RIDGE))
@@ -114,8 +118,15 @@ def score_toxicity(
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of `docs`, unchanged, whose score is below `threshold`."""
-    packed = docs.select(F.struct("*").alias("doc"), "text")
-    return score_toxicity(packed, model, ["doc"]).where(F.col("score") < threshold).select("doc.*")
+
+    def keep_clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            scores, _ = model.judge(part["text"].cast(pa.binary()).fill_null(b"").to_pylist())
+            yield part.filter(scores < threshold)
+
+    packed = docs.select(F.struct("*").withField("text", F.lit("")).alias("doc"), "text")
+    clean = packed.mapInArrow(keep_clean, packed.schema)
+    return clean.select(F.col("doc").withField("text", F.col("text")).alias("doc")).select("doc.*")
 
 
 def _summaries(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -129,6 +140,18 @@ def _summaries(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.column_stack([peaks, np.log1p(mass), np.log1p(100 * mass / (counts + 100))])
 
 
+def _vocabulary(batches: Sequence[Sequence[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of each distinct word, and the number of each token's word and of its text."""
+    features, words, counts = np.zeros((len(STEM_LENGTHS) + 1, 0), np.uint64), [], []
+    for tokens in map(Tokens, batches):
+        features = np.hstack([features, tokens.features])
+        numbers, _ = pd.factorize(features[0])
+        features = features[:, ~pd.Index(numbers).duplicated()]
+        words.append(numbers[len(numbers) - len(tokens.owners) :].astype(np.int32))
+        counts.append(tokens.counts)
+    return features, np.concatenate(words), owners_of(np.concatenate(counts)).astype(np.int32)
+
+
 def _draw_sample(
     docs: DataFrame, labels: DataFrame, max_bytes: int, max_documents: int
 ) -> tuple[list[bytes], np.ndarray]:

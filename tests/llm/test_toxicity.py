@@ -46,7 +46,7 @@ def test_forward_backward_equals_the_sum_over_all_taggings(monkeypatch, block_to
 def test_the_field_learns_that_a_word_is_in_a_span_only_beside_another():
     words = np.tile(np.array([1, 7, 8, 2, 3, 8, 4, 5], np.uint64), 50)
     tags, is_first = np.tile(np.isin(range(8), [1, 2]), 50), np.arange(400) % 8 == 0
-    field = crf.fit_crf(words[None], tags, is_first, ridge=0.05)
+    field = crf.fit_crf(np.arange(9, dtype=np.uint64)[None], words, tags, is_first, ridge=0.05)
     assert ((field.marginals(words[None], is_first) > 0.5) == tags).all()
 
 
