@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,9 @@ from starmart.storage.location import Location
 # For each open `scratch_cleanup` block, the folders that were handed out during it.
 _open_blocks: list[list[Location]] = []
 
+# The folders that this thread has taken for the `stored_result` that it is working on.
+_working_folders: ContextVar[list[Location]] = ContextVar("working_folders")
+
 
 def lasting_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder below the one that the session names in `spark.checkpoint.dir`."""
@@ -19,10 +24,11 @@ def lasting_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A `lasting_folder` that an enclosing `scratch_cleanup` block deletes."""
+    """A `lasting_folder` that an enclosing `scratch_cleanup` or `stored_result` deletes."""
     folder = lasting_folder(spark, purpose)
     if _open_blocks:
         _open_blocks[-1].append(folder)
+    _working_folders.get([]).append(folder)
     return folder
 
 
@@ -59,6 +65,27 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+def stored_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function `materialize` its result and delete the scratch tables that led to it.
+
+    A long job then holds the working tables of one step at a time. They also go if the step fails.
+    Tables that other threads make meanwhile are left alone.
+    """
+
+    @wraps(step)
+    def store(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        working: list[Location] = []
+        context = copy_context()
+        context.run(_working_folders.set, working)
+        try:
+            return materialize(context.run(step, *args, **kwargs), step.__name__.strip("_"))
+        finally:
+            for folder in working:
+                folder.discard()
+
+    return store
+
+
 def iterate(
     start: DataFrame,
     step: Callable[[DataFrame], DataFrame],

@@ -4,8 +4,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from starmart.session import run_together
 from starmart.storage.location import Location
-from starmart.storage.scratch import materialized, scratch_cleanup, scratch_folder
+from starmart.storage.scratch import (
+    materialize,
+    materialized,
+    scratch_cleanup,
+    scratch_folder,
+    stored_result,
+)
 from starmart.storage.versions import VersionedFolder
 from tests.support.frames import rows_of
 
@@ -43,6 +50,39 @@ def test_a_cleanup_deletes_only_the_folders_made_during_its_block(spark):
     assert earlier.exists() and not own.exists()
 
 
+def test_a_stored_result_outlives_its_working_tables_and_spares_other_threads(spark):
+    made = {}
+
+    @stored_result
+    def doubled(rows):
+        made["working"] = materialize(rows, "working")
+        (made["foreign"],) = run_together(spark, lambda: materialize(rows, "foreign"))
+        return made["working"].selectExpr("2 * id AS id")
+
+    @stored_result
+    def quadrupled(rows):
+        made["inner"] = doubled(rows)
+        return doubled(made["inner"])
+
+    assert sorted(rows_of(quadrupled(spark.range(3)))) == [(0,), (4,), (8,)]
+    exists = {name: Location(spark, rows.inputFiles()[0]).exists() for name, rows in made.items()}
+    assert exists == {"working": False, "inner": False, "foreign": True}
+
+
+def test_a_step_that_fails_leaves_no_working_tables(spark):
+    folders = []
+
+    @stored_result
+    def failing():
+        folders.append(scratch_folder(spark, "working"))
+        folders[0].write(spark.range(1))
+        raise ValueError("no result")
+
+    with pytest.raises(ValueError, match="no result"):
+        failing()
+    assert not folders[0].exists()
+
+
 def test_a_new_version_replaces_the_whole_content(spark, folder):
     output = VersionedFolder(folder)
     output.replace({"a": spark.range(1), "b": spark.range(1)})
