@@ -26,7 +26,7 @@ from starmart.llm.tiles import assign_blocks, deal_tiles
 from starmart.llm.vectors import unit_rows
 from starmart.operators.components import connected_components
 from starmart.operators.lookup import lookup
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, stored_result
 
 log = logging.getLogger(__name__)
 
@@ -122,6 +122,7 @@ def _audited_tallies(points: DataFrame, search: Search) -> tuple[DataFrame, floa
     raise RuntimeError(f"the recall is only {recall:.4f} with {trees.stop} trees")
 
 
+@stored_result
 def _tallies(points: DataFrame, seeds: DataFrame, descent: Descent, block_size: int) -> DataFrame:
     """Rows whose `n` sums to the weight linked to each `id`, and whose `linked_to` connect it."""
     graph = refine(points, seeds, descent)
@@ -140,7 +141,7 @@ def _tallies(points: DataFrame, seeds: DataFrame, descent: Descent, block_size:
         )
         counted = _count_in_crowds(points.join(crowds, "id"), descent, block_size)
         tallies = outside_crowds.unionByName(counted)
-    return materialize(tallies, "link-tallies")
+    return tallies
 
 
 def _count_in_crowds(members: DataFrame, descent: Descent, block_size: int) -> DataFrame:

@@ -35,7 +35,7 @@ from starmart.llm.letters import Letters
 from starmart.llm.tiles import assign_blocks, deal_tiles
 from starmart.operators.components import connected_components
 from starmart.operators.dedupe import keep_first
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, stored_result
 
 SIGNING_BYTES = 2 * 2**20
 
@@ -135,7 +135,7 @@ def near_duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblan
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
     """The unchanged rows that `near_duplicate_classes` keeps, and of a repeated id only one."""
     rows = docs.select(F.col("doc_id").cast("bigint").alias("id"), F.struct("*").alias("doc"))
-    members = materialize(_class_members(docs, resemblance), "classes")
+    members = _class_members(docs, resemblance)
     single = attach(rows, members, ["id"]).where("class_id IS NULL").select("doc")
     repeated_ids = members.where("class_id = id")
     if not repeated_ids.isEmpty():
@@ -145,6 +145,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     return single.select("doc.*")
 
 
+@stored_result
 def _class_members(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The `id` and `class_id` of documents that do not name their class or have several rows."""
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text").where("id IS NOT NULL")

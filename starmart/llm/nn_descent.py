@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import list_array
 from starmart.llm.batches import map_column
 from starmart.llm.vectors import unit_rows
-from starmart.storage.scratch import iterate, materialize
+from starmart.storage.scratch import iterate, materialize, stored_result
 
 CODE_BITS = 40
 MIN_TREES = 8
@@ -52,6 +52,7 @@ class Descent:
         return max(math.ceil(-math.log(miss_rate) / together), MIN_TREES)
 
 
+@stored_result
 def seed_pairs(points: DataFrame, descent: Descent, trees: range) -> DataFrame:
     """Pairs `src`, `dst` that are near each other in a leaf of one of the numbered trees.
 
@@ -74,7 +75,7 @@ def seed_pairs(points: DataFrame, descent: Descent, trees: range) -> DataFrame:
     order = F.col("code"), F.xxhash64("code", "id")
     laid_out = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     pairs = laid_out.mapInArrow(partial(_leaf_pairs, descent=descent), "src bigint, dst bigint")
-    return materialize(_ascending(pairs), "seed-pairs")
+    return _ascending(pairs)
 
 
 def refine(points: DataFrame, seeds: DataFrame, descent: Descent) -> DataFrame:

@@ -31,7 +31,7 @@ from starmart.llm.difference_cover import repeated_starts
 from starmart.llm.joins import attach, fetch
 from starmart.operators.columns import union_all
 from starmart.operators.lookup import lookup
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, stored_result
 
 MIN_LENGTH = 400
 MAX_CORE_SEGMENTS = 256
@@ -58,7 +58,7 @@ def remove_repeats(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), text_bytes().alias("data"))
     texts = texts.select("doc_id", F.hash("data").alias("text_hash"), "data")
-    spans = materialize(_merged(_repeats(texts, min_length, max_core_segments)), "repeats")
+    spans = _repeats(texts, min_length, max_core_segments)
     kept = """binary(array_join(zip_with(
         concat(array(0), spans.end), concat(spans.start, array(length(data))),
         (low, high) -> string(substring(data, low + 1, high - low))), ''))"""
@@ -69,8 +69,9 @@ def remove_repeats(
     )
 
 
+@stored_result
 def _repeats(texts: DataFrame, min_length: int, max_core_segments: int) -> DataFrame:
-    """Spans that together cover all repeated windows. They may overlap."""
+    """For each text with repeated windows, the `spans` that they cover."""
     pieces = texts.select(*_TEXT_KEY, F.lit(0).alias("start"), "data")
     found, reach = [], max(min_length // 3, 1)
     while True:
@@ -86,7 +87,7 @@ def _repeats(texts: DataFrame, min_length: int, max_core_segments: int) -> DataF
         found.append(shards.mapInArrow(partial(_search_shards, min_length=min_length), _SPANS))
         pieces = undecided.where("is_hot").select(*pieces.columns)
         if pieces.isEmpty():
-            return union_all(found)
+            return _merged(union_all(found))
         reach = max(reach // REFINEMENT, 1)
 
 
