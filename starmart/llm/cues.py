@@ -10,12 +10,12 @@ import pandas as pd
 from starmart.llm.arrays import changes
 
 # A positive document counts as explained by this many different words.
-REASONS_PER_DOCUMENT = 2
-MIN_GAIN = 4
+REASONS_PER_DOCUMENT = 3
+MIN_GAIN = 3
 
 # A cue is also accepted, though others explain its documents, if chance cannot account for it.
-MIN_PRECISION = 0.95
-MAX_CHANCE = 1e-9
+MIN_PRECISION = 0.8
+MAX_CHANCE = 1e-5
 
 
 def label_tokens(
