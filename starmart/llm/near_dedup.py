@@ -35,6 +35,7 @@ from starmart.llm.letters import Letters
 from starmart.llm.tiles import assign_blocks, deal_tiles
 from starmart.operators.components import connected_components
 from starmart.operators.dedupe import keep_first
+from starmart.operators.lookup import lookup
 from starmart.storage.scratch import materialize, stored_result
 
 SIGNING_BYTES = 2 * 2**20
@@ -178,8 +179,10 @@ def _with_pivot(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _links_to_pivots(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Verify each member against its pivots. A whole crowd can have the same one."""
     pairs = members.where("id != pivot").select("id", "pivot").distinct()
-    both = pairs.join(texts, "id").join(texts.toDF("pivot", "pivot_text"), "pivot")
+    pivots = texts.toDF("pivot", "pivot_text")
+    both = lookup(pairs.join(texts, "id"), pivots, "pivot", ["id"], probe=members)
     source, added = F.struct("text", "pivot_text"), {"linked": "boolean"}
     verified = map_column(both, source, resemblance.verify, added, ["id", "pivot"])
     return materialize(verified.where("linked").select("id", "pivot"), "pivot-links")

@@ -75,6 +75,13 @@ def test_crowds_chains_and_boilerplate_equal_brute_force(spark, block_bytes):
     assert bag_of(result) == brute_force(rows)
 
 
+def test_a_crowd_with_one_pivot_stays_whole_when_nothing_is_broadcast(spark, no_broadcast):
+    text = prose(1, 100)
+    rows = [(n, f"{text} {n}" if n < 600 else prose(n, 30)) for n in range(900)]
+    expected = {(n, 0, n == 0) if n < 600 else (n, n, True): 1 for n in range(900)}
+    assert bag_of(near_duplicate_classes(documents(spark, rows))) == expected
+
+
 def test_one_unchanged_row_of_each_class_stays(spark):
     text = prose(1, 200)
     staying = [(1, text), (3, "twice"), (4, None), (None, text), (None, text)]
