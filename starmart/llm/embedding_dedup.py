@@ -86,8 +86,8 @@ def link_embeddings(vectors: DataFrame, search: Search = Search()) -> Linked:
         .selectExpr("digest", "weight - 1 + nvl(n, 0) AS n_links", "nvl(component, id) AS lowest")
         .where("n_links > 0")
     )
-    alone = rows.where("digest IS NULL").select("vec_id")
-    answered = usable.select("vec_id", "digest").join(answers, "digest", "left")
+    alone, copies = rows.where("digest IS NULL").select("vec_id"), usable.select("vec_id", "digest")
+    answered = lookup(copies, materialize(answers, "linked-points"), "digest", ["vec_id"])
     result = answered.unionByName(alone, allowMissingColumns=True).selectExpr(
         "vec_id",
         "nvl(n_links, 0) AS n_links",
