@@ -7,7 +7,8 @@ long prefix need to meet, so the suffixes are dealt to shards by content:
    anchor. The bytes from there on that every such window must hold are its core. Equal windows
    have equal cores. Neighbouring windows mostly share an anchor and travel as one segment.
 2. A segment whose core occurs nowhere else has no repeated window and is discarded. Identical
-   segments are repeats throughout, and one of them stands for all.
+   segments are repeats throughout, and one of them stands for all. Where they follow each other,
+   as in a long run of one letter, the others never become rows.
 3. The rest is shuffled by core. Each shard's suffixes are sorted by the difference-cover algorithm,
    and adjacent prefixes are compared byte for byte.
 4. A core too frequent for one task is cut again with longer cores. The last core is the whole
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starmart.llm.arrays import GOLDEN, changes, lengths_of, offsets_of
+from starmart.llm.arrays import GOLDEN, changes, lengths_of, offsets_of, runs
 from starmart.llm.batches import slices, text_bytes, whole_groups
 from starmart.llm.difference_cover import repeated_starts
 from starmart.llm.joins import attach, fetch
@@ -38,6 +39,7 @@ MAX_CORE_SEGMENTS = 256
 SHARD_BYTES = 2**17
 CUTTING_BYTES = 2**18
 REFINEMENT = 12
+MIN_ECHOES = 8
 
 # A text is known by its id and a hash, which tells apart texts with a null or repeated id.
 _TEXT_KEY = ["doc_id", "text_hash"]
@@ -76,7 +78,9 @@ def _repeats(texts: DataFrame, min_length: int, max_core_segments: int) -> DataF
     found, reach = [], max(min_length // 3, 1)
     while True:
         cut = partial(_cut_segments, min_length=min_length, reach=reach)
-        shared = _with_shared_core(materialize(pieces.mapInArrow(cut, _SEGMENTS), "segments"))
+        segments = materialize(pieces.mapInArrow(cut, _SEGMENTS), "segments")
+        found.append(segments.where("core IS NULL").select(*_TEXT_KEY, "start", "size"))
+        shared = _with_shared_core(segments.where("core IS NOT NULL"))
         place = F.min(F.struct(*_TEXT_KEY, "start", "size")).alias("place")
         variants = shared.groupBy("core", "digest", "n_core").agg(F.count("*").alias("n"), place)
         variants = materialize(variants, "variants")
@@ -134,7 +138,10 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _cut_segments(
     batches: Iterable[pa.RecordBatch], min_length: int, reach: int
 ) -> Iterator[pa.RecordBatch]:
-    """Group the windows of each piece by their anchor, which lies in their first `reach` bytes."""
+    """Group the windows of each piece by their anchor, which lies in their first `reach` bytes.
+
+    A periodic stretch gives its first segment, and one row without a core that spans it all.
+    """
     for part in slices(batches, CUTTING_BYTES):
         pieces = part["data"].to_pylist()
         joined, offsets = b"".join([*pieces, bytes(reach + 8)]), offsets_of(lengths_of(pieces))
@@ -149,12 +156,32 @@ def _cut_segments(
         is_whole = cuts[:-1] < windows_end[owners]
         starts, owners = cuts[:-1][is_whole], owners[is_whole]
         ends = cuts[1:][is_whole] + min_length - 1
+
+        is_echo = _echoes(joined, starts, ends, owners)
+        firsts, lasts = (edge - 1 for edge in runs(is_echo))
+        begins, nulls = starts[firsts] - offsets[owners[firsts]], pa.nulls(len(firsts), pa.int64())
+        periodic = _spans(part, owners[firsts], begins, ends[lasts] - starts[firsts])
+        yield periodic.append_column("core", nulls).append_column("digest", nulls)
+
+        starts, ends, owners = starts[~is_echo], ends[~is_echo], owners[~is_echo]
         cores = _hashes(joined, anchors[starts], anchors[starts] + core_length, seed=0)
         digests = _hashes(joined, starts, ends, seed=1)
         segments = _spans(part, owners, starts - offsets[owners], ends - starts)
         yield segments.append_column("core", cores).append_column("digest", digests)
 
 
+def _echoes(data: bytes, starts: np.ndarray, ends: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Which segments repeat the one before them. Only long rows of equal sizes are compared."""
+    symbols, is_echo = np.frombuffer(data, np.uint8), np.zeros(len(starts), bool)
+    rows = np.column_stack(runs(~changes(ends - starts, owners)))
+    for first, end in rows[rows[:, 1] - rows[:, 0] >= MIN_ECHOES]:
+        low, high, period = starts[first], ends[end - 1], starts[first] - starts[first - 1]
+        breaks = low + np.flatnonzero(symbols[low:high] != symbols[low - period : high - period])
+        before, within = (np.searchsorted(breaks, edge[first:end]) for edge in (starts, ends))
+        is_echo[first:end] = before == within
+    return is_echo
+
+
 def _anchors(data: bytes, reach: int, n_hashed: int) -> np.ndarray:
     """For each position, the first of the next `reach` ones whose `n_hashed` bytes hash lowest."""
     ranked = np.ndarray(len(data) - 7, "<u8", data, strides=1) << (64 - 8 * n_hashed)

@@ -3,6 +3,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from starmart.llm import queries
 from starmart.llm.arrays import runs
 from starmart.llm.difference_cover import suffix_array
-from starmart.llm.suffix_dedup import remove_repeats
+from starmart.llm.suffix_dedup import _cut_segments, remove_repeats
 from tests.llm.support import documents, prose
 from tests.support.frames import bag_of
 
@@ -68,6 +69,25 @@ def test_tangled_repeats_also_when_cores_are_too_frequent(spark, length, max_cor
     assert_equals_brute_force(spark, rows, length, max_core_segments=max_core_segments)
 
 
+@pytest.mark.parametrize(("length", "max_core_segments"), [(1, 256), (40, 256), (40, 3)])
+def test_periodic_stretches_with_breaks_and_copies(spark, length, max_core_segments):
+    draw = random.Random(length)
+
+    def stretch():
+        unit = draw.choice(["a", "b", "ab", "abc", "-=ü", "0123456"])
+        return unit * draw.randrange(70) + draw.choice(["", "#", prose(draw.random(), 3)])
+
+    rows = [(n, "".join(stretch() for _ in range(draw.randrange(4)))) for n in range(40)]
+    rows += [(40, "q" * length), (41, "r" * 500), (42, f"<{'r' * length}>")]
+    assert_equals_brute_force(spark, rows, length, max_core_segments=max_core_segments)
+
+
+@pytest.mark.parametrize("unit", [b" ", b"ha", b"<td></td>"])
+def test_a_long_periodic_text_becomes_a_few_rows(unit):
+    piece = {"doc_id": [1], "text_hash": [1], "start": [0], "data": [unit * 200_000]}
+    assert sum(map(len, _cut_segments([pa.record_batch(piece)], 400, 133))) <= 4
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
