@@ -21,8 +21,10 @@ from starmart.llm.arrays import lengths_of, list_array, offsets_of, ranges
 from starmart.llm.batches import map_column, map_texts
 from starmart.llm.bpe_merges import Merges
 
-# The more text a slice has, the fewer of its words are new.
-SLICE_BYTES = 2 * 2**20
+# The more text a slice has, the fewer of its words are new, but it takes 40 times its size.
+SLICE_BYTES = 2**20
+
+_EMPTY_MODEL = {"type": "BPE", "vocab": {}, "merges": []}
 
 # Byte-level vocabularies write a printable byte as itself and the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -83,7 +85,7 @@ class Tokenizer:
     """
 
     def __init__(self, path: str | Path):
-        spec = json.loads(source := Path(path).read_text(encoding="utf-8"))
+        spec = json.loads(Path(path).read_text(encoding="utf-8"))
         _require_supported(spec)
         model = spec["model"]
         ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
@@ -92,7 +94,8 @@ class Tokenizer:
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         self.merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in pairs], n_tokens)
 
-        parsed = tokenizers.Tokenizer.from_str(source)
+        without_vocabulary = spec | {"added_tokens": [], "model": _EMPTY_MODEL}
+        parsed = tokenizers.Tokenizer.from_str(json.dumps(without_vocabulary))
         self._splitter = parsed.pre_tokenizer
         self._normalizer = parsed.normalizer or tokenizers.normalizers.Sequence([])
         longest_first = sorted(specials, key=len, reverse=True)
