@@ -21,7 +21,7 @@ FRAGMENTS = [
 
 def plain_spans(text, rules=RULES):
     spans = [
-        (match.start(rule.group), number, match.end(rule.group), rule.kind)
+        (match.start(0 if rule.kind == "assign" else rule.group), number, match.end(), rule.kind)
         for number, rule in enumerate(rules)
         for match in re.finditer(rule.pattern, text or "", re.ASCII)
         if len(match[rule.group]) >= rule.min_length
@@ -63,12 +63,22 @@ def test_rules_without_a_clear_span_are_refused(arguments):
 def test_offsets_count_code_points_and_short_matches_still_use_up_their_text(spark):
     rows = [(1, f'😀 Token = "{HEX}"'), (2, "secret=token =made-up-value"), (3, ACCESS[:-1])]
     assert set(found(find_secrets(documents(spark, rows)))) == {
-        (1, (("assign", 11, 43), ("hex", 11, 43))),
+        (1, (("assign", 2, 43), ("hex", 11, 43))),
         (2, ()),
         (3, ()),
     }
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    # The credentials are made up for the test.
+    rows = [(1, "a password: 12345678"), (2, "a password: 1234567"), (3, "Bearer " + "x" * 20)]
+    assert set(found(find_secrets(documents(spark, rows)))) == {
+        (1, (("assign", 2, 20),)),
+        (2, ()),
+        (3, (("bearer", 7, 27),)),
+    }
+
+
 def test_the_index_loses_nothing_that_a_full_scan_finds(spark):
     draw = random.Random(0)
     rows = [(n, "".join(draw.choices(FRAGMENTS, k=25))) for n in range(300)]
