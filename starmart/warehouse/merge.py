@@ -10,7 +10,7 @@ from starmart.model.customers import shape_db_customers
 from starmart.model.tables import DIM_CUSTOMER, DIM_ORDER, Table
 from starmart.model.updates import current_orders, latest_versions
 from starmart.operators.columns import Schema, conform_to_target, small_table, union_all
-from starmart.operators.merge import INSERTED, upsert
+from starmart.operators.merge import INSERTED, UNCHANGED, untouched_rows, upsert
 from starmart.operators.numbering import number_rows
 from starmart.reports.counts import as_view_rows
 from starmart.reports.trends import monthly_delivery_split
@@ -62,13 +62,20 @@ def upsert_customers(customers: MergedTable, db_customer_updates: DataFrame) ->
         return customers.store(merged, outcome="string")
 
 
+def merge_once(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """`upsert` for a result that is read several times. The rows are compared only once."""
+    changes = upsert(stored, incoming, key).where(f"outcome != '{UNCHANGED}'")
+    changes = materialize(changes, "changed-rows")
+    return untouched_rows(stored, changes, key).unionByName(changes)
+
+
 def merge_keyed(stored: DataFrame, incoming: DataFrame, table: Table) -> DataFrame:
     """`upsert` for a table with a surrogate key.
 
     Stored keys stay as they are. New rows are numbered after the highest, by their natural key.
     """
     key, (code,) = table.surrogate_key, table.natural_key
-    merged, is_new = upsert(stored, incoming, code), f"outcome = '{INSERTED}'"
+    merged, is_new = merge_once(stored, incoming, code), f"outcome = '{INSERTED}'"
     highest_key = stored.selectExpr(f"max({key})").first()[0] or 0
     new_rows = materialize(merged.where(is_new).drop(key), "inserted-rows")
     added = number_rows(new_rows, key, [code], start=highest_key + 1)

@@ -19,7 +19,8 @@ from starmart.model.star import StarSchema
 from starmart.model.tables import DIM_CUSTOMER, DIM_DATE, DIM_ORDER, FACT_ORDERS, Table
 from starmart.model.updates import latest_versions
 from starmart.operators.columns import select_available, union_all
-from starmart.operators.merge import INSERTED, UNCHANGED, UPDATED, upsert
+from starmart.operators.dedupe import split_by_keys
+from starmart.operators.merge import INSERTED, UNCHANGED, UPDATED
 from starmart.session import run_together
 from starmart.storage.location import Location
 from starmart.storage.scratch import materialize
@@ -27,7 +28,7 @@ from starmart.storage.versions import table_in
 from starmart.warehouse.audit import CONSTRAINTS, LENGTH
 from starmart.warehouse.batch import Batch
 from starmart.warehouse.load import audit_load
-from starmart.warehouse.merge import merge_keyed
+from starmart.warehouse.merge import merge_keyed, merge_once
 from starmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,6 +41,7 @@ class SyncReport:
     inserted: dict[str, int]
     updated: dict[str, int]
     set_aside: Location
+    run: int
 
 
 def sync_warehouse(warehouse: Warehouse, star: StarSchema) -> SyncReport:
@@ -75,7 +77,7 @@ def sync_warehouse(warehouse: Warehouse, star: StarSchema) -> SyncReport:
     for name, n_inserted in batch.row_counts.items():
         log.info("%s: %d rows inserted, %d updated", name, n_inserted, updated.get(name, 0))
     log.info("the rows that were set aside are in %s", set_aside)
-    return SyncReport(batch.row_counts, updated, set_aside)
+    return SyncReport(batch.row_counts, updated, set_aside, batch.run)
 
 
 def _with_reason(rows: DataFrame, table: Table) -> DataFrame:
@@ -90,7 +92,8 @@ def _facts_to_resolve(batch: Batch, changed_orders: DataFrame, assignments: Data
     grown = batch.grown_tables()
     unresolved = grown[FACT_ORDERS.name].where("customer_key IS NULL OR employee_key IS NULL")
     ids = materialize(changed_orders.select("order_id").union(unresolved.select("order_id")), "ids")
-    orders = materialize(grown[DIM_ORDER.name].join(ids, "order_id", "left_semi"), "open-orders")
+    candidates, _ = split_by_keys(grown[DIM_ORDER.name], ids, "order_id")
+    orders = materialize(candidates.join(ids, "order_id", "left_semi"), "open-orders")
     employees = employee_keys(grown["dim_employee"], assignments, grown["dim_territory"])
     return with_fact_columns(orders, grown[DIM_CUSTOMER.name], materialize(employees, "employees"))
 
@@ -99,12 +102,15 @@ def _stage_merged(batch: Batch, table: Table, incoming: DataFrame) -> int:
     """Stage what merging `incoming` makes of a table, and return how many stored rows change."""
     stored, (key,) = batch.stored[table.name], table.natural_key
     incoming = select_available(incoming, table.columns)
-    merged = upsert(stored, incoming, key)
-    outcomes = dict(merged.where(f"outcome != '{UNCHANGED}'").groupBy("outcome").count().collect())
+    if table.surrogate_key:
+        merged = merge_keyed(stored, incoming, table)
+    else:
+        merged = merge_once(stored, incoming, key)
+    changes = merged.where(f"outcome != '{UNCHANGED}'")
+    outcomes = dict(changes.groupBy("outcome").count().collect())
     if UPDATED in outcomes:
-        keyed = merge_keyed(stored, incoming, table) if table.surrogate_key else merged
-        batch.rewrite(table, keyed)
+        batch.rewrite(table, merged, outcome="string")
         batch.row_counts[table.name] = outcomes.get(INSERTED, 0)
     elif INSERTED in outcomes:
-        batch.stage(table, materialize(merged.where(f"outcome = '{INSERTED}'"), "inserted-rows"))
+        batch.stage(table, changes)
     return outcomes.get(UPDATED, 0)
