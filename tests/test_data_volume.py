@@ -1,5 +1,6 @@
 """What the large tables send through shuffles, and how much room they take on disk."""
 
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -54,3 +55,30 @@ def test_the_warehouse_stores_ascending_keys_in_less_than_a_byte_each(spark, fol
     table = Warehouse(folder).staging(1) / "keys"
     assert table.write(spark.range(100_000, numPartitions=1)).count() == 100_000
     assert sum(file.stat().st_size for file in Path(table.path).iterdir()) < 100_000
+
+
+@pytest.fixture
+def order_shuffles(capsys):
+    """A function that gives the columns of each shuffle of orders in a table's plan."""
+
+    def shuffles_of(table):
+        table.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", names)) for names in inputs if "order_id#" in names]
+
+    return shuffles_of
+
+
+def test_the_view_shuffles_nothing_it_can_add_later(spark, settings, data_dir, order_shuffles):
+    settings("spark.sql.autoBroadcastJoinThreshold", "30k")
+    view = StarSchema.from_folder(spark, str(data_dir / "sf0.1")).order_view
+    shuffled = set().union(*order_shuffles(view))
+    assert "emp_last" in shuffled
+    assert not shuffled & {"date_key", "orders_not_delivered", "employee"}
+    assert not shuffled & {"region_key", "region_name", "territory_name"}
+
+
+def test_the_view_is_the_same_if_territories_cannot_be_broadcast(spark, settings, awkward_dir):
+    expected = bag_of(StarSchema.from_folder(spark, awkward_dir).order_view)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert bag_of(StarSchema.from_folder(spark, awkward_dir).order_view) == expected
