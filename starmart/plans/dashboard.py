@@ -10,13 +10,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import union_all
+from starmart.operators.codebook import Codebook
+from starmart.operators.columns import select_available, union_all
 from starmart.quality.profile import null_profile
 from starmart.quality.unmatched import missing_customer_rows
 from starmart.reports import kpis, listings, rankings, trends
 from starmart.reports.counts import tally_each
 from starmart.reports.selection import Selection
-from starmart.session import run_for_each, run_together
+from starmart.session import run_together
 from starmart.sources.landed import Tables
 from starmart.storage.scratch import materialized
 from starmart.storage.versions import VersionedFolder, table_in
@@ -26,6 +27,7 @@ Writer = Callable[[str, DataFrame], DataFrame]
 
 # Each report that needs only counts, with the columns to count by. One scan counts for them all.
 _DAY, _PLACE = ("date_value", "year"), ("region_name", "territory_name")
+_COUNTRY = ("country_region",)
 COUNTED_REPORTS: dict[str, tuple[Report, tuple[str, ...]]] = {
     "delivery_kpis": (kpis.delivery_kpis, _DAY),
     "yearly_stats": (kpis.yearly_stats, _DAY),
@@ -35,7 +37,7 @@ COUNTED_REPORTS: dict[str, tuple[Report, tuple[str, ...]]] = {
     "weekday_month_heatmap": (trends.weekday_month_heatmap, _DAY),
     "deliveries_by_region": (rankings.deliveries_by_region, _PLACE),
     "deliveries_by_territory": (rankings.deliveries_by_territory, _PLACE),
-    "country_stats": (rankings.country_stats, ("country_region",)),
+    "country_stats": (rankings.country_stats, _COUNTRY),
     "top_customers": (rankings.top_customers, ("company",)),
     "top_employees": (rankings.top_employees, ("employee",)),
 }
@@ -72,20 +74,19 @@ def refresh_dashboard(
     The order view is stored for the time of the refresh and every report reads that copy, so the
     joins run once and all reports show the same state. They replace the earlier outputs together.
     """
-    with output.new_version() as folder, materialized(view, "order-view") as stored:
+    with output.new_version() as folder, materialized(view, "order-view", compact=True) as stored:
         written = {}
 
         def write(path: str, rows: DataFrame) -> DataFrame:
-            written[path] = table_in(folder, path).write(rows)
+            written[path] = table_in(folder.compact(), path).write(rows)
             return written[path]
 
         def write_unfiltered(title: str) -> None:
             write(title, UNFILTERED_REPORTS[title](stored))
 
         jobs = [
-            partial(write_reports, selection.apply(stored), name, write)
+            partial(_write_selection, selection.apply(stored), name, write)
             for name, selection in selections.items()
-            for write_reports in (_write_listings, _write_counted)
         ]
         jobs += [partial(write_unfiltered, title) for title in UNFILTERED_REPORTS]
         run_together(view.sparkSession, *jobs)
@@ -110,18 +111,29 @@ def delivered_counts(reports: Tables, selections: Iterable[str]) -> DataFrame:
     )
 
 
-def _write_listings(orders: DataFrame, selection: str, write: Writer) -> None:
-    details = write(f"{selection}/order_details", listings.order_details(orders))
-    newest = details.where(f"position <= {listings.LATEST_SIZE}")
-    write(f"{selection}/latest_orders", listings.latest_orders(newest))
-
-
-def _write_counted(orders: DataFrame, selection: str, write: Writer) -> None:
+def _write_selection(orders: DataFrame, selection: str, write: Writer) -> None:
     groupings = list(dict.fromkeys(by for _, by in COUNTED_REPORTS.values()))
     with materialized(tally_each(orders, groupings), "dashboard-counts") as counts:
 
         def write_report(title: str) -> None:
             report, by = COUNTED_REPORTS[title]
-            write(f"{selection}/{title}", report(counts.where(f"counted_by = '{by[0]}'")))
+            write(f"{selection}/{title}", report(_counted_by(counts, by)))
+
+        jobs = [partial(_write_listings, orders, counts, selection, write)]
+        jobs += [partial(write_report, title) for title in COUNTED_REPORTS]
+        run_together(orders.sparkSession, *jobs)
+
+
+def _write_listings(orders: DataFrame, counts: DataFrame, selection: str, write: Writer) -> None:
+    """Places and countries repeat endlessly, so numbers stand in for them during the sort."""
+    lists = {f"_{by[0]}": _counted_by(counts, by).select(*by) for by in (_PLACE, _COUNTRY)}
+    codebook = Codebook(lists)
+    listed = listings.order_details(codebook.encode(orders), (*listings.LISTED_COLUMNS, *lists))
+    named = select_available(codebook.decode(listed), (*listings.LISTED_COLUMNS, "position"))
+    details = write(f"{selection}/order_details", named)
+    newest = details.where(f"position <= {listings.LATEST_SIZE}")
+    write(f"{selection}/latest_orders", listings.latest_orders(newest))
+
 
-        run_for_each(orders.sparkSession, write_report, COUNTED_REPORTS)
+def _counted_by(counts: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    return counts.where(f"counted_by = '{by[0]}'")

@@ -7,8 +7,14 @@ from pathlib import Path
 import pytest
 
 from starmart.model.star import StarSchema
+from starmart.operators.codebook import Codebook
 from starmart.operators.dedupe import FILTER_BITS
 from starmart.operators.merge import upsert
+from starmart.plans.dashboard import refresh_dashboard
+from starmart.reports.listings import order_details
+from starmart.reports.selection import Selection
+from starmart.storage.location import Location
+from starmart.storage.versions import VersionedFolder
 from starmart.warehouse.load import load_warehouse
 from starmart.warehouse.store import Warehouse
 from starmart.warehouse.sync import sync_warehouse
@@ -82,3 +88,30 @@ def test_the_view_is_the_same_if_territories_cannot_be_broadcast(spark, settings
     expected = bag_of(StarSchema.from_folder(spark, awkward_dir).order_view)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert bag_of(StarSchema.from_folder(spark, awkward_dir).order_view) == expected
+
+
+@pytest.mark.parametrize(("max_labels", "columns"), [(3, ["id", "_place"]), (2, ["id", "a", "b"])])
+def test_labels_return_from_a_codebook_however_many_they_are(spark, max_labels, columns):
+    values = [(1, 'é "x"', None), (2, 'é "x"', ""), (3, None, None), (4, None, None)]
+    rows = frame(spark, {"id": "int", "a": "string", "b": "string"}, values)
+    codebook = Codebook({"_place": rows.select("a", "b").distinct()}, max_labels)
+    assert codebook.encode(rows).columns == columns
+    assert bag_of(codebook.decode(codebook.encode(rows)), "id", "a", "b") == Counter(values)
+
+
+def test_the_dashboard_sorts_its_listing_without_the_names_of_places(
+    spark, awkward_dir, folder, monkeypatch, order_shuffles
+):
+    write, shuffles = Location.write, []
+
+    def watch_and_write(place, rows):
+        if place.path.endswith("order_details.parquet"):
+            shuffles.extend(order_shuffles(rows))
+        return write(place, rows)
+
+    monkeypatch.setattr(Location, "write", watch_and_write)
+    view = StarSchema.from_folder(spark, awkward_dir).order_view
+    reports = refresh_dashboard(view, {"all": Selection()}, VersionedFolder(folder))
+    (shuffled,) = shuffles
+    assert not shuffled & {"region_name", "territory_name", "country_region"}
+    assert bag_of(reports["all/order_details"]) == bag_of(order_details(view))
